@@ -49,6 +49,10 @@ def left_join_by_key(
     if right.count() <= broadcast_rows:
         joined = left.join(F.broadcast(right), on=key, how="left")
         return joined.select(*_ordered(left, right, key))
+    if left.isStreaming:
+        # A stream cannot be counted ahead for salting; each micro-batch is
+        # shuffle-joined to the stored right side.
+        return left.join(right, on=key, how="left").select(*_ordered(left, right, key))
     return salted_left_join(left, right, key, split_rows=split_rows, seed=seed)
 
 

@@ -61,7 +61,7 @@ def overwrite_partitions(
     )
 
 
-def _path_exists(spark: SparkSession, path: str) -> bool:
+def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
     fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -70,7 +70,7 @@ def _path_exists(spark: SparkSession, path: str) -> bool:
 
 def is_committed(spark: SparkSession, path: str) -> bool:
     """True when a write job to ``path`` finished and committed (``_SUCCESS`` exists)."""
-    return _path_exists(spark, f"{path.rstrip('/')}/_SUCCESS")
+    return path_exists(spark, f"{path.rstrip('/')}/_SUCCESS")
 
 
 def read_partitioned(
@@ -96,10 +96,20 @@ def read_partitioned(
             raise FileNotFoundError(f"no committed output at {path}")
         return spark.createDataFrame([], schema)
     df = reader.parquet(path)
+    if schema is not None:
+        df = df.select(*schema.fieldNames())
     cond = date_condition(dates=dates, date_range=date_range)
     return df if cond is None else df.where(cond)
 
 
+def as_ymd(day) -> tuple[int, int, int]:
+    """A date, or a (year, month, day) tuple, as a tuple of ints."""
+    if isinstance(day, dt.date):
+        return day.year, day.month, day.day
+    y, m, d = day
+    return int(y), int(m), int(d)
+
+
 def date_condition(
     dates: Iterable[dt.date] | None = None,
     date_range: tuple[dt.date, dt.date] | None = None,
@@ -111,8 +121,8 @@ def date_condition(
     y, m, d = F.col(year), F.col(month), F.col(day)
     if dates is not None:
         cond = F.lit(False)
-        for one in sorted(set(dates)):
-            cond = cond | ((y == one.year) & (m == one.month) & (d == one.day))
+        for one in sorted({as_ymd(x) for x in dates}):
+            cond = cond | ((y == one[0]) & (m == one[1]) & (d == one[2]))
         return cond
     if date_range is not None:
         lo, hi = date_range
@@ -120,3 +130,37 @@ def date_condition(
         return key.between(lo.year * 10000 + lo.month * 100 + lo.day,
                            hi.year * 10000 + hi.month * 100 + hi.day)
     return None
+
+
+def upsert_by_key(
+    spark: SparkSession,
+    changed: DataFrame,
+    path: str,
+    keys: Sequence[str],
+    by: Sequence[str] = tuple(DATE_COLUMNS),
+) -> None:
+    """Insert or replace rows by key in a day-partitioned Parquet table.
+
+    Only the days holding changed rows are read and rewritten; keys compare
+    null-safely. The merged days are checkpointed before the rewrite, since
+    they are read from the folder being written. Replaying the same change
+    gives the same table, so a retried streaming batch does no harm. The
+    distinct days of one change are few (bounded by the calendar), so they
+    are gathered on the driver to prune partitions.
+    """
+    from geoweave.storage import materialise
+
+    days = [tuple(r) for r in changed.select(*by).distinct().collect()]
+    if not days:
+        return
+    if path_exists(spark, path):
+        old = read_partitioned(spark, path, schema=changed.schema, dates=days)
+        same = None
+        for k in keys:
+            c = old[k].eqNullSafe(changed[k])
+            same = c if same is None else same & c
+        kept = old.join(changed, same, "left_anti")
+        merged = materialise(kept.unionByName(changed))
+    else:
+        merged = changed
+    overwrite_partitions(merged, path, by)
