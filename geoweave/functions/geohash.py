@@ -131,8 +131,8 @@ def geohash(lat, lng, precision: int = 4, on_invalid: str = "null") -> Column:
     raise ValueError("on_invalid must be 'null' or 'error'")
 
 
-def _decode_axes(cell: Column, precision: int) -> tuple[Column, Column]:
-    """(x, y) slice indexes of a geohash string of the given length."""
+def _decode_axes(cell: Column, precision: int) -> tuple[Column, Column, Column]:
+    """(x, y) slice indexes of a geohash string, and whether every character is valid."""
     nx, ny = axis_bits(precision)
     x = F.lit(0).cast("long")
     y = F.lit(0).cast("long")
@@ -147,7 +147,7 @@ def _decode_axes(cell: Column, precision: int) -> tuple[Column, Column]:
         b = F.pmod(pos, F.lit(1 << lat_take))
         x = x.bitwiseOR(F.shiftleft(a, nx - lng_used - lng_take))
         y = y.bitwiseOR(F.shiftleft(b.cast("long"), ny - lat_used - lat_take))
-    return F.when(valid, x), F.when(valid, y)
+    return x, y, valid
 
 
 def geohash_bounds(cell, precision: int = 4) -> Column:
@@ -159,7 +159,7 @@ def geohash_bounds(cell, precision: int = 4) -> Column:
     """
     c = _as_col(cell)
     height, width = cell_size(precision)
-    x, y = _decode_axes(c, precision)
+    x, y, valid = _decode_axes(c, precision)
     lat_min = y.cast("double") * F.lit(height) - F.lit(90.0)
     lng_min = x.cast("double") * F.lit(width) - F.lit(180.0)
     box = F.struct(
@@ -170,4 +170,4 @@ def geohash_bounds(cell, precision: int = 4) -> Column:
         (lat_min + F.lit(height / 2)).alias("centre_lat"),
         (lng_min + F.lit(width / 2)).alias("centre_lng"),
     )
-    return F.when(F.length(c) == F.lit(precision), box)
+    return F.when((F.length(c) == F.lit(precision)) & valid, box)
