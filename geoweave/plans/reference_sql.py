@@ -298,6 +298,7 @@ FROM (SELECT geohash, CAST(x AS DOUBLE) AS x, CAST(y AS DOUBLE) AS y,
 REFERENCE_SQL = {
     "daily_cell_average": DAILY_CELL_AVERAGE_SQL,
     "geohash_tag_weather": GEOHASH_TAG_WEATHER_SQL,
+    "geohash_tag": GEOHASH_TAG_HOTELS_SQL,
     "geohash_tag_hotels": GEOHASH_TAG_HOTELS_SQL,
     "geohash_tag_precision": GEOHASH_TAG_PRECISION_SQL,
     "coarse_cell_daily_average": COARSE_CELL_DAILY_AVERAGE_SQL,
@@ -315,6 +316,7 @@ REFERENCE_SQL = {
     "hotels_union": HOTELS_UNION_SQL,
     "hotel_weather_join": HOTEL_WEATHER_JOIN_SQL,
     "hotel_weather_keep_cell": HOTEL_WEATHER_KEEP_CELL_SQL,
+    "drop_cell_key": HOTEL_WEATHER_JOIN_SQL,
     "cell_left_join": CELL_LEFT_JOIN_SQL,
     "hotels_without_weather": HOTELS_WITHOUT_WEATHER_SQL,
     "daily_cell_average_for_hotel_cells": DAILY_CELL_AVERAGE_FOR_HOTEL_CELLS_SQL,

@@ -286,3 +286,13 @@ def hotel_period_temperature(spark: SparkSession, tables: str) -> DataFrame:
 
 def missing_weather_estimate(spark: SparkSession, tables: str) -> DataFrame:
     return reports.missing_weather_estimate(_union(spark, tables), _weather(spark, tables))
+
+
+def geohash_tag(spark: SparkSession, tables: str) -> DataFrame:
+    """Hotel rows tagged with their precision-4 cell (the general tagging operator)."""
+    return hotel_ops.with_cell(_hotels(spark, tables))
+
+
+def drop_cell_key(spark: SparkSession, tables: str) -> DataFrame:
+    """The joined hotel-day rows with the cell key removed from both sides."""
+    return _joined(spark, tables, keep_cell=True).drop("geohash")
