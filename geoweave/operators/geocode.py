@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from geoweave.operators.joins import left_join_by_key
+from geoweave.sources.parquet import path_exists
 from geoweave.storage import scratch_path, store
 
 log = logging.getLogger("geoweave.geocode")
@@ -198,12 +199,9 @@ CACHE_SCHEMA = T.StructType(
 
 def read_cache(spark: SparkSession, path: str) -> DataFrame:
     """The lookup cache at ``path``; empty when nothing was stored yet."""
-    try:
-        return spark.read.schema(CACHE_SCHEMA).parquet(path)
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-            return spark.createDataFrame([], CACHE_SCHEMA)
-        raise
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], CACHE_SCHEMA)
+    return spark.read.schema(CACHE_SCHEMA).parquet(path)
 
 
 def upsert_cache(

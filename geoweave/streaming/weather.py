@@ -125,11 +125,8 @@ def stream_closed_day_averages(
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         upsert_by_key(spark, batch, state, CELL_KEYS)
-        clock = spark.read.parquet(state).agg(F.max("last_ingested")).first()[0]
-        if clock is None:
-            return
         touched = {tuple(r) for r in batch.select(*DATE_COLUMNS).distinct().collect()}
-        _publish(spark, state, result, lateness, clock, touched)
+        _publish(spark, state, result, lateness, closed_only=True, touched=touched)
 
     counted_query = _start(
         running_cell_averages(on_time), sink, f"{checkpoint.rstrip('/')}/counted", available_now,
@@ -138,10 +135,19 @@ def stream_closed_day_averages(
     return late_query, counted_query
 
 
-def _publish(spark, state, result, lateness, clock, touched=None) -> None:
-    """Copy days closed by ``clock`` (and, if given, touched) from ``state`` to ``result``."""
-    days = spark.read.parquet(state).select(*DATE_COLUMNS).distinct()
-    days = days.where(F.lit(clock) > day_close(lateness)) if clock is not None else days
+def _publish(spark, state, result, lateness, closed_only, touched=None) -> None:
+    """Copy days from ``state`` to ``result``.
+
+    With ``closed_only``, only days whose close lies before the ingestion
+    clock (the latest ``ingested_at`` seen); with ``touched``, only those
+    days and days not published yet. The distinct days are few (bounded by
+    the calendar), so they are gathered on the driver to prune partitions.
+    """
+    running = spark.read.parquet(state)
+    days = running.select(*DATE_COLUMNS).distinct()
+    if closed_only:
+        clock = running.agg(F.max("last_ingested")).scalar()
+        days = days.where(clock > day_close(lateness))
     closed = {tuple(r) for r in days.collect()}
     if touched is not None:
         published = set()
@@ -161,4 +167,4 @@ def _publish(spark, state, result, lateness, clock, touched=None) -> None:
 def finish(spark: SparkSession, state: str, result: str, lateness: dt.timedelta) -> None:
     """The input has ended: every day is closed, publish all that are not yet."""
     if path_exists(spark, state):
-        _publish(spark, state, result, lateness, clock=None)
+        _publish(spark, state, result, lateness, closed_only=False)
