@@ -117,45 +117,104 @@ def id_conflicts(hotels: DataFrame) -> DataFrame:
     )
 
 
-def hottest_days(joined: DataFrame, top: int = 3) -> DataFrame:
-    """Per hotel id, its ``top`` hottest days by average °F, ties by earlier date."""
+def hottest_days(union: DataFrame, daily: DataFrame, top: int = 3) -> DataFrame:
+    """Per hotel id, its ``top`` hottest days by average °F, ties by earlier date.
+
+    Computed without fanning hotels out to days: every hotel in a cell sees
+    the same days, so the best ``top`` days of each cell are ranked first
+    (a cell has at most one row per day), and an id only competes the best
+    days of its cells. Any of an id's overall top days is among the top
+    days of a cell holding it, so the result equals ranking all its joined
+    rows.
+    """
+    by_cell = Window.partitionBy("geohash").orderBy(
+        F.col("avgTempF").desc(), F.col("year"), F.col("month"), F.col("day")
+    )
+    best_per_cell = (
+        daily.where(F.col("geohash").isNotNull() & _valid("avgTempF"))
+        .withColumn("_r", F.row_number().over(by_cell))
+        .where(F.col("_r") <= top)
+        .select("geohash", *DATE_COLUMNS, "avgTempF")
+    )
+    id_cells = (
+        union.where(F.col("id").isNotNull() & F.col("geohash").isNotNull())
+        .select("id", "geohash")
+        .distinct()
+    )
     candidates = (
-        joined.where(F.col("id").isNotNull() & F.col("year").isNotNull() & _valid("avgTempF"))
+        left_join_by_key(id_cells, best_per_cell, "geohash")
+        .where(F.col("year").isNotNull())
         .select("id", *DATE_COLUMNS, "avgTempF")
         .distinct()
     )
-    window = Window.partitionBy("id").orderBy(
+    by_id = Window.partitionBy("id").orderBy(
         F.col("avgTempF").desc(), F.col("year"), F.col("month"), F.col("day")
     )
     return (
-        candidates.withColumn("rank", F.row_number().over(window).cast("int"))
+        candidates.withColumn("rank", F.row_number().over(by_id).cast("int"))
         .where(F.col("rank") <= top)
         .select("id", "rank", *DATE_COLUMNS, "avgTempF")
     )
 
 
-def country_daily_temperature(joined: DataFrame, countries: DataFrame) -> DataFrame:
-    """Mean °C per country name and day over dated hotel rows, each row weighing once."""
-    dated = joined.where(F.col("year").isNotNull())
-    named = with_country_name(dated, countries)
-    return named.groupBy("country_name", *DATE_COLUMNS).agg(
-        F.count(F.lit(1)).alias("hotel_rows"), F.avg("avgTempC").alias("avgTempC")
+def country_daily_temperature(union: DataFrame, daily: DataFrame, countries: DataFrame) -> DataFrame:
+    """Mean °C per country name and day over dated hotel rows, each row weighing once.
+
+    Hotel rows are first counted per (country name, cell); those counts
+    weight the cell's daily means, which equals averaging the joined hotel
+    rows without producing them.
+    """
+    per_country_value = union.where(F.col("geohash").isNotNull()).groupBy("country", "geohash").agg(
+        F.count(F.lit(1)).alias("_n")
+    )
+    per_name = (
+        with_country_name(per_country_value, countries)
+        .groupBy("country_name", "geohash")
+        .agg(F.sum("_n").alias("_n"))
+    )
+    right = daily.where(F.col("geohash").isNotNull()).select("geohash", *DATE_COLUMNS, "avgTempC")
+    dated = left_join_by_key(per_name, right, "geohash").where(F.col("year").isNotNull())
+    has_c = F.col("avgTempC").isNotNull()
+    weight = F.sum(F.when(has_c, F.col("_n")))
+    return dated.groupBy("country_name", *DATE_COLUMNS).agg(
+        F.sum("_n").alias("hotel_rows"),
+        (F.sum(F.when(has_c, F.col("_n") * F.col("avgTempC"))) / weight).alias("avgTempC"),
     )
 
 
-def period_temperature(joined: DataFrame) -> DataFrame:
-    """Per hotel id: output rows, days with weather, mean °C and hottest °F."""
-    dated = F.col("year").isNotNull()
-    return (
-        joined.where(F.col("id").isNotNull())
-        .groupBy("id")
+def period_temperature(union: DataFrame, daily: DataFrame) -> DataFrame:
+    """Per hotel id: output rows, days with weather, mean °C and hottest °F.
+
+    Uses per-cell summaries (days, °C sum and count, hottest °F, the set of
+    days) weighted by the id's hotel rows in each cell, so hotels are never
+    fanned out to days. A cell's day set is bounded by the calendar.
+    """
+    day_key = F.col("year") * 10000 + F.col("month") * 100 + F.col("day")
+    cells = (
+        daily.where(F.col("geohash").isNotNull())
+        .groupBy("geohash")
         .agg(
-            F.count(F.lit(1)).alias("rows"),
-            F.count_distinct(F.when(dated, F.struct(*DATE_COLUMNS))).alias("weather_days"),
-            F.avg(F.when(dated, F.col("avgTempC"))).alias("mean_tmpr_c"),
-            F.max(F.when(_valid("avgTempF"), F.col("avgTempF"))).alias("max_tmpr_f"),
+            F.count(F.lit(1)).alias("_days"),
+            F.sum("avgTempC").alias("_sum_c"),
+            F.count("avgTempC").alias("_cnt_c"),
+            F.max(F.when(_valid("avgTempF"), F.col("avgTempF"))).alias("_max_f"),
+            F.collect_set(day_key).alias("_dates"),
         )
     )
+    id_cells = (
+        union.where(F.col("id").isNotNull())
+        .groupBy("id", "geohash")
+        .agg(F.count(F.lit(1)).alias("_n"))
+    )
+    joined = left_join_by_key(id_cells, cells, "geohash")
+    n = F.col("_n")
+    den = F.sum(n * F.coalesce(F.col("_cnt_c"), F.lit(0)))
+    return joined.groupBy("id").agg(
+        F.sum(n * F.greatest(F.coalesce(F.col("_days"), F.lit(0)), F.lit(1))).alias("rows"),
+        F.size(F.array_distinct(F.flatten(F.collect_list("_dates")))).cast("long").alias("weather_days"),
+        F.when(den > 0, F.sum(F.when(F.col("_cnt_c") > 0, n * F.col("_sum_c"))) / den).alias("mean_tmpr_c"),
+        F.max("_max_f").alias("max_tmpr_f"),
+    )
 
 
 def repair_summary(hotels: DataFrame, gazetteer: DataFrame, countries: DataFrame) -> DataFrame:

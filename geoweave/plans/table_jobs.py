@@ -273,15 +273,18 @@ def hot_cell_skew_report(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def hotel_hottest_days(spark: SparkSession, tables: str) -> DataFrame:
-    return reports.hottest_days(_joined(spark, tables))
+    daily = cell_ops.daily_cell_average(_weather(spark, tables))
+    return reports.hottest_days(_union(spark, tables), daily)
 
 
 def country_daily_temperature(spark: SparkSession, tables: str) -> DataFrame:
-    return reports.country_daily_temperature(_joined(spark, tables), _countries(spark, tables))
+    daily = cell_ops.daily_cell_average(_weather(spark, tables))
+    return reports.country_daily_temperature(_union(spark, tables), daily, _countries(spark, tables))
 
 
 def hotel_period_temperature(spark: SparkSession, tables: str) -> DataFrame:
-    return reports.period_temperature(_joined(spark, tables))
+    daily = cell_ops.daily_cell_average(_weather(spark, tables))
+    return reports.period_temperature(_union(spark, tables), daily)
 
 
 def missing_weather_estimate(spark: SparkSession, tables: str) -> DataFrame:

@@ -26,14 +26,17 @@ def write_partitioned(
     path: str,
     by: Sequence[str] = tuple(DATE_COLUMNS),
     mode: str = "errorifexists",
-    balance: bool = True,
+    balance: bool = False,
 ) -> None:
     """Write ``df`` as Parquet partitioned by ``by``.
 
-    The default mode refuses to write into an existing target. With
-    ``balance`` the rows are rebalanced on the partition columns first, so
-    each folder is written by few tasks (few files) while adaptive execution
-    still splits an oversized day across several tasks.
+    The default mode refuses to write into an existing target. Spark sorts
+    each task's rows by the partition columns, so a task writes one file per
+    value it holds, one at a time. With ``balance`` the rows are first
+    rebalanced on the partition columns (few files per folder, oversized
+    values still split by adaptive execution); that costs a full shuffle of
+    the output, worth it only when many small tasks would each write to many
+    folders.
     """
     if mode not in SAVE_MODES:
         raise ValueError(f"unknown save mode {mode!r}")
@@ -46,15 +49,17 @@ def overwrite_partitions(
     df: DataFrame,
     path: str,
     by: Sequence[str] = tuple(DATE_COLUMNS),
+    balance: bool = False,
 ) -> None:
     """Replace only the partitions of ``path`` that ``df`` has rows for.
 
     Other partitions keep their files. A partition value with no rows in
-    ``df`` is left as it is.
+    ``df`` is left as it is. ``balance`` as in ``write_partitioned``.
     """
+    if balance:
+        df = df.hint("rebalance", *by)
     (
-        df.hint("rebalance", *by)
-        .write.mode("overwrite")
+        df.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*by)
         .parquet(path)
@@ -163,4 +168,4 @@ def upsert_by_key(
         merged = materialise(kept.unionByName(changed))
     else:
         merged = changed
-    overwrite_partitions(merged, path, by)
+    overwrite_partitions(merged, path, by, balance=True)
