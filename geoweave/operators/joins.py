@@ -8,7 +8,12 @@ folder; its row count then picks the strategy:
 * otherwise: a shuffle join in which every key holding more than
   ``split_rows`` left rows is split into ``ceil(rows / split_rows)`` salted
   buckets, and that key's right rows are copied once per bucket. A hot key
-  is spread over many tasks instead of one.
+  is spread over many tasks instead of one. Left rows with a null key never
+  match, so they get a salt too and spread over ``null_spread`` buckets
+  instead of hashing into a single task.
+
+The salt comes from ``rand(seed)``, which is seeded per input partition, so
+recomputing a lost partition from the same input assigns the same salts.
 
 The list of hot keys has at most ``left_rows / split_rows`` entries, which
 bounds its broadcast. Results are the same multiset whichever path runs.
@@ -25,6 +30,7 @@ from geoweave.storage import materialise
 
 DEFAULT_BROADCAST_ROWS = 2_000_000
 DEFAULT_SPLIT_ROWS = 1_000_000
+NULL_SPREAD = 1024
 
 
 def _ordered(left: DataFrame, right: DataFrame, key: str) -> list[str]:
@@ -72,13 +78,12 @@ def salted_left_join(
         .where(F.col("_rows") > split_rows)
         .select(key, F.ceil(F.col("_rows") / F.lit(split_rows)).cast("int").alias("_buckets"))
     )
+    spread = F.floor(F.rand(seed) * F.coalesce(F.col("_buckets"), F.lit(NULL_SPREAD))).cast("int")
     salted_left = (
         left.join(F.broadcast(hot), on=key, how="left")
         .withColumn(
             "_salt",
-            F.when(F.col("_buckets").isNull(), F.lit(0)).otherwise(
-                F.floor(F.rand(seed) * F.col("_buckets")).cast("int")
-            ),
+            F.when(F.col(key).isNull() | F.col("_buckets").isNotNull(), spread).otherwise(F.lit(0)),
         )
         .drop("_buckets")
     )

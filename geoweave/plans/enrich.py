@@ -13,12 +13,16 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from geoweave.operators.cells import daily_cell_average, join_by_cell
+from geoweave.functions.geohash import geohash
 from geoweave.operators.geocode import (
     Resolver,
     lookup_coordinates,
+    lookup_key,
     resolve_queries,
+    with_country_name,
     with_lookup_key,
 )
 from geoweave.operators.hotels import apply_coordinates, located, repairable, with_cell
@@ -76,10 +80,34 @@ def hotels_union(
     precision: int = 4,
     **join_options,
 ) -> DataFrame:
-    """Located rows and repaired rows as one bag; duplicates stay."""
-    return hotels_located(hotels, precision).unionByName(
-        hotels_repaired(hotels, gazetteer, countries, resolver_factory, precision, **join_options)
+    """Located rows and repaired rows as one bag; duplicates stay.
+
+    One pass over the hotels: only repairable rows get a lookup key, the
+    lookup leaves the others untouched (a null key never matches), and each
+    row then keeps or replaces its coordinates. Rows with no id and a
+    missing coordinate are dropped.
+    """
+    if resolver_factory is not None:
+        return hotels_located(hotels, precision).unionByName(
+            hotels_repaired(hotels, gazetteer, countries, resolver_factory, precision, **join_options)
+        )
+    lat, lng = F.col("latitude"), F.col("longitude")
+    has_both = lat.isNotNull() & lng.isNotNull()
+    fixable = F.col("id").isNotNull() & ~has_both
+    named = with_country_name(
+        hotels.select(*HOTEL_COLUMNS).where(has_both | fixable), countries, out="_country_name"
+    )
+    keyed = named.withColumn(
+        "query", F.when(~has_both, lookup_key("_country_name", "city", "address"))
+    ).withColumn("_fix", ~has_both).drop("_country_name")
+    found = lookup_coordinates(keyed, gazetteer, **join_options)
+    types = dict(hotels.dtypes)
+    placed = found.select(
+        "id", "name", "country", "city", "address",
+        F.when(F.col("_fix"), F.col("lat").cast(types["latitude"])).otherwise(lat).alias("latitude"),
+        F.when(F.col("_fix"), F.col("lng").cast(types["longitude"])).otherwise(lng).alias("longitude"),
     )
+    return placed.withColumn("geohash", geohash("latitude", "longitude", precision))
 
 
 def hotel_weather(
