@@ -98,18 +98,9 @@ def _as_col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def geohash(lat, lng, precision: int = 4, on_invalid: str = "null") -> Column:
-    """Geohash of a point, as a string column.
-
-    ``lat`` and ``lng`` may be float or double; floats are widened exactly
-    to double first. Null, NaN and out-of-range coordinates give null, or an
-    error when ``on_invalid="error"``.
-    """
+def _encode_index(x: Column, y: Column, precision: int) -> Column:
+    """Geohash string of the cell with longitude slice ``x`` and latitude slice ``y``."""
     nx, ny = axis_bits(precision)
-    lat_d = _as_col(lat).cast("double")
-    lng_d = _as_col(lng).cast("double")
-    x = _slice_index(lng_d, 360.0, nx)
-    y = _slice_index(lat_d, 180.0, ny)
     chars = []
     for j in range(precision):
         lng_used, lat_used = (5 * j + 1) // 2, (5 * j) // 2
@@ -119,7 +110,20 @@ def geohash(lat, lng, precision: int = 4, on_invalid: str = "null") -> Column:
         b = F.shiftright(y, ny - lat_used - lat_take).bitwiseAND(F.lit((1 << lat_take) - 1))
         index = (a * F.lit(1 << lat_take) + b + F.lit(1)).cast("int")
         chars.append(F.substring(F.lit(table), index, F.lit(1)))
-    cell = F.concat(*chars)
+    return F.concat(*chars)
+
+
+def geohash(lat, lng, precision: int = 4, on_invalid: str = "null") -> Column:
+    """Geohash of a point, as a string column.
+
+    ``lat`` and ``lng`` may be float or double; floats are widened exactly
+    to double first. Null, NaN and out-of-range coordinates give null, or an
+    error when ``on_invalid="error"``.
+    """
+    nx, ny = axis_bits(precision)
+    lat_d = _as_col(lat).cast("double")
+    lng_d = _as_col(lng).cast("double")
+    cell = _encode_index(_slice_index(lng_d, 360.0, nx), _slice_index(lat_d, 180.0, ny), precision)
     if on_invalid == "null":
         return F.when(_in_range(lat_d, lng_d), cell)
     if on_invalid == "error":
@@ -171,3 +175,27 @@ def geohash_bounds(cell, precision: int = 4) -> Column:
         (lng_min + F.lit(width / 2)).alias("centre_lng"),
     )
     return F.when((F.length(c) == F.lit(precision)) & valid, box)
+
+
+def geohash_neighbours(cell, precision: int = 4) -> Column:
+    """The cells around a geohash cell, as an array of strings.
+
+    Eight neighbours in general. Longitude wraps around the antimeridian;
+    at the poles there is no cell further north or south, so those
+    neighbours are left out. Null for a null or malformed cell.
+    """
+    c = _as_col(cell)
+    nx, ny = axis_bits(precision)
+    x, y, valid = _decode_axes(c, precision)
+    around = []
+    for dy in (1, 0, -1):
+        for dx in (-1, 0, 1):
+            if dx == 0 and dy == 0:
+                continue
+            ny_idx = y + F.lit(dy)
+            nx_idx = F.pmod(x + F.lit(dx), F.lit(1 << nx))
+            around.append(
+                F.when((ny_idx >= 0) & (ny_idx < F.lit(1 << ny)), _encode_index(nx_idx, ny_idx, precision))
+            )
+    cells = F.filter(F.array(*around), lambda v: v.isNotNull())
+    return F.when((F.length(c) == F.lit(precision)) & valid, cells)

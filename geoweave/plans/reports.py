@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from geoweave.functions.geohash import geohash
+from geoweave.functions.geohash import geohash, geohash_bounds, geohash_neighbours
 from geoweave.operators.cells import daily_cell_average, join_by_cell
 from geoweave.operators.geocode import with_country_name, with_lookup_key
 from geoweave.operators.hotels import repairable, unrepairable
@@ -17,6 +17,7 @@ from geoweave.operators.joins import left_join_by_key
 from geoweave.plans.enrich import hotels_located, hotels_repaired
 from geoweave.schema import DATE_COLUMNS, HOTEL_COLUMNS
 from geoweave.sources.parquet import date_condition
+from geoweave.storage import materialise
 
 
 def _valid(c: str):
@@ -256,42 +257,96 @@ def averages_for_hotel_cells(daily: DataFrame, union: DataFrame) -> DataFrame:
 def missing_weather_estimate(union: DataFrame, weather: DataFrame) -> DataFrame:
     """Estimated daily temperatures for hotel rows whose own cell has no readings.
 
-    For every day with readings in the hotel's precision-2 region, the
-    estimate is the mean of that day's readings in the precision-3 cell
-    around the hotel, or, when that cell has none, in the precision-2
-    region. ``source_precision`` tells which one was used and ``readings``
-    how many readings the estimate rests on. Hotel rows with a null cell
-    cannot be placed and are not estimated.
-    """
-    def region(precision: int, cell: str) -> DataFrame:
-        tagged = weather.select(
-            *DATE_COLUMNS, "avg_tmpr_f", "avg_tmpr_c", geohash("lat", "lng", precision).alias(cell)
-        ).where(F.col(cell).isNotNull())
-        return tagged.groupBy(cell, *DATE_COLUMNS).agg(
-            F.avg("avg_tmpr_f").alias(f"f{precision}"),
-            F.avg("avg_tmpr_c").alias(f"c{precision}"),
-            F.count(F.lit(1)).alias(f"n{precision}"),
-        )
+    For each such hotel row (with a cell) and each day, in order of
+    preference:
+
+    * ``source_precision`` 4: the mean of that day's averages in the
+      neighbouring precision-4 cells that have readings, each weighted by
+      the inverse squared distance from the hotel to the cell's centre;
+    * 3: the mean of that day's readings in the enclosing precision-3 cell;
+    * 2: the same in the enclosing precision-2 cell.
 
-    missing = (
+    ``cells_used`` is the number of neighbour cells averaged (1 for the
+    coarser sources). Days with none of these give no row; a hotel row
+    with no estimate on any day keeps one row with nulls. Hotel rows are
+    numbered and stored once, so the three estimates join back exactly.
+    """
+    daily = daily_cell_average(weather)
+    missing = materialise(
         hotels_without_weather(union, weather)
         .where(F.col("geohash").isNotNull())
-        .withColumn("cell2", F.substring("geohash", 1, 2))
-        .withColumn("cell3", F.substring("geohash", 1, 3))
-    )
-    by_region = left_join_by_key(missing, region(2, "cell2"), "cell2")
-    fine = region(3, "cell3")
-    estimated = by_region.join(fine, ["cell3", *DATE_COLUMNS], "left")
-    use_fine = F.col("n3").isNotNull()
-    return estimated.select(
+        .withColumn("_row", F.monotonically_increasing_id())
+    )
+
+    neighbours = missing.select(
+        "_row", "latitude", "longitude", F.explode(geohash_neighbours("geohash", 4)).alias("_cell")
+    )
+    right = daily.where(F.col("geohash").isNotNull()).select(
+        F.col("geohash").alias("_cell"), *DATE_COLUMNS, "avgTempF", "avgTempC"
+    )
+    box = geohash_bounds("_cell", 4)
+    d_lat = box["centre_lat"] - F.col("latitude")
+    d_lng = (box["centre_lng"] - F.col("longitude")) * F.cos(F.radians(F.col("latitude")))
+    weight = F.lit(1.0) / F.greatest(d_lat * d_lat + d_lng * d_lng, F.lit(1e-12))
+    near = (
+        left_join_by_key(neighbours, right, "_cell")
+        .where(F.col("year").isNotNull())
+        .withColumn("_w", weight)
+    )
+
+    def weighted(c: str):
+        has = F.col(c).isNotNull()
+        return F.sum(F.when(has, F.col("_w") * F.col(c))) / F.sum(F.when(has, F.col("_w")))
+
+    by_neighbours = near.groupBy("_row", *DATE_COLUMNS).agg(
+        weighted("avgTempF").alias("f4"),
+        weighted("avgTempC").alias("c4"),
+        F.count(F.lit(1)).alias("n4"),
+    )
+
+    def enclosing(precision: int) -> DataFrame:
+        cell = f"_cell{precision}"
+        region = (
+            weather.select(
+                *DATE_COLUMNS, "avg_tmpr_f", "avg_tmpr_c", geohash("lat", "lng", precision).alias(cell)
+            )
+            .where(F.col(cell).isNotNull())
+            .groupBy(cell, *DATE_COLUMNS)
+            .agg(
+                F.avg("avg_tmpr_f").alias(f"f{precision}"),
+                F.avg("avg_tmpr_c").alias(f"c{precision}"),
+            )
+        )
+        rows = missing.select("_row", F.substring("geohash", 1, precision).alias(cell))
+        return (
+            left_join_by_key(rows, region, cell)
+            .where(F.col("year").isNotNull())
+            .drop(cell)
+            .withColumn(f"n{precision}", F.lit(1))
+        )
+
+    keys = ["_row", *DATE_COLUMNS]
+    estimates = by_neighbours.join(enclosing(3), keys, "full").join(enclosing(2), keys, "full")
+    source = F.when(F.col("n4").isNotNull(), 4).when(F.col("n3").isNotNull(), 3).when(
+        F.col("n2").isNotNull(), 2
+    )
+    picked = estimates.select(
+        *keys,
+        F.coalesce(F.col("f4"), F.col("f3"), F.col("f2")).alias("est_avgTempF"),
+        F.when(F.col("n4").isNotNull(), F.col("c4"))
+        .when(F.col("n3").isNotNull(), F.col("c3"))
+        .otherwise(F.col("c2"))
+        .alias("est_avgTempC"),
+        source.cast("int").alias("source_precision"),
+        F.coalesce(F.col("n4"), F.col("n3"), F.col("n2")).cast("long").alias("cells_used"),
+    )
+    return missing.join(picked, "_row", "left").select(
         *union.columns,
         *DATE_COLUMNS,
-        F.when(use_fine, F.col("f3")).otherwise(F.col("f2")).alias("est_avgTempF"),
-        F.when(use_fine, F.col("c3")).otherwise(F.col("c2")).alias("est_avgTempC"),
-        F.when(use_fine, F.lit(3)).when(F.col("n2").isNotNull(), F.lit(2)).cast("int").alias(
-            "source_precision"
-        ),
-        F.coalesce(F.col("n3"), F.col("n2")).alias("readings"),
+        "est_avgTempF",
+        "est_avgTempC",
+        "source_precision",
+        "cells_used",
     )
 
 

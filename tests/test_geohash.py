@@ -116,3 +116,25 @@ def test_bounds_round_trip(spark):
             assert r.lat_min <= r.lat <= r.lat_max and r.lng_min <= r.lng <= r.lng_max
     bad = spark.createDataFrame([("a000",), ("s00",), (None,)], "g string")
     assert [r[0] for r in bad.select(geohash_bounds("g", 4)).collect()] == [None, None, None]
+
+
+def test_neighbours_touch_the_cell(spark):
+    from geoweave.functions.geohash import geohash_neighbours
+
+    df = spark.createDataFrame(
+        [(48.1, 11.5), (0.0, 179.9), (89.95, 0.0), (-33.9, 151.2)], "lat double, lng double"
+    ).select(geohash("lat", "lng", 4).alias("g"))
+    rows = df.select("g", geohash_neighbours("g", 4).alias("n"), geohash_bounds("g", 4).alias("b")).collect()
+    h, w = 180 / 2**10, 360 / 2**10
+    for r in rows:
+        expected = set()
+        for dy in (-1, 0, 1):
+            for dx in (-1, 0, 1):
+                if dx == dy == 0:
+                    continue
+                lat = r.b.centre_lat + dy * h
+                lng = (r.b.centre_lng + dx * w + 180) % 360 - 180
+                if -90 < lat < 90:
+                    expected.add(bisect(lat, lng, 4))
+        assert set(r.n) == expected and r.g not in r.n
+    assert len(rows[2].n) == 5

@@ -61,3 +61,32 @@ def test_missing_weather_estimates_only_hotels_without_weather(spark, sf001):
     cells_without = {r[0] for r in without.select("geohash").distinct().collect()}
     assert cells_est <= cells_without
     assert est.where(F.col("source_precision").isNull() & F.col("year").isNotNull()).count() == 0
+
+
+def test_missing_weather_estimate_beats_the_daily_global_mean_on_held_out_cells(spark, sf001):
+    from geoweave.functions.geohash import geohash
+    from geoweave.operators.cells import daily_cell_average
+    from geoweave.plans.reports import missing_weather_estimate
+
+    weather = spark.read.parquet(f"{sf001}/weather_readings.parquet")
+    union = table_jobs.hotels_union(spark, sf001)
+    truth = daily_cell_average(weather).where("geohash IS NOT NULL")
+    cells = [r[0] for r in union.join(truth, "geohash", "left_semi").select("geohash").distinct().collect()]
+    held_out = sorted(cells)[::3]
+    kept = weather.where(~geohash("lat", "lng").isin(held_out) | geohash("lat", "lng").isNull())
+    hotels = union.where(F.col("geohash").isin(held_out))
+    est = missing_weather_estimate(hotels, kept).where("year IS NOT NULL")
+    baseline = weather.groupBy("year", "month", "day").agg(F.avg("avg_tmpr_c").alias("base_c"))
+    scored = (
+        est.join(truth, ["geohash", "year", "month", "day"])
+        .join(baseline, ["year", "month", "day"])
+        .where("NOT isnan(avgTempC) AND NOT isnan(est_avgTempC) AND NOT isnan(base_c)")
+        .agg(
+            F.avg(F.abs(F.col("est_avgTempC") - F.col("avgTempC"))).alias("mae"),
+            F.avg(F.abs(F.col("base_c") - F.col("avgTempC"))).alias("base_mae"),
+            F.count(F.lit(1)).alias("n"),
+        )
+        .first()
+    )
+    assert scored.n > 100
+    assert scored.mae < scored.base_mae
