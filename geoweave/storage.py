@@ -33,15 +33,18 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{checkpoint_root(spark).rstrip('/')}/{label}-{uuid.uuid4().hex}"
 
 
-def materialise(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once and cut its lineage with a reliable checkpoint."""
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
 def store(df: DataFrame, label: str) -> DataFrame:
     """Write ``df`` as Parquet to a new scratch folder and read it back."""
     spark = df.sparkSession
     path = scratch_path(spark, label)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def materialise(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and cut its lineage with a table in the shared folder.
+
+    The stored Parquet table gives later plans real size statistics, and
+    counting it reads only Parquet footers.
+    """
+    return store(df, "materialised")
