@@ -93,3 +93,14 @@ def test_rerun_days_replaces_only_those_days(spark, scratch, inputs):
     assert sorted((r.id, r.avgTempF) for r in got.collect()) == [(283467841536, 64.5), (292057776132, 61.5)]
     assert {d for d in os.listdir(os.path.join(target, "year=2016", "month=3"))} == before
     assert etl.read_results(spark, target).count() == 4
+
+
+def test_job_reads_day_partitioned_weather(spark, scratch, inputs):
+    from geoweave.sources.parquet import write_partitioned
+
+    folder = os.path.join(scratch, "weather-by-day")
+    write_partitioned(spark.read.parquet(inputs["weather_path"]), folder)
+    flat = etl.enrich(spark, inputs["hotels_csv"], inputs["weather_path"], inputs["gazetteer_path"], inputs["countries_path"])
+    split = etl.enrich(spark, inputs["hotels_csv"], folder, inputs["gazetteer_path"], inputs["countries_path"])
+    assert split.schema == flat.schema
+    assert Counter(map(tuple, split.collect())) == Counter(map(tuple, flat.collect()))
