@@ -18,8 +18,9 @@ from geoweave.operators import cells as cell_ops
 from geoweave.operators import geocode as geo
 from geoweave.operators import hotels as hotel_ops
 from geoweave.operators import weather as weather_ops
+from geoweave.operators.joins import left_join_by_key
 from geoweave.plans import enrich, reports
-from geoweave.schema import DATE_COLUMNS, HOTEL_COLUMNS, WEATHER_COLUMNS
+from geoweave.schema import HOTEL_COLUMNS, WEATHER_COLUMNS
 from geoweave.sources.csv import audit_csv_lines, parse_csv_lines
 from geoweave.sources.parquet import read_partitioned, write_partitioned
 from geoweave.sources.tables import read_table
@@ -141,7 +142,7 @@ def geocode_cache_upsert(spark: SparkSession, tables: str) -> DataFrame:
     candidates = geo.first_candidates(_gazetteer(spark, tables))
 
     def resolve(keys: DataFrame) -> DataFrame:
-        return geo.left_join_by_key(keys, candidates, geo.KEY)
+        return left_join_by_key(keys, candidates, geo.KEY)
 
     path = geo.new_cache_path(spark)
     batches = [_hotels(spark, tables), csv_typed_scan(spark, tables)]
