@@ -15,8 +15,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from geoweave.operators.cells import daily_cell_average, join_by_cell
 from geoweave.functions.geohash import geohash
+from geoweave.operators.cells import daily_cell_average, join_by_cell
 from geoweave.operators.geocode import (
     Resolver,
     lookup_coordinates,
@@ -45,6 +45,21 @@ def repair_lookups(
     return lookup_coordinates(keyed, gazetteer, **join_options)
 
 
+def resolved_gazetteer(
+    hotels: DataFrame, countries: DataFrame, resolver_factory: Callable[[], Resolver]
+) -> DataFrame:
+    """Resolve the repairable rows' keys through an external geocoder, as a gazetteer.
+
+    Each distinct key is resolved once and the answers are stored before
+    use; keys without an answer are left out, so they miss in the lookup.
+    """
+    keys = with_lookup_key(repairable(hotels.select(*HOTEL_COLUMNS)), countries)
+    answers = resolve_queries(keys, resolver_factory)
+    return answers.selectExpr("query", "1 AS result_rank", "lat", "lng").where(
+        "lat IS NOT NULL AND lng IS NOT NULL"
+    )
+
+
 def hotels_repaired(
     hotels: DataFrame,
     gazetteer: DataFrame | None,
@@ -60,11 +75,7 @@ def hotels_repaired(
     keeps the row with null coordinates and a null cell.
     """
     if resolver_factory is not None:
-        keys = with_lookup_key(repairable(hotels.select(*HOTEL_COLUMNS)), countries)
-        answers = resolve_queries(keys, resolver_factory)
-        gazetteer = answers.selectExpr("query", "1 AS result_rank", "lat", "lng").where(
-            "lat IS NOT NULL AND lng IS NOT NULL"
-        )
+        gazetteer = resolved_gazetteer(hotels, countries, resolver_factory)
     if gazetteer is None:
         raise ValueError("give a gazetteer or a resolver factory")
     found = repair_lookups(hotels, gazetteer, countries, **join_options)
@@ -88,9 +99,9 @@ def hotels_union(
     missing coordinate are dropped.
     """
     if resolver_factory is not None:
-        return hotels_located(hotels, precision).unionByName(
-            hotels_repaired(hotels, gazetteer, countries, resolver_factory, precision, **join_options)
-        )
+        gazetteer = resolved_gazetteer(hotels, countries, resolver_factory)
+    if gazetteer is None:
+        raise ValueError("give a gazetteer or a resolver factory")
     lat, lng = F.col("latitude"), F.col("longitude")
     has_both = lat.isNotNull() & lng.isNotNull()
     fixable = F.col("id").isNotNull() & ~has_both

@@ -115,3 +115,18 @@ def test_join_keeps_hotels_without_weather_and_ignores_null_cells(spark):
     assert rows == [(1, 1), (1, 2), (2, None), (3, None)]
     assert "geohash" not in join_by_cell(union, daily).columns
     assert "geohash" in join_by_cell(union, daily, keep_cell=True).columns
+
+
+def test_union_through_a_resolver_equals_the_gazetteer_lookup(spark, countries, gazetteer):
+    answers = {r.query: (r.lat, r.lng) for r in gazetteer.collect()}
+
+    def factory():
+        def resolve(query, timeout):
+            return [(1,) + answers[query]] if query in answers else []
+
+        return resolve
+
+    rows = hotels(spark, CORALVILLE, HERNDON, (5, "Lost", "XX", "Nowhere", None, None, None))
+    via_table = sorted(map(tuple, hotels_union(rows, gazetteer, countries).collect()), key=repr)
+    via_service = sorted(map(tuple, hotels_union(rows, None, countries, factory).collect()), key=repr)
+    assert via_table == via_service and len(via_table) == 3
