@@ -1,5 +1 @@
-"""Column expressions: geohash cells and geocoder lookup keys."""
-
-from geoweave.functions.geohash import GEOHASH_ALPHABET, geohash, geohash_bounds, geohash_neighbours
-
-__all__ = ["GEOHASH_ALPHABET", "geohash", "geohash_bounds", "geohash_neighbours"]
+"""Column expressions: geohash cells (``geoweave.functions.geohash``)."""
