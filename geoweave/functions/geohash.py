@@ -201,3 +201,27 @@ def geohash_neighbours(cell, precision: int = 4) -> Column:
             )
     cells = F.filter(F.array(*around), lambda v: v.isNotNull())
     return F.when((F.length(c) == F.lit(precision)) & valid, cells)
+
+
+def geohash_code(lat, lng, precision: int = 4) -> Column:
+    """A cell as one long, ``lng_slice * 2**lat_bits + lat_slice``; null when invalid.
+
+    Cheaper than the string to group, count or join on; turn it back into
+    the geohash with ``geohash_from_code`` after aggregating, so only one
+    string is built per group instead of per row.
+    """
+    nx, ny = axis_bits(precision)
+    lat_d = _as_col(lat).cast("double")
+    lng_d = _as_col(lng).cast("double")
+    x = _slice_index(lng_d, 360.0, nx)
+    y = _slice_index(lat_d, 180.0, ny)
+    return F.when(_in_range(lat_d, lng_d), x * F.lit(1 << ny) + y)
+
+
+def geohash_from_code(code, precision: int = 4) -> Column:
+    """The geohash string of a code from ``geohash_code``; null stays null."""
+    c = _as_col(code)
+    nx, ny = axis_bits(precision)
+    x = F.shiftright(c, ny)
+    y = c.bitwiseAND(F.lit((1 << ny) - 1))
+    return F.when(c.isNotNull(), _encode_index(x, y, precision))

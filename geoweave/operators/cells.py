@@ -5,7 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from geoweave.functions.geohash import MAX_PRECISION, check_precision, geohash, geohash_bounds
+from geoweave.functions.geohash import (
+    MAX_PRECISION,
+    check_precision,
+    geohash,
+    geohash_bounds,
+    geohash_code,
+    geohash_from_code,
+)
 from geoweave.operators.joins import left_join_by_key
 from geoweave.schema import DATE_COLUMNS
 
@@ -33,12 +40,17 @@ def cell_averages(
     when any value is NaN. Every reading weighs once, repeats included.
     Readings without a cell form one null-cell group per ``by`` value. The
     aggregation is partial per task before the shuffle, so a station
-    delivering a large share of all rows costs one row per task.
+    delivering a large share of all rows costs one row per task. Rows are
+    grouped on the numeric cell code; the geohash string is built once per
+    group.
     """
-    tagged = weather.select(*by, fahrenheit, celsius, geohash(lat, lng, precision).alias(cell))
-    return tagged.groupBy(*by, cell).agg(
+    tagged = weather.select(*by, fahrenheit, celsius, geohash_code(lat, lng, precision).alias("_code"))
+    grouped = tagged.groupBy(*by, "_code").agg(
         F.avg(fahrenheit).alias("avgTempF"), F.avg(celsius).alias("avgTempC")
     )
+    return grouped.select(
+        *by, geohash_from_code("_code", precision).alias(cell), "avgTempF", "avgTempC"
+    )
 
 
 def daily_cell_average(weather: DataFrame, precision: int = 4) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from geoweave.functions.geohash import geohash
+from geoweave.functions.geohash import geohash_code, geohash_from_code
 from geoweave.schema import DATE_COLUMNS
 
 
@@ -19,9 +19,9 @@ def daily_cell_stats(weather: DataFrame, precision: int = 4) -> DataFrame:
     ``stations`` counts distinct (lat, lng) pairs, a null coordinate
     counting as a value.
     """
-    tagged = weather.withColumn("geohash", geohash("lat", "lng", precision))
+    tagged = weather.withColumn("_code", geohash_code("lat", "lng", precision))
     valid_c = F.when(_valid("avg_tmpr_c"), F.col("avg_tmpr_c"))
-    return tagged.groupBy(*DATE_COLUMNS, "geohash").agg(
+    stats = tagged.groupBy(*DATE_COLUMNS, "_code").agg(
         F.count(F.lit(1)).alias("readings"),
         F.count(valid_c).alias("c_readings"),
         F.min(valid_c).alias("min_c"),
@@ -29,6 +29,11 @@ def daily_cell_stats(weather: DataFrame, precision: int = 4) -> DataFrame:
         F.avg(valid_c).alias("avg_c"),
         F.count_distinct(F.struct("lat", "lng")).alias("stations"),
     )
+    return stats.select(
+        *DATE_COLUMNS,
+        geohash_from_code("_code", precision).alias("geohash"),
+        "readings", "c_readings", "min_c", "max_c", "avg_c", "stations",
+    )
 
 
 def quarantine_reason(lat: str = "lat", lng: str = "lng") -> Column:
@@ -60,20 +65,24 @@ def unit_mismatches(weather: DataFrame, tolerance_f: float = 0.2) -> DataFrame:
 
 def monthly_cell_average(weather: DataFrame, precision: int = 4) -> DataFrame:
     """Means per month and cell over the month's readings, with days and readings counted."""
-    tagged = weather.withColumn("geohash", geohash("lat", "lng", precision))
-    return tagged.groupBy("year", "month", "geohash").agg(
+    tagged = weather.withColumn("_code", geohash_code("lat", "lng", precision))
+    months = tagged.groupBy("year", "month", "_code").agg(
         F.avg("avg_tmpr_f").alias("avgTempF"),
         F.avg("avg_tmpr_c").alias("avgTempC"),
         F.count_distinct("day").cast("int").alias("days"),
         F.count(F.lit(1)).alias("readings"),
     )
+    return months.select(
+        "year", "month", geohash_from_code("_code", precision).alias("geohash"),
+        "avgTempF", "avgTempC", "days", "readings",
+    )
 
 
 def approx_distinct_cells(weather: DataFrame, precision: int = 4, rsd: float = 0.01) -> DataFrame:
     """Estimated distinct non-null cells per day (HyperLogLog++, relative error ``rsd``)."""
-    tagged = weather.select(*DATE_COLUMNS, geohash("lat", "lng", precision).alias("geohash"))
+    tagged = weather.select(*DATE_COLUMNS, geohash_code("lat", "lng", precision).alias("_code"))
     return tagged.groupBy(*DATE_COLUMNS).agg(
-        F.approx_count_distinct("geohash", rsd).cast("long").alias("cells")
+        F.approx_count_distinct("_code", rsd).cast("long").alias("cells")
     )
 
 
@@ -88,15 +97,19 @@ def approx_cell_quantiles(
     Uses mergeable quantile sketches, so a dense cell is summarised per task
     before the shuffle. The rank error is at most ``readings / accuracy``.
     """
-    tagged = weather.select(geohash("lat", "lng", precision).alias("geohash"), "avg_tmpr_c").where(
-        F.col("geohash").isNotNull() & _valid("avg_tmpr_c")
+    tagged = weather.select(geohash_code("lat", "lng", precision).alias("_code"), "avg_tmpr_c").where(
+        F.col("_code").isNotNull() & _valid("avg_tmpr_c")
     )
-    agg = tagged.groupBy("geohash").agg(
+    agg = tagged.groupBy("_code").agg(
         F.count(F.lit(1)).alias("readings"),
         F.percentile_approx("avg_tmpr_c", list(quantiles), accuracy).alias("_q"),
     )
     names = [f"p{int(round(q * 100))}_c" for q in quantiles]
-    return agg.select("geohash", "readings", *[F.col("_q")[i].alias(n) for i, n in enumerate(names)])
+    return agg.select(
+        geohash_from_code("_code", precision).alias("geohash"),
+        "readings",
+        *[F.col("_q")[i].alias(n) for i, n in enumerate(names)],
+    )
 
 
 def sample_rows(df: DataFrame, fraction: float, seed: int) -> DataFrame:

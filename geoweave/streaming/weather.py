@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from geoweave.functions.geohash import geohash
+from geoweave.functions.geohash import geohash_code, geohash_from_code
 from geoweave.schema import DATE_COLUMNS
 from geoweave.sources.parquet import (
     as_ymd,
@@ -41,13 +41,24 @@ def read_readings_stream(
 
 
 def running_cell_averages(readings: DataFrame, precision: int = 4) -> DataFrame:
-    """Streaming means per day and cell, with the latest ingestion time seen per group."""
-    tagged = readings.withColumn("geohash", geohash("lat", "lng", precision))
-    return tagged.groupBy(*CELL_KEYS).agg(
+    """Streaming means per day and cell, with the latest ingestion time seen per group.
+
+    The state is keyed by the numeric cell code; the geohash string is
+    added to the rows each batch emits.
+    """
+    tagged = readings.withColumn("_code", geohash_code("lat", "lng", precision))
+    running = tagged.groupBy(*DATE_COLUMNS, "_code").agg(
         F.avg("avg_tmpr_f").alias("avgTempF"),
         F.avg("avg_tmpr_c").alias("avgTempC"),
         F.max("ingested_at").alias("last_ingested"),
     )
+    return running.select(
+        *DATE_COLUMNS,
+        geohash_from_code("_code", precision).alias("geohash"),
+        "avgTempF",
+        "avgTempC",
+        "last_ingested",
+    )
 
 
 def _start(df: DataFrame, sink, checkpoint: str, available_now: bool, name: str) -> StreamingQuery:
