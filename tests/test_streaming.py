@@ -154,3 +154,31 @@ def test_enriched_output_follows_the_stream(spark, stream_dirs):
     got = read_partitioned(spark, d["out"], RESULT_SCHEMA)
     want = hotel_weather(hotels, spark.read.parquet(d["watch"]), gaz, countries)
     assert batch_rows(got) == batch_rows(want.select(*got.columns))
+
+
+def test_a_batch_replayed_after_a_crash_counts_once(spark, stream_dirs, monkeypatch):
+    rows = readings()
+    d = stream_dirs
+    land(d["watch"], rows, 0)
+    schema = spark_schema(spark, d["watch"])
+    real_upsert = weather_streams.upsert_by_key
+    calls = {"n": 0}
+
+    def crash_after_second_write(*args, **kwargs):
+        real_upsert(*args, **kwargs)
+        calls["n"] += 1
+        if calls["n"] == 2:
+            raise RuntimeError("simulated crash after the write, before the batch commits")
+
+    def run():
+        s = weather_streams.read_readings_stream(spark, d["watch"], schema, max_files_per_trigger=2)
+        weather_streams.stream_daily_cell_averages(spark, s, d["out"], d["ckpt"]).awaitTermination()
+
+    monkeypatch.setattr(weather_streams, "upsert_by_key", crash_after_second_write)
+    with pytest.raises(Exception):
+        run()
+    monkeypatch.setattr(weather_streams, "upsert_by_key", real_upsert)
+    run()
+    got = weather_streams.read_daily_averages(spark, d["out"])
+    want = daily_cell_average(spark.read.parquet(d["watch"]))
+    assert batch_rows(got) == batch_rows(want.select(*got.columns))
