@@ -240,3 +240,20 @@ def upsert_cache(
 
 def new_cache_path(spark: SparkSession) -> str:
     return scratch_path(spark, "geocode-cache")
+
+
+def answer_conflicts(gazetteer: DataFrame, key: str = KEY) -> DataFrame:
+    """Keys whose candidates at the best (smallest) rank hold more than one position.
+
+    One row per such key: ``best_rank``, ``positions`` (distinct lat/lng
+    pairs at that rank) and ``candidates`` (all rows of the key). The lookup
+    breaks such ties by the smaller position; these keys deserve a look.
+    """
+    best = gazetteer.groupBy(key).agg(
+        F.min("result_rank").alias("best_rank"), F.count(F.lit(1)).alias("candidates")
+    )
+    at_best = gazetteer.join(best, key).where(F.col("result_rank") == F.col("best_rank"))
+    positions = at_best.groupBy(key, "best_rank", "candidates").agg(
+        F.count_distinct(F.struct("lat", "lng")).alias("positions")
+    )
+    return positions.where(F.col("positions") > 1).select(key, "best_rank", "positions", "candidates")

@@ -122,3 +122,25 @@ def sample_rows(df: DataFrame, fraction: float, seed: int) -> DataFrame:
         raise ValueError("fraction must lie in [0, 1]")
     bits = F.xxhash64(F.lit(seed), *[F.col(c) for c in df.columns]).bitwiseAND(F.lit((1 << 53) - 1))
     return df.where(bits.cast("double") < F.lit(fraction * float(1 << 53)))
+
+
+def station_daily_readings(weather: DataFrame, precision: int = 4) -> DataFrame:
+    """Per station (lat, lng, both present) and day: reading counts, means and ingestion span.
+
+    ``distinct_readings`` counts exact repeats once. Partial aggregation
+    keeps a station that delivers many rows a day cheap to summarise.
+    """
+    located = weather.where(F.col("lat").isNotNull() & F.col("lng").isNotNull())
+    per_day = located.groupBy("lat", "lng", *DATE_COLUMNS).agg(
+        F.count(F.lit(1)).alias("readings"),
+        F.count_distinct(F.struct(*weather.columns)).alias("distinct_readings"),
+        F.avg("avg_tmpr_f").alias("avgTempF"),
+        F.avg("avg_tmpr_c").alias("avgTempC"),
+        F.min("ingested_at").alias("first_ingested"),
+        F.max("ingested_at").alias("last_ingested"),
+    )
+    return per_day.select(
+        "lat", "lng", geohash_from_code(geohash_code("lat", "lng", precision), precision).alias("geohash"),
+        *DATE_COLUMNS, "readings", "distinct_readings", "avgTempF", "avgTempC",
+        "first_ingested", "last_ingested",
+    )

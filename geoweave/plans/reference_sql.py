@@ -294,6 +294,23 @@ SELECT geohash,
 FROM (SELECT geohash, CAST(x AS DOUBLE) AS x, CAST(y AS DOUBLE) AS y,
              CAST('0.17578125' AS DOUBLE) AS h, CAST('0.3515625' AS DOUBLE) AS w FROM xy)"""
 
+STATION_DAILY_READINGS_SQL = f"""
+SELECT lat, lng, {geohash_sql('lat', 'lng')} AS geohash, year, month, day, count(*) AS readings,
+       count(DISTINCT (lat, lng, avg_tmpr_f, avg_tmpr_c, wthr_date, year, month, day, ingested_at))
+         AS distinct_readings,
+       avg(avg_tmpr_f) AS avgTempF, avg(avg_tmpr_c) AS avgTempC,
+       min(ingested_at) AS first_ingested, max(ingested_at) AS last_ingested
+FROM weather_readings WHERE lat IS NOT NULL AND lng IS NOT NULL
+GROUP BY lat, lng, year, month, day"""
+
+GEOCODE_ANSWER_CONFLICTS_SQL = """
+WITH best AS (SELECT query, min(result_rank) AS best_rank, count(*) AS candidates
+              FROM geocode_results GROUP BY query)
+SELECT g.query, b.best_rank, count(DISTINCT (g.lat, g.lng)) AS positions, b.candidates
+FROM geocode_results g JOIN best b ON g.query = b.query AND g.result_rank = b.best_rank
+GROUP BY g.query, b.best_rank, b.candidates
+HAVING count(DISTINCT (g.lat, g.lng)) > 1"""
+
 # Job name -> reference SQL.
 REFERENCE_SQL = {
     "daily_cell_average": DAILY_CELL_AVERAGE_SQL,
@@ -333,4 +350,6 @@ REFERENCE_SQL = {
     "weather_unit_mismatch": WEATHER_UNIT_MISMATCH_SQL,
     "weather_reading_quarantine": WEATHER_READING_QUARANTINE_SQL,
     "cell_bounds": CELL_BOUNDS_SQL,
+    "station_daily_readings": STATION_DAILY_READINGS_SQL,
+    "geocode_answer_conflicts": GEOCODE_ANSWER_CONFLICTS_SQL,
 }

@@ -74,10 +74,12 @@ def hotel_csv_line_audit(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def filter_located(spark: SparkSession, tables: str) -> DataFrame:
+    """Hotel rows with both coordinates present (NaN counts as present), whatever their id."""
     return hotel_ops.located(_hotels(spark, tables))
 
 
 def filter_repairable(spark: SparkSession, tables: str) -> DataFrame:
+    """Hotel rows with an id and at least one missing coordinate: the rows the job geocodes."""
     return hotel_ops.repairable(_hotels(spark, tables))
 
 
@@ -89,10 +91,12 @@ def hotels_quarantine(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def geohash_tag_hotels(spark: SparkSession, tables: str) -> DataFrame:
+    """Every hotel row with the precision-4 cell of its float coordinates; null in, null out."""
     return hotel_ops.with_cell(_hotels(spark, tables))
 
 
 def geohash_tag_weather(spark: SparkSession, tables: str) -> DataFrame:
+    """Every reading with the precision-4 cell of its double coordinates; invalid points get null."""
     return cell_ops.tag_readings(_weather(spark, tables).select(*WEATHER_COLUMNS))
 
 
@@ -116,23 +120,28 @@ def country_names(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def geocode_queries(spark: SparkSession, tables: str) -> DataFrame:
+    """Every hotel row with the lookup key the geocoder would be sent."""
     return geo.with_lookup_key(_hotels(spark, tables), _countries(spark, tables))
 
 
 def geocode_lookup(spark: SparkSession, tables: str) -> DataFrame:
+    """Repairable hotel rows with their key and first candidate's position (null on a miss)."""
     return enrich.repair_lookups(_hotels(spark, tables), _gazetteer(spark, tables), _countries(spark, tables))
 
 
 def apply_coordinates(spark: SparkSession, tables: str) -> DataFrame:
+    """Repairable hotel rows with both coordinates replaced by the looked-up position."""
     found = geocode_lookup(spark, tables)
     return hotel_ops.apply_coordinates(found.drop("query"))
 
 
 def distinct_geocode_queries(spark: SparkSession, tables: str) -> DataFrame:
+    """The distinct keys the repair step resolves, with the rows and ids needing each."""
     return reports.distinct_lookup_keys(_hotels(spark, tables), _countries(spark, tables))
 
 
 def geocode_misses(spark: SparkSession, tables: str) -> DataFrame:
+    """Keys no gazetteer entry answers, with how many repairable rows need them."""
     return reports.lookup_misses(_hotels(spark, tables), _gazetteer(spark, tables), _countries(spark, tables))
 
 
@@ -156,44 +165,54 @@ def geocode_cache_upsert(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def hotels_located(spark: SparkSession, tables: str) -> DataFrame:
+    """Rows that already have both coordinates, tagged with their cell."""
     return enrich.hotels_located(_hotels(spark, tables))
 
 
 def hotels_repaired(spark: SparkSession, tables: str) -> DataFrame:
+    """Repairable rows geocoded from their key and tagged with the new cell."""
     return enrich.hotels_repaired(_hotels(spark, tables), _gazetteer(spark, tables), _countries(spark, tables))
 
 
 def hotels_union(spark: SparkSession, tables: str) -> DataFrame:
+    """All hotel rows ready for the join: located and repaired, duplicates kept."""
     return _union(spark, tables)
 
 
 def hotel_repair_summary(spark: SparkSession, tables: str) -> DataFrame:
+    """One-row report: input, located, repaired, unresolved, dropped and null-cell rows."""
     return reports.repair_summary(_hotels(spark, tables), _gazetteer(spark, tables), _countries(spark, tables))
 
 
 def hotel_id_conflicts(spark: SparkSession, tables: str) -> DataFrame:
+    """Ids delivered more than once, with how many distinct versions they have."""
     return reports.id_conflicts(_hotels(spark, tables))
 
 
 def adaptive_cell_split(spark: SparkSession, tables: str, capacity: int = 200) -> DataFrame:
+    """Cells split until each holds at most ``capacity`` located hotels, for skew-aware layout."""
     return cell_ops.adaptive_cells(hotel_ops.located(_hotels(spark, tables)), capacity)
 
 
 # Weather readings.
 
 def daily_cell_average(spark: SparkSession, tables: str) -> DataFrame:
+    """Mean °F and °C per day and precision-4 cell over all readings."""
     return cell_ops.daily_cell_average(_weather(spark, tables))
 
 
 def coarse_cell_daily_average(spark: SparkSession, tables: str) -> DataFrame:
+    """Mean °F and °C per day and precision-3 cell, from the readings themselves."""
     return cell_ops.cell_averages(_weather(spark, tables), precision=3, cell="geohash3")
 
 
 def monthly_cell_average(spark: SparkSession, tables: str) -> DataFrame:
+    """Mean °F and °C per month and cell, with days and readings counted."""
     return weather_ops.monthly_cell_average(_weather(spark, tables))
 
 
 def daily_cell_stats(spark: SparkSession, tables: str) -> DataFrame:
+    """Per day and cell: readings, valid °C readings, °C spread and stations."""
     return weather_ops.daily_cell_stats(_weather(spark, tables))
 
 
@@ -211,24 +230,29 @@ def weather_reading_quarantine(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def weather_unit_mismatch(spark: SparkSession, tables: str) -> DataFrame:
+    """Readings whose °F and °C disagree by more than 0.2 °F, such as swapped units."""
     return weather_ops.unit_mismatches(_weather(spark, tables).select(*WEATHER_COLUMNS))
 
 
 def approx_distinct_cells_per_day(spark: SparkSession, tables: str) -> DataFrame:
+    """Estimated number of cells with readings per day (HyperLogLog)."""
     return weather_ops.approx_distinct_cells(_weather(spark, tables))
 
 
 def approx_cell_temperature_quantiles(spark: SparkSession, tables: str) -> DataFrame:
+    """Approximate median and 90th percentile of °C per cell."""
     return weather_ops.approx_cell_quantiles(_weather(spark, tables))
 
 
 def weather_station_sample(
     spark: SparkSession, tables: str, fraction: float = 0.01, seed: int = 42
 ) -> DataFrame:
+    """A reproducible sample of readings (each kept with probability ``fraction``)."""
     return weather_ops.sample_rows(_weather(spark, tables).select(*WEATHER_COLUMNS), fraction, seed)
 
 
 def cell_bounds(spark: SparkSession, tables: str) -> DataFrame:
+    """Bounding box and centre of every cell that has daily averages."""
     return cell_ops.cell_bounds(cell_ops.daily_cell_average(_weather(spark, tables)))
 
 
@@ -243,52 +267,63 @@ def parquet_partitioned_write(spark: SparkSession, tables: str) -> DataFrame:
 # Hotels joined to weather.
 
 def cell_left_join(spark: SparkSession, tables: str) -> DataFrame:
+    """Located hotels left-joined to the daily averages of their cell, cell dropped."""
     located = enrich.hotels_located(_hotels(spark, tables))
     return cell_ops.join_by_cell(located, cell_ops.daily_cell_average(_weather(spark, tables)))
 
 
 def hotel_weather_join(spark: SparkSession, tables: str) -> DataFrame:
+    """The job's rows on the typed hotel table: hotels joined to daily cell weather, cell dropped."""
     return _joined(spark, tables)
 
 
 def hotel_weather_keep_cell(spark: SparkSession, tables: str) -> DataFrame:
+    """The job's rows with the hotel's cell kept, for further joins by cell."""
     return _joined(spark, tables, keep_cell=True)
 
 
 def daily_cell_average_for_hotel_cells(spark: SparkSession, tables: str) -> DataFrame:
+    """Daily averages of the cells that hold at least one hotel."""
     daily = cell_ops.daily_cell_average(_weather(spark, tables))
     return reports.averages_for_hotel_cells(daily, _union(spark, tables))
 
 
 def hotels_without_weather(spark: SparkSession, tables: str) -> DataFrame:
+    """Hotel rows that get no temperature: null cell, or a cell without readings."""
     return reports.hotels_without_weather(_union(spark, tables), _weather(spark, tables))
 
 
 def hotel_cell_counts(spark: SparkSession, tables: str) -> DataFrame:
+    """Per hotel cell: rows, distinct ids and days with readings, to see the join fan-out."""
     daily = cell_ops.daily_cell_average(_weather(spark, tables))
     return reports.cell_counts(_union(spark, tables), daily)
 
 
 def hot_cell_skew_report(spark: SparkSession, tables: str) -> DataFrame:
+    """The 20 cells producing the most joined rows, with their share of all joined rows."""
     return reports.skew_report(hotel_cell_counts(spark, tables))
 
 
 def hotel_hottest_days(spark: SparkSession, tables: str) -> DataFrame:
+    """Per hotel id, its three hottest days by average °F in its cells."""
     daily = cell_ops.daily_cell_average(_weather(spark, tables))
     return reports.hottest_days(_union(spark, tables), daily)
 
 
 def country_daily_temperature(spark: SparkSession, tables: str) -> DataFrame:
+    """Mean °C per country name and day over dated hotel rows."""
     daily = cell_ops.daily_cell_average(_weather(spark, tables))
     return reports.country_daily_temperature(_union(spark, tables), daily, _countries(spark, tables))
 
 
 def hotel_period_temperature(spark: SparkSession, tables: str) -> DataFrame:
+    """Per hotel id: joined rows, days with weather, mean °C and hottest °F."""
     daily = cell_ops.daily_cell_average(_weather(spark, tables))
     return reports.period_temperature(_union(spark, tables), daily)
 
 
 def missing_weather_estimate(spark: SparkSession, tables: str) -> DataFrame:
+    """Estimated daily temperatures for hotels whose cell has no readings."""
     return reports.missing_weather_estimate(_union(spark, tables), _weather(spark, tables))
 
 
@@ -300,3 +335,17 @@ def geohash_tag(spark: SparkSession, tables: str) -> DataFrame:
 def drop_cell_key(spark: SparkSession, tables: str) -> DataFrame:
     """The joined hotel-day rows with the cell key removed from both sides."""
     return _joined(spark, tables, keep_cell=True).drop("geohash")
+
+
+def station_daily_readings(spark: SparkSession, tables: str) -> DataFrame:
+    """Per station (lat, lng) and day: readings, distinct readings, means and ingestion span.
+
+    Shows stations that deliver many rows a day or re-deliver the same rows,
+    which distort unweighted cell means.
+    """
+    return weather_ops.station_daily_readings(_weather(spark, tables).select(*WEATHER_COLUMNS))
+
+
+def geocode_answer_conflicts(spark: SparkSession, tables: str) -> DataFrame:
+    """Gazetteer keys whose best-ranked candidates disagree on the position."""
+    return geo.answer_conflicts(_gazetteer(spark, tables))
