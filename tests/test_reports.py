@@ -126,3 +126,15 @@ def test_hotel_id_conflicts_duckdb_agrees_on_odd(spark, data_root):
         "WHERE id IS NOT NULL GROUP BY id HAVING count(*) > 1)"
     ).fetchone()[0]
     assert table_jobs.hotel_id_conflicts(spark, odd).count() == n
+
+
+def test_join_row_count_law_and_no_hotel_lost(spark, sf001):
+    counts = table_jobs.hotel_cell_counts(spark, sf001)
+    expected = counts.agg(
+        F.sum(F.col("hotel_rows") * F.greatest(F.col("weather_days"), F.lit(1)))
+    ).first()[0]
+    joined = table_jobs.hotel_weather_keep_cell(spark, sf001)
+    assert joined.count() == expected
+    union = table_jobs.hotels_union(spark, sf001)
+    kept = joined.select(*union.columns).distinct().count()
+    assert kept == union.distinct().count()
