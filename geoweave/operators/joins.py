@@ -21,8 +21,6 @@ bounds its broadcast. Results are the same multiset whichever path runs.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -97,7 +95,3 @@ def salted_left_join(
     )
     joined = salted_left.join(salted_right, on=[key, "_salt"], how="left")
     return joined.select(*_ordered(left, right, key))
-
-
-def select_existing(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    return df.select(*[c for c in columns if c in df.columns])
