@@ -151,7 +151,7 @@ def upsert_by_key(
     they are read from the folder being written. Replaying the same change
     gives the same table, so a retried streaming batch does no harm. The
     distinct days of one change are few (bounded by the calendar), so they
-    are gathered on the driver to prune partitions.
+    are gathered on the Spark driver to prune partitions.
     """
     from geoweave.storage import materialise
 

@@ -152,7 +152,7 @@ def _publish(spark, state, result, lateness, closed_only, touched=None) -> None:
     With ``closed_only``, only days whose close lies before the ingestion
     clock (the latest ``ingested_at`` seen); with ``touched``, only those
     days and days not published yet. The distinct days are few (bounded by
-    the calendar), so they are gathered on the driver to prune partitions.
+    the calendar), so they are gathered on the Spark driver to prune partitions.
     """
     running = spark.read.parquet(state)
     days = running.select(*DATE_COLUMNS).distinct()
