@@ -138,3 +138,16 @@ def test_join_row_count_law_and_no_hotel_lost(spark, sf001):
     union = table_jobs.hotels_union(spark, sf001)
     kept = joined.select(*union.columns).distinct().count()
     assert kept == union.distinct().count()
+
+
+def test_sample_size_bound_holds_per_cell(spark, sf001):
+    weather = spark.read.parquet(f"{sf001}/weather_readings.parquet")
+    cell = geohash("lat", "lng").alias("g")
+    n = weather.groupBy(cell).agg(F.count(F.lit(1)).alias("n"))
+    k = sample_rows(weather, 0.01, 42).groupBy(cell).agg(F.count(F.lit(1)).alias("k"))
+    rows = n.join(k, n["g"].eqNullSafe(k["g"]), "left").select(
+        n["g"], "n", F.coalesce(k["k"], F.lit(0)).alias("k")
+    ).collect()
+    assert rows
+    for r in rows:
+        assert abs(r.k - 0.01 * r.n) <= 4 * math.sqrt(0.01 * r.n) + 2, (r.g, r.n, r.k)
