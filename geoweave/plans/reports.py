@@ -11,10 +11,9 @@ from pyspark.sql import functions as F
 
 from geoweave.functions.geohash import geohash, geohash_bounds, geohash_neighbours
 from geoweave.operators.cells import daily_cell_average, join_by_cell
-from geoweave.operators.geocode import with_country_name, with_lookup_key
-from geoweave.operators.hotels import repairable, unrepairable
+from geoweave.operators.geocode import lookup_coordinates, lookup_key, with_country_name, with_lookup_key
+from geoweave.operators.hotels import repairable
 from geoweave.operators.joins import left_join_by_key
-from geoweave.plans.enrich import hotels_located, hotels_repaired
 from geoweave.schema import DATE_COLUMNS, HOTEL_COLUMNS
 from geoweave.sources.parquet import date_condition
 from geoweave.storage import materialise
@@ -219,32 +218,40 @@ def period_temperature(union: DataFrame, daily: DataFrame) -> DataFrame:
 
 
 def repair_summary(hotels: DataFrame, gazetteer: DataFrame, countries: DataFrame) -> DataFrame:
-    """One row: input, located, repaired, unresolved, dropped and null-cell rows."""
-    base = hotels.select(*HOTEL_COLUMNS)
-    located = hotels_located(base).select(
-        F.lit("located").alias("part"), F.col("geohash").isNull().alias("no_cell"),
-        F.lit(False).alias("unresolved"),
-    )
-    repaired = hotels_repaired(base, gazetteer, countries).select(
-        F.lit("repaired").alias("part"),
-        F.col("geohash").isNull().alias("no_cell"),
-        (F.col("latitude").isNull() | F.col("longitude").isNull()).alias("unresolved"),
-    )
-    dropped = unrepairable(base).select(
-        F.lit("dropped").alias("part"), F.lit(False).alias("no_cell"), F.lit(False).alias("unresolved")
+    """One row: input, located, repaired, unresolved, dropped and null-cell rows.
+
+    One pass over the hotels: each row is classified, only repairable rows
+    get a lookup key, and all counts come from a single aggregation.
+    """
+    lat, lng = F.col("latitude"), F.col("longitude")
+    has_both = lat.isNotNull() & lng.isNotNull()
+    fixable = F.col("id").isNotNull() & ~has_both
+    named = with_country_name(hotels.select(*HOTEL_COLUMNS), countries, out="_country_name")
+    keyed = named.select(
+        "latitude",
+        "longitude",
+        has_both.alias("_located"),
+        fixable.alias("_fixable"),
+        F.when(fixable, lookup_key("_country_name", "city", "address")).alias("query"),
+    )
+    found = lookup_coordinates(keyed, gazetteer)
+    new_lat = F.col("lat").cast("float")
+    new_lng = F.col("lng").cast("float")
+    cell = F.when(F.col("_located"), geohash("latitude", "longitude")).when(
+        F.col("_fixable"), geohash(new_lat, new_lng)
     )
-    parts = located.unionByName(repaired).unionByName(dropped)
 
     def count_if(cond):
         return F.count(F.when(cond, F.lit(1)))
 
-    return parts.agg(
+    located, repaired = F.col("_located"), F.col("_fixable")
+    return found.agg(
         F.count(F.lit(1)).alias("input_rows"),
-        count_if(F.col("part") == "located").alias("located_rows"),
-        count_if(F.col("part") == "repaired").alias("repaired_rows"),
-        count_if(F.col("unresolved")).alias("unresolved_rows"),
-        count_if(F.col("part") == "dropped").alias("dropped_rows"),
-        count_if((F.col("part") != "dropped") & F.col("no_cell")).alias("null_cell_rows"),
+        count_if(located).alias("located_rows"),
+        count_if(repaired).alias("repaired_rows"),
+        count_if(repaired & (new_lat.isNull() | new_lng.isNull())).alias("unresolved_rows"),
+        count_if(~located & ~repaired).alias("dropped_rows"),
+        count_if((located | repaired) & cell.isNull()).alias("null_cell_rows"),
     )
 
 
