@@ -73,10 +73,13 @@ def run(
     results: str | None = None,
     overwrite: bool = False,
     resolver_factory: Callable[[], Resolver] | None = None,
+    header: bool = False,
 ) -> str:
     """Run the whole job and return the folder written."""
     target = results_target(results)
-    rows = enrich(spark, hotels_csv, weather_path, gazetteer_path, countries_path, resolver_factory)
+    rows = enrich(
+        spark, hotels_csv, weather_path, gazetteer_path, countries_path, resolver_factory, header
+    )
     write_partitioned(rows, target, mode="overwrite" if overwrite else "errorifexists")
     return target
 
@@ -113,10 +116,16 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--countries", required=True, help="country code/name Parquet table")
     parser.add_argument("--results", help=f"output folder (default: ${RESULTS_ENV})")
     parser.add_argument("--overwrite", action="store_true", help="replace an existing output")
+    parser.add_argument(
+        "--header", action="store_true", help="skip a header line in each CSV file (default: none)"
+    )
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName("hotel-weather").getOrCreate()
     try:
-        run(spark, args.hotels, args.weather, args.gazetteer, args.countries, args.results, args.overwrite)
+        run(
+            spark, args.hotels, args.weather, args.gazetteer, args.countries, args.results,
+            overwrite=args.overwrite, header=args.header,
+        )
     finally:
         spark.stop()
 
