@@ -1,15 +1,18 @@
 """A left outer equi-join that stays fast when the left side is skewed.
 
 The right side is computed once and stored in the shared checkpoint
-folder; its row count then picks the strategy:
+folder; its size then picks the strategy. The size is measured, not
+guessed: the row count and the bytes of its text columns, plus a fixed
+width per row.
 
-* small right side: broadcast it, so the left side is never shuffled and
-  skew on the left cannot matter;
+* small right side (at most ``broadcast_rows`` rows and ``broadcast_bytes``
+  bytes): broadcast it, so the left side is never shuffled and skew on the
+  left cannot matter;
 * otherwise: a shuffle join in which every key holding more than
   ``split_rows`` left rows is split into ``ceil(rows / split_rows)`` salted
   buckets, and that key's right rows are copied once per bucket. A hot key
   is spread over many tasks instead of one. Left rows with a null key never
-  match, so they get a salt too and spread over ``null_spread`` buckets
+  match, so they get a salt too and spread over ``NULL_SPREAD`` buckets
   instead of hashing into a single task.
 
 The salt comes from ``rand(seed)``, which is seeded per input partition, so
@@ -27,8 +30,23 @@ from pyspark.sql import functions as F
 from geoweave.storage import materialise
 
 DEFAULT_BROADCAST_ROWS = 2_000_000
+DEFAULT_BROADCAST_BYTES = 256 * 1024 * 1024
 DEFAULT_SPLIT_ROWS = 1_000_000
 NULL_SPREAD = 1024
+# Bytes per row besides text: a row header and 8 bytes per field.
+_ROW_OVERHEAD = 16
+
+
+def measured_size(df: DataFrame) -> tuple[int, int]:
+    """(rows, approximate in-memory bytes) of a stored table, in one aggregation."""
+    texts = [c for c, t in df.dtypes if t in ("string", "binary")]
+    parts = [F.count(F.lit(1)).alias("rows")] + [
+        F.sum(F.octet_length(c)).alias(f"_t{i}") for i, c in enumerate(texts)
+    ]
+    measured = df.agg(*parts).first()
+    rows = measured[0]
+    text_bytes = sum(v or 0 for v in measured[1:])
+    return rows, rows * (_ROW_OVERHEAD + 8 * len(df.columns)) + text_bytes
 
 
 def _ordered(left: DataFrame, right: DataFrame, key: str) -> list[str]:
@@ -42,6 +60,7 @@ def left_join_by_key(
     broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
     split_rows: int = DEFAULT_SPLIT_ROWS,
     seed: int = 7,
+    broadcast_bytes: int = DEFAULT_BROADCAST_BYTES,
 ) -> DataFrame:
     """Left outer join on one key column; null keys never match.
 
@@ -50,7 +69,8 @@ def left_join_by_key(
     row with nulls when nothing matches.
     """
     right = materialise(right)
-    if right.count() <= broadcast_rows:
+    rows, size = measured_size(right)
+    if rows <= broadcast_rows and size <= broadcast_bytes:
         joined = left.join(F.broadcast(right), on=key, how="left")
         return joined.select(*_ordered(left, right, key))
     if left.isStreaming:

@@ -30,3 +30,16 @@ def test_salted_join_keeps_every_row_of_a_hot_key(spark):
     salted = salted_left_join(left, right, "k", split_rows=500)
     per_task = salted.groupBy(F.spark_partition_id()).count().collect()
     assert sum(r["count"] for r in per_task) == 4000
+
+
+def test_byte_limit_also_decides(spark):
+    from geoweave.operators.joins import measured_size
+
+    right = spark.createDataFrame([("k", "x" * 1000), ("j", None)], "k string, text string")
+    rows, size = measured_size(right)
+    assert rows == 2 and size >= 1000 + 1 + 1
+    left = spark.createDataFrame([("k", 1), ("j", 2), (None, 3)], "k string, v int")
+    small_bytes = left_join_by_key(left, right, "k", broadcast_bytes=10)
+    assert sorted((r.k or "", r.v, r.text is not None) for r in small_bytes.collect()) == [
+        ("", 3, False), ("j", 2, False), ("k", 1, True)
+    ]
