@@ -79,7 +79,12 @@ def stream_daily_cell_averages(
     checkpoint: str,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Keep ``output`` equal to the daily cell averages of the readings seen so far."""
+    """Keep ``output`` equal to the daily cell averages of the readings seen so far.
+
+    There is no watermark: a reading arriving any time later still updates
+    its day, so the state of every day is kept (one small row per day and
+    cell). ``stream_closed_day_averages`` is the variant that closes days.
+    """
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         upsert_by_key(spark, batch, output, CELL_KEYS)
