@@ -112,3 +112,32 @@ def stream_enriched_hotels(
     return writer.start()
 
 
+
+
+def main(argv: list[str] | None = None) -> None:
+    """Ingest landing hotel CSV files into the tagged hotel table."""
+    import argparse
+
+    parser = argparse.ArgumentParser(description="Ingest hotel CSV files as they land.")
+    parser.add_argument("--landing", required=True, help="folder where hotel CSV files land")
+    parser.add_argument("--gazetteer", required=True, help="geocoder answers Parquet table")
+    parser.add_argument("--countries", required=True, help="country code/name Parquet table")
+    parser.add_argument("--output", required=True, help="hotel table (Parquet, appended)")
+    parser.add_argument("--checkpoint", required=True, help="checkpoint folder")
+    parser.add_argument("--continuous", action="store_true", help="keep running instead of stopping")
+    args = parser.parse_args(argv)
+    spark = SparkSession.builder.appName("hotel-csv-ingest").getOrCreate()
+    query = ingest_hotel_csv(
+        spark,
+        read_hotel_csv_stream(spark, args.landing),
+        spark.read.parquet(args.gazetteer),
+        spark.read.parquet(args.countries),
+        args.output,
+        args.checkpoint,
+        available_now=not args.continuous,
+    )
+    query.awaitTermination()
+
+
+if __name__ == "__main__":
+    main()

@@ -184,3 +184,36 @@ def finish(spark: SparkSession, state: str, result: str, lateness: dt.timedelta)
     """The input has ended: every day is closed, publish all that are not yet."""
     if path_exists(spark, state):
         _publish(spark, state, result, lateness, closed_only=False)
+
+
+def main(argv: list[str] | None = None) -> None:
+    """Run the weather stream until the landed files are processed (or forever)."""
+    import argparse
+
+    parser = argparse.ArgumentParser(description="Daily cell averages from landing weather files.")
+    parser.add_argument("--readings", required=True, help="folder where reading Parquet files land")
+    parser.add_argument("--output", required=True, help="day-partitioned output table")
+    parser.add_argument("--checkpoint", required=True, help="checkpoint folder (progress and state)")
+    parser.add_argument("--lateness-hours", type=float, help="close days this long after their end")
+    parser.add_argument("--late-table", help="where late readings go (with --lateness-hours)")
+    parser.add_argument("--state", help="running means table (with --lateness-hours)")
+    parser.add_argument("--continuous", action="store_true", help="keep running instead of stopping")
+    args = parser.parse_args(argv)
+    spark = SparkSession.builder.appName("weather-stream").getOrCreate()
+    schema = spark.read.parquet(args.readings).schema
+    stream = read_readings_stream(spark, args.readings, schema)
+    once = not args.continuous
+    if args.lateness_hours is None:
+        stream_daily_cell_averages(spark, stream, args.output, args.checkpoint, once).awaitTermination()
+        return
+    if not (args.late_table and args.state):
+        parser.error("--lateness-hours needs --late-table and --state")
+    lateness = dt.timedelta(hours=args.lateness_hours)
+    for query in stream_closed_day_averages(
+        spark, stream, args.output, args.late_table, args.state, args.checkpoint, lateness, once
+    ):
+        query.awaitTermination()
+
+
+if __name__ == "__main__":
+    main()
