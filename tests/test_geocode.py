@@ -124,3 +124,28 @@ def test_cache_upsert_resolves_each_key_once(spark, scratch):
 
 def test_hotel_ddl_has_seven_columns():
     assert HOTEL_DDL.count(",") == 6
+
+
+def test_parallelism_caps_the_tasks_calling_the_geocoder(spark):
+    from pyspark import AccumulatorParam, TaskContext
+
+    class SetParam(AccumulatorParam):
+        def zero(self, value):
+            return set()
+
+        def addInPlace(self, a, b):
+            return a | b
+
+    partitions = spark.sparkContext.accumulator(set(), SetParam())
+
+    def factory():
+        def resolve(query, timeout):
+            partitions.add({TaskContext.get().partitionId()})
+            return [(1, 1.0, 1.0)]
+
+        return resolve
+
+    keys_df = spark.range(200).selectExpr("concat('key-', CAST(id AS STRING)) AS query")
+    answers = resolve_queries(keys_df, factory, parallelism=3)
+    assert answers.count() == 200
+    assert 1 <= len(partitions.value) <= 3
