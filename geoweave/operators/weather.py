@@ -144,3 +144,25 @@ def station_daily_readings(weather: DataFrame, precision: int = 4) -> DataFrame:
         *DATE_COLUMNS, "readings", "distinct_readings", "avgTempF", "avgTempC",
         "first_ingested", "last_ingested",
     )
+
+
+def cell_weather_coverage(weather: DataFrame, precision: int = 4) -> DataFrame:
+    """Per month and cell (non-null): days with readings, days in the month and their ratio.
+
+    Shows where daily averages are sparse before hotels are joined to them.
+    """
+    tagged = weather.select(
+        "year", "month", "day", geohash_code("lat", "lng", precision).alias("_code")
+    ).where(F.col("_code").isNotNull())
+    months = tagged.groupBy("year", "month", "_code").agg(
+        F.count_distinct("day").cast("int").alias("days_with_readings")
+    )
+    days_in_month = F.dayofmonth(F.last_day(F.make_date("year", "month", F.lit(1)))).cast("int")
+    return months.select(
+        "year",
+        "month",
+        geohash_from_code("_code", precision).alias("geohash"),
+        "days_with_readings",
+        days_in_month.alias("days_in_month"),
+        (F.col("days_with_readings") / days_in_month).alias("coverage"),
+    )

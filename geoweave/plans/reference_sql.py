@@ -311,6 +311,16 @@ FROM geocode_results g JOIN best b ON g.query = b.query AND g.result_rank = b.be
 GROUP BY g.query, b.best_rank, b.candidates
 HAVING count(DISTINCT (g.lat, g.lng)) > 1"""
 
+CELL_WEATHER_COVERAGE_SQL = f"""
+SELECT year, month, geohash, days_with_readings, days_in_month,
+       days_with_readings / days_in_month AS coverage
+FROM (
+  SELECT year, month, {geohash_sql('lat', 'lng')} AS geohash,
+         CAST(count(DISTINCT day) AS INTEGER) AS days_with_readings,
+         CAST(day(last_day(make_date(year, month, 1))) AS INTEGER) AS days_in_month
+  FROM weather_readings GROUP BY ALL
+) WHERE geohash IS NOT NULL"""
+
 # Job name -> reference SQL.
 REFERENCE_SQL = {
     "daily_cell_average": DAILY_CELL_AVERAGE_SQL,
@@ -352,4 +362,5 @@ REFERENCE_SQL = {
     "cell_bounds": CELL_BOUNDS_SQL,
     "station_daily_readings": STATION_DAILY_READINGS_SQL,
     "geocode_answer_conflicts": GEOCODE_ANSWER_CONFLICTS_SQL,
+    "cell_weather_coverage": CELL_WEATHER_COVERAGE_SQL,
 }

@@ -349,3 +349,8 @@ def station_daily_readings(spark: SparkSession, tables: str) -> DataFrame:
 def geocode_answer_conflicts(spark: SparkSession, tables: str) -> DataFrame:
     """Gazetteer keys whose best-ranked candidates disagree on the position."""
     return geo.answer_conflicts(_gazetteer(spark, tables))
+
+
+def cell_weather_coverage(spark: SparkSession, tables: str) -> DataFrame:
+    """Per month and cell: the share of the month's days that have readings."""
+    return weather_ops.cell_weather_coverage(_weather(spark, tables))
