@@ -9,7 +9,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from geoweave.functions.geohash import geohash, geohash_bounds, geohash_neighbours
+from geoweave.functions.geohash import (
+    geohash,
+    geohash_bounds,
+    geohash_code,
+    geohash_from_code,
+    geohash_neighbours,
+)
 from geoweave.operators.cells import daily_cell_average, join_by_cell
 from geoweave.operators.geocode import lookup_coordinates, lookup_key, with_country_name, with_lookup_key
 from geoweave.operators.hotels import repairable
@@ -44,14 +50,14 @@ def lookup_misses(hotels: DataFrame, gazetteer: DataFrame, countries: DataFrame)
     return needed.join(known, "query", "left_anti")
 
 
-def reading_cells(weather: DataFrame) -> DataFrame:
-    """Distinct non-null cells holding at least one reading."""
-    return (
-        daily_cell_average(weather)
-        .select("geohash")
-        .where(F.col("geohash").isNotNull())
+def reading_cells(weather: DataFrame, precision: int = 4) -> DataFrame:
+    """Distinct non-null cells holding at least one reading (at most 32**precision rows)."""
+    codes = (
+        weather.select(geohash_code("lat", "lng", precision).alias("_code"))
+        .where(F.col("_code").isNotNull())
         .distinct()
     )
+    return codes.select(geohash_from_code("_code", precision).alias("geohash"))
 
 
 def hotels_without_weather(union: DataFrame, weather: DataFrame) -> DataFrame:
