@@ -138,3 +138,17 @@ def test_neighbours_touch_the_cell(spark):
                     expected.add(bisect(lat, lng, 4))
         assert set(r.n) == expected and r.g not in r.n
     assert len(rows[2].n) == 5
+
+
+def test_numeric_code_round_trips_to_the_geohash(spark):
+    from geoweave.functions.geohash import geohash_code, geohash_from_code
+
+    df = spark.range(3000).select(
+        ((F.rand(11) * 190) - 95).alias("lat"), ((F.rand(12) * 370) - 185).alias("lng")
+    ).union(spark.createDataFrame([(None, 1.0), (float("nan"), 1.0), (90.0, 180.0)], "lat double, lng double"))
+    for p in (1, 4, 7, 12):
+        rows = df.select(
+            geohash("lat", "lng", p).alias("a"), geohash_from_code(geohash_code("lat", "lng", p), p).alias("b")
+        ).collect()
+        assert all(r.a == r.b for r in rows)
+        assert any(r.a is None for r in rows) and any(r.a is not None for r in rows)
