@@ -24,12 +24,19 @@ def test_salted_join_equals_broadcast_join(spark):
         assert Counter(tuple(r) for r in df.collect()) == expect
 
 
-def test_salted_join_keeps_every_row_of_a_hot_key(spark):
+def test_salted_join_spreads_a_hot_key_over_tasks(spark):
     left = spark.range(4000).select(F.lit("hot").alias("k"), F.col("id"))
     right = spark.createDataFrame([("hot", 1)], "k string, day int")
-    salted = salted_left_join(left, right, "k", split_rows=500)
-    per_task = salted.groupBy(F.spark_partition_id()).count().collect()
+    key = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "false")
+    try:
+        salted = salted_left_join(left, right, "k", split_rows=500)
+        per_task = salted.groupBy(F.spark_partition_id().alias("task")).count().collect()
+    finally:
+        spark.conf.set(key, before)
     assert sum(r["count"] for r in per_task) == 4000
+    assert len(per_task) > 1 and max(r["count"] for r in per_task) < 4000
 
 
 def test_byte_limit_also_decides(spark):
