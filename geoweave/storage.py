@@ -3,8 +3,9 @@
 Intermediate results that must not be recomputed (resolver answers, the
 small side of a join whose size decides the join strategy) are cut from
 their lineage and stored under the folder the cluster names in
-``spark.checkpoint.dir``. That folder is shared by all executors, so the
-stored table survives the loss of any executor.
+``spark.checkpoint.dir``, or under the warehouse folder where it names none.
+All executors share these folders, so a stored table survives the loss of any
+executor.
 """
 
 from __future__ import annotations
@@ -15,17 +16,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder of this application."""
-    folder = spark.sparkContext.getCheckpointDir()
-    if folder:
-        return folder
-    folder = spark.sparkContext.getConf().get("spark.checkpoint.dir")
-    if not folder:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
-        )
-    spark.sparkContext.setCheckpointDir(folder)
-    return spark.sparkContext.getCheckpointDir()
+    """The shared scratch folder: the checkpoint folder, else one in the session's warehouse."""
+    context = spark.sparkContext
+    if not context.getCheckpointDir():
+        warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+        context.setCheckpointDir(context.getConf().get("spark.checkpoint.dir") or f"{warehouse}/_scratch")
+    return context.getCheckpointDir()
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
