@@ -33,6 +33,8 @@ from geoweave.storage import store
 SHARES = 1_000_000
 #: Distinct entries counted in a task before they are passed on.
 HELD_COUNTS = 500_000
+#: Tokens scored at a time, to the end of the last text.
+SCORED_TOKENS = 200_000
 #: The end of a text; no word has this form.
 END = b"\n"
 STEP = 2**0.5
@@ -92,21 +94,24 @@ class BackoffModel:
         self.number = {word: i for i, word in enumerate(words)}
         self.total, size = total, len(words)
         self.scale = total + 0.5 * (distinct + 1)
-        self.base = np.log10((counts + 0.5) / self.scale)
+        base = np.log10((counts + 0.5) / self.scale)
+        # Number -1, a rare word, finds the 0 at the end.
+        self.base = np.append(base, 0.0)
         # Words have the keys below 0, pairs those from 0.
         keys = np.concatenate([-1 - np.arange(size), pairs])
         self.filter = CountFilter(keys, np.concatenate([counts, pair_counts]), max(1.0, total / SHARES))
         self.count = self.filter.counts(-1 - np.arange(size))
         single = (self.count + 0.5) / self.scale
         # Quantised counts must leave the rare words the part that they have.
-        self.single = single * (10**self.base).sum() / max(single.sum(), 1e-300)
+        self.single = single * (10**base).sum() / max(single.sum(), 1e-300)
+        self.log_single = np.append(np.log10(self.single), 0.0)
         first, second = pairs // max(1, size), pairs % max(1, size)
         held = self._pair(pairs, first)
         given = np.bincount(first, held, size)
         # Quantised pairs may take up all of what follows a word; then all give way alike.
         self.trim = np.minimum(1.0, 0.999 / np.maximum(given, 1e-300))
         rest = 1 - np.bincount(first, self.single[second], size)
-        self.backoff = np.log10((1 - given * self.trim) / np.maximum(rest, 1e-9))
+        self.backoff = np.append(np.log10((1 - given * self.trim) / np.maximum(rest, 1e-9)), 0.0)
 
     def _pair(self, pairs: np.ndarray, first: np.ndarray) -> np.ndarray:
         return np.maximum(self.filter.counts(pairs) - DISCOUNT, 0) / np.maximum(self.count[first], 1)
@@ -117,15 +122,21 @@ class BackoffModel:
         For rare words this is only the part that depends on the word before.
         """
         before, now = numbers[:-1], numbers[1:]
-        known = now >= 0
-        result = np.where(known, np.log10(self.single)[now], 0.0) if len(self.single) else np.zeros(len(now))
-        follows = before >= 0
-        result[follows] += self.backoff[before[follows]]
-        both = np.flatnonzero(known & follows)
+        result = self.log_single[now] + self.backoff[before]
+        both = np.flatnonzero((now >= 0) & (before >= 0))
         chance = self._pair(before[both] * len(self.single) + now[both], before[both]) * self.trim[before[both]]
         result[both[chance > 0]] = np.log10(chance[chance > 0])
         return result
 
+    def summary(self, texts: list[np.ndarray]) -> np.ndarray:
+        """Per text of token numbers: tokens, common ones, their base score, score."""
+        # Each text's last token, its end, also stands before the next text.
+        numbers = np.concatenate([[self.number.get(END, -1)], *texts])
+        sizes = np.array([len(t) for t in texts])
+        each = [numbers[1:] >= 0, self.base[numbers[1:]], self.score(numbers)]
+        sums = [np.add.reduceat(v.astype(np.float64), np.cumsum(sizes) - sizes) for v in each]
+        return np.array([sizes, *sums])
+
 
 def word_counts(docs: DataFrame) -> DataFrame:
     """(token, n): how often each token occurs in the texts. Null texts count as empty."""
@@ -210,17 +221,20 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
         for batch in batches:
-            rows, rare, times, ends = [], [], [], [0]
-            for text in utf8(batch["text"]):
+            rows, rare, times, ends, waiting, size = [], [], [], [0], [], 0
+            texts = utf8(batch["text"])
+            for i, text in enumerate(texts):
                 found, numbers = _numbers(text, model.number)
-                here = numbers[1:]
-                tally = Counter(compress(found, here < 0))
+                tally = Counter(compress(found, numbers[1:] < 0))
                 rare += tally
                 times += tally.values()
                 ends.append(len(rare))
-                common = here[here >= 0]
-                rows.append((len(here), len(common), model.base[common].sum(), model.score(numbers).sum()))
-            columns = np.array(rows, np.float64).reshape(-1, 4).T
+                waiting.append(numbers[1:])
+                size += len(found)
+                if size > SCORED_TOKENS or i == len(texts) - 1:
+                    rows.append(model.summary(waiting))
+                    waiting, size = [], 0
+            columns = np.concatenate([np.zeros((4, 0)), *rows], axis=1)
             offsets = pa.array(ends, pa.int32())
             yield pa.RecordBatch.from_arrays(
                 [
