@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from geoweave.llm.arrow import utf8
+from geoweave.storage import store
 
 UNIT_WORDS = 32
 STRIDE = 8
@@ -143,12 +144,13 @@ def remove_repeats(
     without one are left as they are, as are null texts.
     """
     units = _units(docs, unit_words, stride)
-    firsts = (
+    several = (
         units.groupBy("digest")
         .agg(F.min("doc_id").alias("first"), F.count(F.lit(1)).alias("n"))
         .where(F.col("n") > 1)
-        .select("digest", "first")
     )
+    # Stored, so that the join deals both sides out anew and can split a very common unit.
+    firsts = store(several.select("digest", "first"), "repeated-units")
     repeated = units.join(firsts, "digest").where((F.col("doc_id") != F.col("first")) | F.col("again"))
     columns = [c for c in docs.columns if c != spans_column]
     words, digests = (_free_name(n, docs.columns) for n in ("_words", "_digests"))
