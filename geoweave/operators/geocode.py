@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Iterable, Iterator
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import ThreadPoolExecutor, wait
 from concurrent.futures import TimeoutError as FutureTimeout
 
 import pandas as pd
@@ -143,8 +143,8 @@ def _resolve_partitions(
                         lat, lng = _first(future.result(timeout=timeout))
                     except FutureTimeout:
                         log.warning("geocoder gave no answer within %.1fs for %r", timeout, query)
-                        pool.shutdown(wait=False, cancel_futures=True)
-                        pool = ThreadPoolExecutor(max_workers=1)
+                        # The next call waits for this one, or more calls would run than allowed.
+                        wait([future])
                     except Exception as exc:
                         log.warning("geocoder failed for %r: %s", query, exc)
                     lats.append(lat)
@@ -157,7 +157,7 @@ def _resolve_partitions(
                     }
                 )
         finally:
-            pool.shutdown(wait=False, cancel_futures=True)
+            pool.shutdown()
             close = getattr(resolver, "close", None)
             if callable(close):
                 close()
@@ -178,7 +178,9 @@ def resolve_queries(
     ``resolver(query, timeout)`` giving ``(result_rank, lat, lng)``
     candidates. Each distinct non-null key is resolved once; a miss, an
     error or no answer within ``timeout`` seconds is logged and gives null.
-    ``parallelism`` is the number of tasks, which caps concurrent calls.
+    ``parallelism`` is the number of tasks and caps the calls that run at once.
+    A late call is waited for before its task makes the next one, so a resolver
+    should end its calls soon after the ``timeout`` it is given.
     The answers are written to the shared checkpoint folder before they are
     returned, so later actions never call the geocoder again.
     """

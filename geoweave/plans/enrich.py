@@ -46,15 +46,20 @@ def repair_lookups(
 
 
 def resolved_gazetteer(
-    hotels: DataFrame, countries: DataFrame, resolver_factory: Callable[[], Resolver]
+    hotels: DataFrame,
+    countries: DataFrame,
+    resolver_factory: Callable[[], Resolver],
+    parallelism: int = 8,
+    timeout: float = 5.0,
 ) -> DataFrame:
     """Resolve the repairable rows' keys through an external geocoder, as a gazetteer.
 
     Each distinct key is resolved once and the answers are stored before
     use; keys without an answer are left out, so they miss in the lookup.
+    ``parallelism`` caps the calls at once and ``timeout`` the seconds of each.
     """
     keys = with_lookup_key(repairable(hotels.select(*HOTEL_COLUMNS)), countries)
-    answers = resolve_queries(keys, resolver_factory)
+    answers = resolve_queries(keys, resolver_factory, parallelism=parallelism, timeout=timeout)
     return answers.selectExpr("query", "1 AS result_rank", "lat", "lng").where(
         "lat IS NOT NULL AND lng IS NOT NULL"
     )
@@ -66,6 +71,8 @@ def hotels_repaired(
     countries: DataFrame,
     resolver_factory: Callable[[], Resolver] | None = None,
     precision: int = 4,
+    parallelism: int = 8,
+    timeout: float = 5.0,
     **join_options,
 ) -> DataFrame:
     """Repairable rows geocoded from their key and tagged with the new cell.
@@ -75,7 +82,7 @@ def hotels_repaired(
     keeps the row with null coordinates and a null cell.
     """
     if resolver_factory is not None:
-        gazetteer = resolved_gazetteer(hotels, countries, resolver_factory)
+        gazetteer = resolved_gazetteer(hotels, countries, resolver_factory, parallelism, timeout)
     if gazetteer is None:
         raise ValueError("give a gazetteer or a resolver factory")
     found = repair_lookups(hotels, gazetteer, countries, **join_options)
@@ -89,6 +96,8 @@ def hotels_union(
     countries: DataFrame,
     resolver_factory: Callable[[], Resolver] | None = None,
     precision: int = 4,
+    parallelism: int = 8,
+    timeout: float = 5.0,
     **join_options,
 ) -> DataFrame:
     """Located rows and repaired rows as one bag; duplicates stay.
@@ -99,7 +108,7 @@ def hotels_union(
     missing coordinate are dropped.
     """
     if resolver_factory is not None:
-        gazetteer = resolved_gazetteer(hotels, countries, resolver_factory)
+        gazetteer = resolved_gazetteer(hotels, countries, resolver_factory, parallelism, timeout)
     if gazetteer is None:
         raise ValueError("give a gazetteer or a resolver factory")
     lat, lng = F.col("latitude"), F.col("longitude")
@@ -128,6 +137,8 @@ def hotel_weather(
     countries: DataFrame,
     keep_cell: bool = False,
     resolver_factory: Callable[[], Resolver] | None = None,
+    parallelism: int = 8,
+    timeout: float = 5.0,
     **join_options,
 ) -> DataFrame:
     """Hotel rows left-joined to the daily averages of their cell.
@@ -135,5 +146,7 @@ def hotel_weather(
     Each hotel row yields one row per day with readings in its cell, or one
     row with null date and temperatures.
     """
-    union = hotels_union(hotels, gazetteer, countries, resolver_factory, **join_options)
+    union = hotels_union(
+        hotels, gazetteer, countries, resolver_factory, parallelism=parallelism, timeout=timeout, **join_options
+    )
     return join_by_cell(union, daily_cell_average(weather), keep_cell=keep_cell, **join_options)

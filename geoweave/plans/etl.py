@@ -1,7 +1,7 @@
 """The batch job: hotel CSV feed + weather Parquet -> day-partitioned enriched Parquet.
 
 Run it with ``python -m geoweave.plans.etl --hotels DIR --weather PATH
---gazetteer PATH --countries PATH [--results PATH] [--overwrite]``. The
+(--gazetteer PATH | --resolver MODULE:FACTORY) --countries PATH [--results PATH] [--overwrite]``. The
 target defaults to the ``RESULTS_PATH`` environment variable.
 
 The job refuses to write into an existing target unless overwrite is asked
@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import argparse
 import datetime as dt
+import importlib
 import os
 from collections.abc import Callable, Iterable
 
@@ -25,7 +26,7 @@ from geoweave.plans.enrich import hotel_weather, hotels_union
 from geoweave.plans.reports import enriched_for_dates
 from geoweave.schema import DATE_COLUMNS, RESULT_COLUMNS, RESULT_SCHEMA
 from geoweave.sources.csv import read_hotels_csv
-from geoweave.sources.parquet import overwrite_partitions, read_partitioned, write_partitioned
+from geoweave.sources.parquet import as_ymd, read_partitioned, replace_partitions, write_partitioned
 
 RESULTS_ENV = "RESULTS_PATH"
 
@@ -53,6 +54,8 @@ def enrich(
     countries_path: str,
     resolver_factory: Callable[[], Resolver] | None = None,
     header: bool = False,
+    parallelism: int = 8,
+    timeout: float = 5.0,
 ) -> DataFrame:
     """The enriched hotel-day rows, not yet written."""
     hotels = read_hotels_csv(spark, hotels_csv, header=header, recursive=True)
@@ -60,7 +63,10 @@ def enrich(
     gazetteer = spark.read.parquet(gazetteer_path) if gazetteer_path else None
     countries = spark.read.parquet(countries_path)
     return as_result(
-        hotel_weather(hotels, weather, gazetteer, countries, resolver_factory=resolver_factory)
+        hotel_weather(
+            hotels, weather, gazetteer, countries,
+            resolver_factory=resolver_factory, parallelism=parallelism, timeout=timeout,
+        )
     )
 
 
@@ -74,13 +80,16 @@ def run(
     overwrite: bool = False,
     resolver_factory: Callable[[], Resolver] | None = None,
     header: bool = False,
+    parallelism: int = 8,
+    timeout: float = 5.0,
 ) -> str:
     """Run the whole job and return the folder written."""
     target = results_target(results)
     rows = enrich(
-        spark, hotels_csv, weather_path, gazetteer_path, countries_path, resolver_factory, header
+        spark, hotels_csv, weather_path, gazetteer_path, countries_path, resolver_factory, header,
+        parallelism, timeout,
     )
-    write_partitioned(rows, target, mode="overwrite" if overwrite else "errorifexists")
+    write_partitioned(rows, target, mode="overwrite" if overwrite else "errorifexists", balance=True)
     return target
 
 
@@ -100,19 +109,30 @@ def rerun_days(
 ) -> DataFrame:
     """Recompute the given days and replace only their partitions of ``target``.
 
-    Returns the recomputed rows. Other days and the null-date partition keep
+    A day without rows is left with none. Returns the recomputed rows. Other days and the null-date partition keep
     their files.
     """
+    days = [as_ymd(day) for day in days]
     rows = as_result(enriched_for_dates(hotels_union(hotels, gazetteer, countries), weather, days))
-    overwrite_partitions(rows, target)
+    replace_partitions(rows, target, days)
     return read_partitioned(spark, target, RESULT_SCHEMA, dates=days)
 
 
+def load_resolver(name: str) -> Callable[[], Resolver]:
+    """The resolver factory ``module:factory``; the module must be importable on the executors too."""
+    module, _, factory = name.partition(":")
+    return getattr(importlib.import_module(module), factory)
+
+
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("--hotels", required=True, help="folder of headerless hotel CSV files")
     parser.add_argument("--weather", required=True, help="weather readings Parquet folder")
-    parser.add_argument("--gazetteer", required=True, help="geocoder answers Parquet table")
+    source = parser.add_mutually_exclusive_group(required=True)
+    source.add_argument("--gazetteer", help="geocoder answers Parquet table")
+    source.add_argument("--resolver", help="live geocoder, as module:factory")
+    parser.add_argument("--geocoder-calls", type=int, default=8, help="calls to the live geocoder at once")
+    parser.add_argument("--geocoder-timeout", type=float, default=5.0, help="seconds a call may take")
     parser.add_argument("--countries", required=True, help="country code/name Parquet table")
     parser.add_argument("--results", help=f"output folder (default: ${RESULTS_ENV})")
     parser.add_argument("--overwrite", action="store_true", help="replace an existing output")
@@ -125,6 +145,8 @@ def main(argv: list[str] | None = None) -> None:
         run(
             spark, args.hotels, args.weather, args.gazetteer, args.countries, args.results,
             overwrite=args.overwrite, header=args.header,
+            resolver_factory=load_resolver(args.resolver) if args.resolver else None,
+            parallelism=args.geocoder_calls, timeout=args.geocoder_timeout,
         )
     finally:
         spark.stop()

@@ -267,99 +267,107 @@ def averages_for_hotel_cells(daily: DataFrame, union: DataFrame) -> DataFrame:
     return daily.join(F.broadcast(cells), "geohash", "left_semi").select(*daily.columns)
 
 
-def missing_weather_estimate(union: DataFrame, weather: DataFrame) -> DataFrame:
+def missing_weather_estimate(union: DataFrame, weather: DataFrame, nearby_days: int = 3) -> DataFrame:
     """Estimated daily temperatures for hotel rows whose own cell has no readings.
 
-    For each such hotel row (with a cell) and each day, in order of
-    preference:
+    For each such hotel row (with a cell), each day with readings anywhere, and
+    °F and °C each on its own, the first of these that has a value:
 
-    * ``source_precision`` 4: the mean of that day's averages in the
-      neighbouring precision-4 cells that have readings, each weighted by
-      the inverse squared distance from the hotel to the cell's centre;
+    * source 4: the mean of that day's averages in the neighbouring precision-4
+      cells, each weighted by the inverse squared distance from the hotel to the
+      cell's centre;
     * 3: the mean of that day's readings in the enclosing precision-3 cell;
-    * 2: the same in the enclosing precision-2 cell.
-
-    ``cells_used`` is the number of neighbour cells averaged (1 for the
-    coarser sources). Days with none of these give no row; a hotel row
-    with no estimate on any day keeps one row with nulls. Hotel rows are
-    numbered and stored once, so the three estimates join back exactly.
+    * 2: the same in the enclosing precision-2 cell;
+    * 0: the estimate of the nearest day, at most ``nearby_days`` away, the
+      earlier one of two; their values are not mixed.
+
+    ``source_precision_f`` and ``source_precision_c`` name the sources, and
+    ``source_precision`` the finer of the two. ``cells_used`` is the number of
+    neighbour cells with readings. Null and NaN readings are skipped. Days
+    without any estimate give no row; a hotel row without an estimate on any day
+    keeps one row with nulls.
     """
-    daily = daily_cell_average(weather)
+    measures = {"f": "avg_tmpr_f", "c": "avg_tmpr_c"}
+    sums = []
+    for m, column in measures.items():
+        valid = F.when(~F.isnan(column), F.col(column))
+        sums += [F.sum(valid).alias(f"sum_{m}"), F.count(valid).alias(f"n_{m}")]
+    cells = materialise(
+        weather.select(*DATE_COLUMNS, *measures.values(), geohash("lat", "lng", 4).alias("_cell"))
+        .where(F.col("_cell").isNotNull())
+        .groupBy("_cell", *DATE_COLUMNS)
+        .agg(*sums)
+    )
+    # Daily averages of all three cell sizes, from one pass over the readings. The length of a
+    # cell's name tells its size.
+    sizes = F.explode(F.array(*[F.substring("_cell", 1, p) for p in (4, 3, 2)]))
+    averages = (
+        cells.select(sizes.alias("_cell"), *DATE_COLUMNS, *[f"{s}_{m}" for m in measures for s in ("sum", "n")])
+        .groupBy("_cell", *DATE_COLUMNS)
+        .agg(*[F.try_divide(F.sum(f"sum_{m}"), F.sum(f"n_{m}")).alias(m) for m in measures])
+    )
     missing = materialise(
         hotels_without_weather(union, weather)
         .where(F.col("geohash").isNotNull())
         .withColumn("_row", F.monotonically_increasing_id())
     )
-
-    neighbours = missing.select(
-        "_row", "latitude", "longitude", F.explode(geohash_neighbours("geohash", 4)).alias("_cell")
-    )
-    right = daily.where(F.col("geohash").isNotNull()).select(
-        F.col("geohash").alias("_cell"), *DATE_COLUMNS, "avgTempF", "avgTempC"
+    around = F.concat(
+        geohash_neighbours("geohash", 4), F.array(F.substring("geohash", 1, 3), F.substring("geohash", 1, 2))
     )
+    sought = missing.select("_row", "latitude", "longitude", F.explode(around).alias("_cell"))
     box = geohash_bounds("_cell", 4)
     d_lat = box["centre_lat"] - F.col("latitude")
-    d_lng = (box["centre_lng"] - F.col("longitude")) * F.cos(F.radians(F.col("latitude")))
-    weight = F.lit(1.0) / F.greatest(d_lat * d_lat + d_lng * d_lng, F.lit(1e-12))
-    near = (
-        left_join_by_key(neighbours, right, "_cell")
-        .where(F.col("year").isNotNull())
-        .withColumn("_w", weight)
-    )
-
-    def weighted(c: str):
-        has = F.col(c).isNotNull()
-        return F.sum(F.when(has, F.col("_w") * F.col(c))) / F.sum(F.when(has, F.col("_w")))
-
-    by_neighbours = near.groupBy("_row", *DATE_COLUMNS).agg(
-        weighted("avgTempF").alias("f4"),
-        weighted("avgTempC").alias("c4"),
-        F.count(F.lit(1)).alias("n4"),
-    )
-
-    def enclosing(precision: int) -> DataFrame:
-        cell = f"_cell{precision}"
-        region = (
-            weather.select(
-                *DATE_COLUMNS, "avg_tmpr_f", "avg_tmpr_c", geohash("lat", "lng", precision).alias(cell)
-            )
-            .where(F.col(cell).isNotNull())
-            .groupBy(cell, *DATE_COLUMNS)
-            .agg(
-                F.avg("avg_tmpr_f").alias(f"f{precision}"),
-                F.avg("avg_tmpr_c").alias(f"c{precision}"),
-            )
-        )
-        rows = missing.select("_row", F.substring("geohash", 1, precision).alias(cell))
-        return (
-            left_join_by_key(rows, region, cell)
-            .where(F.col("year").isNotNull())
-            .drop(cell)
-            .withColumn(f"n{precision}", F.lit(1))
+    # The shorter way around the globe.
+    d_lng = F.pmod(box["centre_lng"] - F.col("longitude") + 180, F.lit(360.0)) - 180
+    d_lng = d_lng * F.cos(F.radians(F.col("latitude")))
+    size = F.length("_cell")
+    weight = F.when(size == 4, 1.0 / F.greatest(d_lat * d_lat + d_lng * d_lng, F.lit(1e-12))).otherwise(1.0)
+    found = left_join_by_key(sought, averages, "_cell").where(F.col("year").isNotNull()).withColumn("_w", weight)
+
+    def mean(m: str, precision: int) -> F.Column:
+        used = F.when((size == precision) & F.col(m).isNotNull(), F.col("_w"))
+        return F.try_divide(F.sum(used * F.col(m)), F.sum(used)).alias(f"{m}{precision}")
+
+    day = F.make_date(*DATE_COLUMNS)
+    direct = found.groupBy("_row", *DATE_COLUMNS).agg(
+        *[mean(m, p) for m in measures for p in (4, 3, 2)],
+        F.count(F.when(size == 4, 1)).alias("cells_used"),
+    )
+    # Every day that is near one with an estimate; the days of a calendar are few.
+    calendar = cells.select(*DATE_COLUMNS).distinct().select(day.alias("_day"))
+    near = direct.select("_row", F.explode(F.sequence(F.date_sub(day, nearby_days), F.date_add(day, nearby_days))).alias("_day"))
+    days = near.distinct().join(F.broadcast(calendar), "_day", "left_semi")
+    own = direct.withColumn("_day", day).drop(*DATE_COLUMNS)
+    number = F.datediff("_day", F.lit("1970-01-01"))
+    earlier = Window.partitionBy("_row").orderBy(number).rangeBetween(-nearby_days, -1)
+    later = Window.partitionBy("_row").orderBy(number).rangeBetween(1, nearby_days)
+    estimated = days.join(own, ["_row", "_day"], "left")
+    for m in measures:
+        value = F.coalesce(*[F.col(f"{m}{p}") for p in (4, 3, 2)])
+        known = F.when(value.isNotNull(), F.struct(number.alias("at"), value.alias("value")))
+        before, after = F.last(known, ignorenulls=True).over(earlier), F.first(known, ignorenulls=True).over(later)
+        estimated = estimated.withColumns({f"_before_{m}": before, f"_after_{m}": after, f"_own_{m}": value})
+    picked = estimated.select("_row", "_day", F.coalesce("cells_used", F.lit(0)).alias("cells_used"), *[
+        column
+        for m in measures
+        for before, after in [(F.col(f"_before_{m}"), F.col(f"_after_{m}"))]
+        for nearest in [F.when(before.isNull() | (after.at - number < number - before.at), after).otherwise(before)]
+        for column in (
+            F.coalesce(f"_own_{m}", nearest.value).alias(f"est_{m}"),
+            F.coalesce(
+                *[F.when(F.col(f"{m}{p}").isNotNull(), p) for p in (4, 3, 2)], F.when(nearest.isNotNull(), 0)
+            ).alias(f"source_precision_{m}"),
         )
-
-    keys = ["_row", *DATE_COLUMNS]
-    estimates = by_neighbours.join(enclosing(3), keys, "full").join(enclosing(2), keys, "full")
-    source = F.when(F.col("n4").isNotNull(), 4).when(F.col("n3").isNotNull(), 3).when(
-        F.col("n2").isNotNull(), 2
-    )
-    picked = estimates.select(
-        *keys,
-        F.coalesce(F.col("f4"), F.col("f3"), F.col("f2")).alias("est_avgTempF"),
-        F.when(F.col("n4").isNotNull(), F.col("c4"))
-        .when(F.col("n3").isNotNull(), F.col("c3"))
-        .otherwise(F.col("c2"))
-        .alias("est_avgTempC"),
-        source.cast("int").alias("source_precision"),
-        F.coalesce(F.col("n4"), F.col("n3"), F.col("n2")).cast("long").alias("cells_used"),
-    )
+    ]).where(F.col("est_f").isNotNull() | F.col("est_c").isNotNull())
     return missing.join(picked, "_row", "left").select(
         *union.columns,
-        *DATE_COLUMNS,
-        "est_avgTempF",
-        "est_avgTempC",
-        "source_precision",
+        *[part("_day").alias(c) for part, c in zip((F.year, F.month, F.day), DATE_COLUMNS, strict=True)],
+        F.col("est_f").alias("est_avgTempF"),
+        F.col("est_c").alias("est_avgTempC"),
+        F.greatest("source_precision_f", "source_precision_c").alias("source_precision"),
         "cells_used",
+        "source_precision_f",
+        "source_precision_c",
     )
 
 

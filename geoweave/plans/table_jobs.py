@@ -260,7 +260,7 @@ def parquet_partitioned_write(spark: SparkSession, tables: str) -> DataFrame:
     """Readings written partitioned by day to a new folder, and read back."""
     weather = _weather(spark, tables).select(*WEATHER_COLUMNS)
     path = scratch_path(spark, "weather-by-day")
-    write_partitioned(weather, path)
+    write_partitioned(weather, path, balance=True)
     return read_partitioned(spark, path, schema=weather.schema)
 
 

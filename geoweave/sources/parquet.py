@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from geoweave.schema import DATE_COLUMNS
+from geoweave.storage import materialise
 
 SAVE_MODES = ("errorifexists", "error", "overwrite", "append", "ignore")
 
@@ -66,6 +67,29 @@ def overwrite_partitions(
     )
 
 
+def partition_path(path: str, by: Sequence[str], values: Sequence) -> str:
+    """The folder that holds the rows of one combination of partition values."""
+    named = ("__HIVE_DEFAULT_PARTITION__" if v is None else v for v in values)
+    return "/".join([path.rstrip("/"), *(f"{c}={v}" for c, v in zip(by, named, strict=True))])
+
+
+def replace_partitions(
+    df: DataFrame, path: str, values: Iterable[Sequence], by: Sequence[str] = tuple(DATE_COLUMNS)
+) -> None:
+    """Make the given partitions of ``path`` hold exactly the rows of ``df``.
+
+    A partition that ``df`` has no rows for is overwritten with no rows. Other
+    partitions keep their files.
+    """
+    rows = materialise(df)
+    overwrite_partitions(rows, path, by, balance=True)
+    filled = {tuple(r) for r in rows.select(*by).distinct().collect()}
+    for one in {tuple(v) for v in values} - filled:
+        folder = partition_path(path, by, one)
+        if path_exists(df.sparkSession, folder):
+            rows.drop(*by).limit(0).write.mode("overwrite").parquet(folder)
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
@@ -89,14 +113,15 @@ def read_partitioned(
     """Read a day-partitioned Parquet folder.
 
     ``dates`` (a set of days) or ``date_range`` (inclusive) become filters
-    on the partition columns only, so Spark lists and opens just those
-    folders; the null-date partition is then excluded. With
-    ``committed_only`` a folder without a committed write reads as empty.
+    on the partition columns only, so Spark opens files of just those
+    days; the null-date partition is then excluded. With
+    ``committed_only`` a folder without a committed write reads as empty; a folder
+    that does not exist is an error.
     """
     reader = spark.read
     if schema is not None:
         reader = reader.schema(schema)
-    if committed_only and not is_committed(spark, path):
+    if committed_only and path_exists(spark, path) and not is_committed(spark, path):
         if schema is None:
             raise FileNotFoundError(f"no committed output at {path}")
         return spark.createDataFrame([], schema)
@@ -135,37 +160,3 @@ def date_condition(
         return key.between(lo.year * 10000 + lo.month * 100 + lo.day,
                            hi.year * 10000 + hi.month * 100 + hi.day)
     return None
-
-
-def upsert_by_key(
-    spark: SparkSession,
-    changed: DataFrame,
-    path: str,
-    keys: Sequence[str],
-    by: Sequence[str] = tuple(DATE_COLUMNS),
-) -> None:
-    """Insert or replace rows by key in a day-partitioned Parquet table.
-
-    Only the days holding changed rows are read and rewritten; keys compare
-    null-safely. The merged days are checkpointed before the rewrite, since
-    they are read from the folder being written. Replaying the same change
-    gives the same table, so a retried streaming batch does no harm. The
-    distinct days of one change are few (bounded by the calendar), so they
-    are gathered on the Spark driver to prune partitions.
-    """
-    from geoweave.storage import materialise
-
-    days = [tuple(r) for r in changed.select(*by).distinct().collect()]
-    if not days:
-        return
-    if path_exists(spark, path):
-        old = read_partitioned(spark, path, schema=changed.schema, dates=days)
-        same = None
-        for k in keys:
-            c = old[k].eqNullSafe(changed[k])
-            same = c if same is None else same & c
-        kept = old.join(changed, same, "left_anti")
-        merged = materialise(kept.unionByName(changed))
-    else:
-        merged = changed
-    overwrite_partitions(merged, path, by, balance=True)

@@ -8,8 +8,9 @@ processed exactly once across restarts.
 
 ``stream_enriched_hotels`` keeps the enriched hotel-day table current while
 weather readings stream in against a static hotel table: each micro-batch
-rewrites only the day partitions whose cell averages changed, and the
-null-date partition when a cell received its first reading.
+rebuilds only the days it has readings of, and the null-date partition when a
+cell received its first reading. Both depend only on the batch and on earlier
+ones, so a batch replayed after a stop leaves the same output.
 """
 
 from __future__ import annotations
@@ -21,9 +22,9 @@ from pyspark.sql.streaming import StreamingQuery
 from geoweave.operators.joins import left_join_by_key
 from geoweave.plans.enrich import hotels_union
 from geoweave.schema import DATE_COLUMNS, HOTEL_COLUMNS, HOTEL_SCHEMA, RESULT_COLUMNS
-from geoweave.sources.parquet import as_ymd, overwrite_partitions, path_exists, read_partitioned, upsert_by_key
+from geoweave.sources.parquet import overwrite_partitions, path_exists, replace_partitions
 from geoweave.storage import materialise
-from geoweave.streaming.weather import CELL_KEYS, running_cell_averages
+from geoweave.streaming.weather import add_part, averages_of_days, start_batches
 
 
 def read_hotel_csv_stream(
@@ -74,44 +75,35 @@ def stream_enriched_hotels(
     """
     hotels = materialise(union.select(*HOTEL_COLUMNS, "geohash"))
 
+    parts, seen = f"{daily_state}/parts", f"{daily_state}/cells"
+
+    def cells_of_batches(condition: F.Column) -> DataFrame:
+        return spark.read.schema("geohash string, batch bigint").parquet(seen).where(condition).select("geohash")
+
     def sink(batch: DataFrame, batch_id: int) -> None:
-        had_table = path_exists(spark, daily_state)
-        known = (
-            spark.read.parquet(daily_state).select("geohash").where(F.col("geohash").isNotNull()).distinct()
-            if had_table
-            else None
-        )
-        changed_cells = batch.select("geohash").where(F.col("geohash").isNotNull()).distinct()
-        new_cells = changed_cells if known is None else changed_cells.join(known, "geohash", "left_anti")
-        first_readings = (not had_table) or new_cells.limit(1).count() > 0
-        upsert_by_key(spark, batch, daily_state, CELL_KEYS)
-
-        days = [as_ymd(tuple(r)) for r in batch.select(*DATE_COLUMNS).distinct().collect()]
-        daily = read_partitioned(spark, daily_state, schema=spark.read.parquet(daily_state).schema, dates=days)
-        right = daily.where(F.col("geohash").isNotNull()).select(*CELL_KEYS, "avgTempF", "avgTempC")
-        dated = left_join_by_key(hotels, right, "geohash").where(F.col("year").isNotNull())
-        overwrite_partitions(dated.select(*RESULT_COLUMNS), output)
-        if first_readings:
-            cells = spark.read.parquet(daily_state).select("geohash").where(F.col("geohash").isNotNull()).distinct()
-            undated = hotels.join(F.broadcast(cells), "geohash", "left_anti").select(
+        days = add_part(batch, parts, batch_id)
+        cells = spark.createDataFrame([], "geohash string")
+        if days:
+            daily = materialise(averages_of_days(spark, parts, days).where(F.col("geohash").isNotNull()))
+            dated = left_join_by_key(hotels, daily, "geohash").where(F.col("year").isNotNull())
+            overwrite_partitions(dated.select(*RESULT_COLUMNS), output, balance=True)
+            cells = daily.select("geohash").distinct()
+        if path_exists(spark, seen):
+            cells = cells.join(cells_of_batches(F.col("batch") < batch_id), "geohash", "left_anti")
+        new = materialise(cells)
+        new.write.mode("overwrite").parquet(f"{seen}/batch={batch_id}")
+        if batch_id == 0 or not new.isEmpty():
+            # At most 32^4 cells, so the list is always small enough to broadcast.
+            known = F.broadcast(cells_of_batches(F.col("batch") <= batch_id))
+            undated = hotels.join(known, "geohash", "left_anti").select(
                 *HOTEL_COLUMNS,
                 *[F.lit(None).cast("int").alias(c) for c in DATE_COLUMNS],
                 F.lit(None).cast("double").alias("avgTempF"),
                 F.lit(None).cast("double").alias("avgTempC"),
             )
-            overwrite_partitions(undated, output)
-
-    writer = (
-        running_cell_averages(readings)
-        .writeStream.outputMode("update")
-        .foreachBatch(sink)
-        .option("checkpointLocation", checkpoint)
-        .queryName("hotel-weather-enrich")
-    )
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
-    return writer.start()
-
+            replace_partitions(undated, output, [(None, None, None)])
 
+    return start_batches(readings, sink, checkpoint, available_now, "hotel-weather-enrich")
 
 
 def main(argv: list[str] | None = None) -> None:

@@ -1,11 +1,11 @@
 """Daily cell averages maintained from a stream of weather readings.
 
-Readings are read as a file stream. The running means live in Spark's
-streaming state (kept in the checkpoint folder with the source progress),
-and each micro-batch emits the day-cells it changed. A ``foreachBatch``
-sink merges those rows into a day-partitioned Parquet table, rewriting only
-the days they belong to. Replaying a batch after a failure rewrites the
-same rows, so a restart neither loses nor double-counts a reading.
+Readings are read as a file stream. Each micro-batch adds its own sums and
+counts per day and cell to a table of parts, in a folder of its day and batch
+number. The days it touches are then rebuilt in full from all their parts. After
+a stop the last batch is replayed: it replaces its own parts and rebuilds the
+same days, so a restart neither loses nor double-counts a reading, wherever the
+stop came.
 """
 
 from __future__ import annotations
@@ -19,13 +19,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from geoweave.functions.geohash import geohash_code, geohash_from_code
 from geoweave.schema import DATE_COLUMNS
-from geoweave.sources.parquet import (
-    as_ymd,
-    overwrite_partitions,
-    path_exists,
-    read_partitioned,
-    upsert_by_key,
-)
+from geoweave.sources.parquet import overwrite_partitions, partition_path, path_exists
+from geoweave.storage import materialise, temporary_tables
 
 CELL_KEYS = [*DATE_COLUMNS, "geohash"]
 
@@ -40,34 +35,44 @@ def read_readings_stream(
     return reader.parquet(folder)
 
 
-def running_cell_averages(readings: DataFrame, precision: int = 4) -> DataFrame:
-    """Streaming means per day and cell, with the latest ingestion time seen per group.
+def add_part(readings: DataFrame, parts: str, batch_id: int, precision: int = 4) -> list[tuple]:
+    """Store a batch's sums and counts per day and cell, and return its days.
 
-    The state is keyed by the numeric cell code; the geohash string is
-    added to the rows each batch emits.
+    Storing the same batch again replaces what it stored before. The days of a
+    batch are bounded by the calendar, so they are gathered on the Spark driver.
     """
     tagged = readings.withColumn("_code", geohash_code("lat", "lng", precision))
-    running = tagged.groupBy(*DATE_COLUMNS, "_code").agg(
-        F.avg("avg_tmpr_f").alias("avgTempF"),
-        F.avg("avg_tmpr_c").alias("avgTempC"),
-        F.max("ingested_at").alias("last_ingested"),
-    )
-    return running.select(
-        *DATE_COLUMNS,
-        geohash_from_code("_code", precision).alias("geohash"),
-        "avgTempF",
-        "avgTempC",
-        "last_ingested",
+    sums = materialise(
+        tagged.groupBy(*DATE_COLUMNS, "_code").agg(
+            F.sum("avg_tmpr_f").alias("sum_f"),
+            F.count("avg_tmpr_f").alias("n_f"),
+            F.sum("avg_tmpr_c").alias("sum_c"),
+            F.count("avg_tmpr_c").alias("n_c"),
+        )
     )
+    overwrite_partitions(sums.withColumn("batch", F.lit(batch_id)), parts, [*DATE_COLUMNS, "batch"], balance=True)
+    return sorted(tuple(r) for r in sums.select(*DATE_COLUMNS).distinct().collect())
 
 
-def _start(df: DataFrame, sink, checkpoint: str, available_now: bool, name: str) -> StreamingQuery:
-    writer = (
-        df.writeStream.outputMode("update")
-        .foreachBatch(sink)
-        .option("checkpointLocation", checkpoint)
-        .queryName(name)
+def averages_of_days(spark: SparkSession, parts: str, days: list[tuple], precision: int = 4) -> DataFrame:
+    """The daily cell averages of some days, from all their parts; only their folders are read."""
+    folders = [partition_path(parts, DATE_COLUMNS, day) for day in days]
+    sums = spark.read.option("basePath", parts).parquet(*folders).groupBy(*DATE_COLUMNS, "_code").agg(
+        F.try_divide(F.sum("sum_f"), F.sum("n_f")).alias("avgTempF"),
+        F.try_divide(F.sum("sum_c"), F.sum("n_c")).alias("avgTempC"),
     )
+    cell = geohash_from_code("_code", precision).alias("geohash")
+    return sums.select(*DATE_COLUMNS, cell, "avgTempF", "avgTempC")
+
+
+def start_batches(df: DataFrame, sink, checkpoint: str, available_now: bool, name: str) -> StreamingQuery:
+    """Run ``sink(batch, batch_id)`` on each micro-batch; its scratch tables go when it ends."""
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        with temporary_tables(batch.sparkSession):
+            sink(batch, batch_id)
+
+    writer = df.writeStream.foreachBatch(run).option("checkpointLocation", checkpoint).queryName(name)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
 
@@ -81,15 +86,16 @@ def stream_daily_cell_averages(
 ) -> StreamingQuery:
     """Keep ``output`` equal to the daily cell averages of the readings seen so far.
 
-    There is no watermark: a reading arriving any time later still updates
-    its day, so the state of every day is kept (one small row per day and
-    cell). ``stream_closed_day_averages`` is the variant that closes days.
+    A reading arriving any time later still updates its day.
+    ``stream_closed_day_averages`` is the variant that closes days.
     """
+    parts = f"{checkpoint.rstrip('/')}/parts"
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        upsert_by_key(spark, batch, output, CELL_KEYS)
+        if days := add_part(batch, parts, batch_id):
+            overwrite_partitions(averages_of_days(spark, parts, days), output, balance=True)
 
-    return _start(running_cell_averages(readings), sink, checkpoint, available_now, "daily-cell-averages")
+    return start_batches(readings, sink, f"{checkpoint.rstrip('/')}/progress", available_now, "daily-cell-averages")
 
 
 def read_daily_averages(spark: SparkSession, output: str) -> DataFrame:
@@ -120,15 +126,13 @@ def stream_closed_day_averages(
 
     A reading counts when its ``ingested_at`` is at most ``lateness`` after
     the end of its day; later readings go once, through the exactly-once
-    file sink, to ``late_table``. Counted readings update running means kept
-    in ``state`` (a day-partitioned table fed like
-    ``stream_daily_cell_averages``). Readings arrive in ``ingested_at``
-    order, so once a reading ingested after a day's close was seen, that day
-    is final; its rows are then published to ``result``. ``finish``
-    publishes the remaining days when the input has ended.
+    file sink, to ``late_table``. Counted readings go to the parts kept in
+    ``state``. Once any reading ingested after a day's close was seen, that day
+    is final and its averages are published to ``result``. Each batch notes
+    the latest ``ingested_at`` and the days still open, so it looks at no other
+    day. ``finish`` publishes the open days when the input has ended.
     """
     close = day_close(lateness)
-    on_time = readings.where(F.col("ingested_at") <= close)
     late = readings.where(F.col("ingested_at") > close)
 
     late_query = (
@@ -140,50 +144,49 @@ def stream_closed_day_averages(
     late_query = (late_query.trigger(availableNow=True) if available_now else late_query).start()
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        upsert_by_key(spark, batch, state, CELL_KEYS)
-        touched = {tuple(r) for r in batch.select(*DATE_COLUMNS).distinct().collect()}
-        _publish(spark, state, result, lateness, closed_only=True, touched=touched)
-
-    counted_query = _start(
-        running_cell_averages(on_time), sink, f"{checkpoint.rstrip('/')}/counted", available_now,
-        "closed-day-averages",
+        batch = materialise(batch)
+        clock, open_days = _progress(spark, state, batch_id - 1)
+        clock = max(clock, batch.agg(F.max(F.unix_micros("ingested_at"))).first()[0] or 0)
+        open_days |= set(add_part(batch.where(F.col("ingested_at") <= close), f"{state}/parts", batch_id))
+        closed = {day for day in open_days if clock > _close_micros(day, lateness)}
+        _publish(spark, state, result, closed)
+        noted = spark.createDataFrame([(clock, sorted(open_days - closed))], PROGRESS)
+        noted.coalesce(1).write.mode("overwrite").parquet(f"{state}/progress/batch={batch_id}")
+
+    counted_query = start_batches(
+        readings, sink, f"{checkpoint.rstrip('/')}/counted", available_now, "closed-day-averages"
     )
     return late_query, counted_query
 
 
-def _publish(spark, state, result, lateness, closed_only, touched=None) -> None:
-    """Copy days from ``state`` to ``result``.
+#: Latest ingestion time seen, in microseconds, and the days that are not published yet.
+PROGRESS = "clock bigint, open_days array<struct<year:int,month:int,day:int>>"
 
-    With ``closed_only``, only days whose close lies before the ingestion
-    clock (the latest ``ingested_at`` seen); with ``touched``, only those
-    days and days not published yet. The distinct days are few (bounded by
-    the calendar), so they are gathered on the Spark driver to prune partitions.
-    """
-    running = spark.read.parquet(state)
-    days = running.select(*DATE_COLUMNS).distinct()
-    if closed_only:
-        clock = running.agg(F.max("last_ingested")).scalar()
-        days = days.where(clock > day_close(lateness))
-    closed = {tuple(r) for r in days.collect()}
-    if touched is not None:
-        published = set()
-        if path_exists(spark, result):
-            published = {
-                tuple(r) for r in spark.read.parquet(result).select(*DATE_COLUMNS).distinct().collect()
-            }
-        closed = {d for d in closed if d in touched or d not in published}
-    if not closed:
-        return
-    rows = read_partitioned(
-        spark, state, schema=spark.read.parquet(state).schema, dates=[as_ymd(d) for d in closed]
-    ).select(*CELL_KEYS, "avgTempF", "avgTempC")
-    overwrite_partitions(rows, result)
+
+def _close_micros(day: tuple, lateness: dt.timedelta) -> int:
+    close = dt.datetime(*day, tzinfo=dt.timezone.utc) + dt.timedelta(days=1) + lateness
+    return (close - dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)) // dt.timedelta(microseconds=1)
+
+
+def _progress(spark: SparkSession, state: str, batch_id: int) -> tuple[int, set[tuple]]:
+    """What batch ``batch_id`` noted; nothing before the first."""
+    path = f"{state}/progress/batch={batch_id}"
+    if not path_exists(spark, path):
+        return 0, set()
+    clock, open_days = spark.read.schema(PROGRESS).parquet(path).first()
+    return clock, {tuple(day) for day in open_days}
+
+
+def _publish(spark: SparkSession, state: str, result: str, days: set[tuple]) -> None:
+    if days:
+        overwrite_partitions(averages_of_days(spark, f"{state}/parts", sorted(days)), result, balance=True)
 
 
-def finish(spark: SparkSession, state: str, result: str, lateness: dt.timedelta) -> None:
-    """The input has ended: every day is closed, publish all that are not yet."""
-    if path_exists(spark, state):
-        _publish(spark, state, result, lateness, closed_only=False)
+def finish(spark: SparkSession, state: str, result: str) -> None:
+    """The input has ended: publish the days that are still open."""
+    if path_exists(spark, f"{state}/progress"):
+        last = spark.read.parquet(f"{state}/progress").agg(F.max("batch")).first()[0]
+        _publish(spark, state, result, _progress(spark, state, last)[1])
 
 
 def main(argv: list[str] | None = None) -> None:

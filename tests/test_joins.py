@@ -50,3 +50,45 @@ def test_byte_limit_also_decides(spark):
     assert sorted((r.k or "", r.v, r.text is not None) for r in small_bytes.collect()) == [
         ("", 3, False), ("j", 2, False), ("k", 1, True)
     ]
+
+
+def test_arrays_count_towards_the_broadcast_limit(spark):
+    from geoweave.operators.joins import measured_size
+
+    days = spark.range(10).select("id", F.sequence(F.lit(1), F.lit(10_000)).alias("days"))
+    assert measured_size(days)[1] > 10 * 10_000 * 4
+
+
+def test_salts_do_not_depend_on_row_order(spark):
+    from geoweave.operators.joins import _salt
+
+    rows = spark.range(1000).select("id", F.lit("hot").alias("k"))
+    salted = [
+        {r.id: r.s for r in df.withColumn("s", _salt(df, F.lit(16))).collect()}
+        for df in (rows, rows.repartition(5).orderBy(F.desc("id")))
+    ]
+    assert salted[0] == salted[1] and len(set(salted[0].values())) == 16
+
+
+def test_null_keys_of_a_stream_spread_over_tasks(spark, scratch):
+    spark.range(4000).select(F.lit(None).cast("string").alias("k"), "id").write.parquet(f"{scratch}/in")
+    right = spark.createDataFrame([("a", 1)], "k string, day int")
+    stream = spark.readStream.schema("k string, id long").parquet(f"{scratch}/in")
+    joined = left_join_by_key(stream, right, "k", broadcast_rows=0)
+    tasks = []
+
+    def count(batch, _):
+        tasks.extend(r["count"] for r in batch.groupBy(F.spark_partition_id()).count().collect())
+
+    changed = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {k: spark.conf.get(k) for k in changed}
+    for k, v in changed.items():
+        spark.conf.set(k, v)
+    try:
+        joined.writeStream.foreachBatch(count).option("checkpointLocation", f"{scratch}/c").trigger(
+            availableNow=True
+        ).start().awaitTermination()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert sum(tasks) == 4000 and len(tasks) > 1 and max(tasks) < 2000

@@ -90,7 +90,7 @@ def test_late_readings_set_aside(spark, stream_dirs):
         spark, s, d["result"], d["late"], d["state"], d["ckpt"], lateness
     ):
         q.awaitTermination()
-    weather_streams.finish(spark, d["state"], d["result"], lateness)
+    weather_streams.finish(spark, d["state"], d["result"])
     all_rows = spark.read.parquet(d["watch"])
     close = weather_streams.day_close(lateness)
     want = daily_cell_average(all_rows.where(F.col("ingested_at") <= close))
@@ -156,29 +156,86 @@ def test_enriched_output_follows_the_stream(spark, stream_dirs):
     assert batch_rows(got) == batch_rows(want.select(*got.columns))
 
 
-def test_a_batch_replayed_after_a_crash_counts_once(spark, stream_dirs, monkeypatch):
-    rows = readings()
+@pytest.mark.parametrize("write", range(1, 5))
+def test_a_stop_after_any_write_loses_nothing(spark, stream_dirs, monkeypatch, write):
+    rows = readings(3)
     d = stream_dirs
     land(d["watch"], rows, 0)
     schema = spark_schema(spark, d["watch"])
-    real_upsert = weather_streams.upsert_by_key
-    calls = {"n": 0}
+    real, calls = weather_streams.overwrite_partitions, []
 
-    def crash_after_second_write(*args, **kwargs):
-        real_upsert(*args, **kwargs)
-        calls["n"] += 1
-        if calls["n"] == 2:
-            raise RuntimeError("simulated crash after the write, before the batch commits")
+    def stop_after_write(*args, **kwargs):
+        real(*args, **kwargs)
+        calls.append(args[1])
+        if len(calls) == write:
+            raise RuntimeError("simulated stop after a write, before the batch is committed")
 
     def run():
         s = weather_streams.read_readings_stream(spark, d["watch"], schema, max_files_per_trigger=2)
         weather_streams.stream_daily_cell_averages(spark, s, d["out"], d["ckpt"]).awaitTermination()
 
-    monkeypatch.setattr(weather_streams, "upsert_by_key", crash_after_second_write)
+    monkeypatch.setattr(weather_streams, "overwrite_partitions", stop_after_write)
     with pytest.raises(Exception):
         run()
-    monkeypatch.setattr(weather_streams, "upsert_by_key", real_upsert)
+    monkeypatch.setattr(weather_streams, "overwrite_partitions", real)
+    if write == 4:
+        # A stop between removing a day and putting the new one in its place.
+        os.rename(os.path.join(d["out"], "year=2016/month=8/day=2"), os.path.join(os.path.dirname(d["out"]), "lost"))
     run()
     got = weather_streams.read_daily_averages(spark, d["out"])
     want = daily_cell_average(spark.read.parquet(d["watch"]))
     assert batch_rows(got) == batch_rows(want.select(*got.columns))
+
+
+def test_a_first_batch_of_late_readings_only(spark, stream_dirs):
+    rows = sorted(readings(2), key=lambda r: r[2] != 99.0)
+    d = stream_dirs
+    os.makedirs(d["watch"])
+    pq.write_table(pa.table(list(zip(*rows[:2])), schema=SCHEMA), os.path.join(d["watch"], "a.parquet"))
+    schema = spark_schema(spark, d["watch"])
+    for part in (None, rows[2:]):
+        if part:
+            pq.write_table(pa.table(list(zip(*part)), schema=SCHEMA), os.path.join(d["watch"], "b.parquet"))
+        s = weather_streams.read_readings_stream(spark, d["watch"], schema)
+        for q in weather_streams.stream_closed_day_averages(spark, s, d["result"], d["late"], d["state"], d["ckpt"]):
+            q.awaitTermination()
+    weather_streams.finish(spark, d["state"], d["result"])
+    want = daily_cell_average(spark.read.parquet(d["watch"]).where(F.col("avg_tmpr_f") != 99.0))
+    assert batch_rows(spark.read.parquet(d["result"]).select(*want.columns)) == batch_rows(want)
+    assert spark.read.parquet(d["late"]).count() == 2
+
+
+@pytest.mark.parametrize("write", [1, 2])
+def test_enriched_output_after_a_stop(spark, stream_dirs, monkeypatch, write):
+    """The only hotel gets its first reading in a batch that is stopped and replayed."""
+    d = stream_dirs
+    hotels = spark.createDataFrame(
+        [(1, "a", "DE", "M", "x", 48.1, 11.5)],
+        "id long, name string, country string, city string, address string, latitude float, longitude float",
+    ).withColumn("geohash", F.lit("u281"))
+    rows = readings(1)
+    other, own = [r for r in rows if r[0] != 48.1][:2], [r for r in rows if r[0] == 48.1]
+    os.makedirs(d["watch"])
+    pq.write_table(pa.table(list(zip(*other)), schema=SCHEMA), os.path.join(d["watch"], "a.parquet"))
+    schema = spark_schema(spark, d["watch"])
+
+    def run():
+        s = weather_streams.read_readings_stream(spark, d["watch"], schema, max_files_per_trigger=1)
+        hotel_streams.stream_enriched_hotels(spark, hotels, s, d["out"], d["state"], d["ckpt"]).awaitTermination()
+
+    run()
+    assert [r.year for r in read_partitioned(spark, d["out"], RESULT_SCHEMA).collect()] == [None]
+    pq.write_table(pa.table(list(zip(*own)), schema=SCHEMA), os.path.join(d["watch"], "b.parquet"))
+    target = ("overwrite_partitions", "replace_partitions")[write - 1]
+    real = getattr(hotel_streams, target)
+
+    def stop_after_write(*args, **kwargs):
+        real(*args, **kwargs)
+        raise RuntimeError("simulated stop after a write")
+
+    monkeypatch.setattr(hotel_streams, target, stop_after_write)
+    with pytest.raises(Exception):
+        run()
+    monkeypatch.setattr(hotel_streams, target, real)
+    run()
+    assert [r.year for r in read_partitioned(spark, d["out"], RESULT_SCHEMA).collect()] == [2016]
