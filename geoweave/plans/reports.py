@@ -382,3 +382,60 @@ def enriched_for_dates(
     daily = daily_cell_average(weather.where(date_condition(dates=dates)))
     joined = join_by_cell(union, daily.where(F.col("geohash").isNotNull()), **join_options)
     return joined.where(F.col("year").isNotNull())
+
+
+def output_delta(before: DataFrame, after: DataFrame) -> DataFrame:
+    """What differs between two outputs of the enrichment job.
+
+    One row per hotel row and day (the seven hotel columns with year, month and
+    day; null equals null and NaN equals NaN) whose number of rows or temperatures
+    differ. ``change`` is ``added``, ``removed`` or ``changed``. Temperatures at most
+    1e-9 apart are equal. Both outputs are grouped together, in one shuffle.
+    """
+    keys = [*HOTEL_COLUMNS, *DATE_COLUMNS]
+    measures = ["avgTempF", "avgTempC"]
+    runs = before.select(*keys, *measures, F.lit("before").alias("_run")).unionByName(
+        after.select(*keys, *measures, F.lit("after").alias("_run"))
+    )
+    sides = ("before", "after")
+    counts = [F.count(F.when(F.col("_run") == s, 1)).alias(f"rows_{s}") for s in sides]
+    values = [F.min(F.when(F.col("_run") == s, F.col(m))).alias(f"{m}_{s}") for m in measures for s in sides]
+    both = runs.groupBy(*keys).agg(*counts, *values)
+    same = F.col("rows_before") == F.col("rows_after")
+    for m in measures:
+        a, b = F.col(f"{m}_before"), F.col(f"{m}_after")
+        close = (a.isNull() & b.isNull()) | (F.isnan(a) & F.isnan(b)) | (F.abs(a - b) <= 1e-9)
+        same = same & F.coalesce(close, F.lit(False))
+    change = F.when(F.col("rows_before") == 0, "added").when(F.col("rows_after") == 0, "removed").otherwise("changed")
+    return both.where(~same).select(
+        *keys, change.alias("change"), "rows_before", "rows_after", *[f"{m}_{s}" for m in measures for s in sides]
+    )
+
+
+def station_bias(weather: DataFrame) -> DataFrame:
+    """How far each weather station reads from the others in its cell.
+
+    A station is a (lat, lng) pair with a cell. Its value for a day is the mean of
+    its valid °C readings, and its difference that value minus the mean of the
+    other stations' values, each station weighing once. ``days`` counts the
+    differences; ``mean_diff_c`` and ``max_abs_diff_c`` are null without any.
+    """
+    valid = F.when(~F.isnan("avg_tmpr_c"), F.col("avg_tmpr_c"))
+    values = (
+        weather.groupBy("lat", "lng", *DATE_COLUMNS).agg(F.avg(valid).alias("_value"))
+        .withColumn("geohash", geohash("lat", "lng", 4))
+        .where(F.col("geohash").isNotNull())
+    )
+    cell_day = Window.partitionBy("geohash", *DATE_COLUMNS)
+    others = F.count("_value").over(cell_day) - 1
+    rest = F.sum("_value").over(cell_day) - F.col("_value")
+    difference = F.when(others > 0, F.col("_value") - F.try_divide(rest, others))
+    return (
+        values.withColumn("_difference", difference)
+        .groupBy("lat", "lng", "geohash")
+        .agg(
+            F.count("_difference").alias("days"),
+            F.avg("_difference").alias("mean_diff_c"),
+            F.max(F.abs("_difference")).alias("max_abs_diff_c"),
+        )
+    )

@@ -24,7 +24,7 @@ from geoweave.schema import HOTEL_COLUMNS, WEATHER_COLUMNS
 from geoweave.sources.csv import audit_csv_lines, parse_csv_lines
 from geoweave.sources.parquet import read_partitioned, write_partitioned
 from geoweave.sources.tables import read_table
-from geoweave.storage import scratch_path
+from geoweave.storage import materialise, scratch_path
 
 
 def _hotels(spark, tables):
@@ -64,13 +64,14 @@ def csv_typed_scan(spark: SparkSession, tables: str) -> DataFrame:
     return parse_csv_lines(read_table(spark, tables, "hotel_lines"))
 
 
-def hotel_csv_line_audit(spark: SparkSession, tables: str) -> DataFrame:
-    """Every feed line classified; lines that are not ok go to a quarantine table."""
-    lines = read_table(spark, tables, "hotel_lines")
-    audit = audit_csv_lines(lines)
-    bad = lines.join(audit.where(F.col("status") != "ok"), ["line_id", "src_file", "line_no"])
-    bad.write.parquet(scratch_path(spark, "hotel-line-quarantine"))
-    return audit
+def hotel_csv_line_audit(spark: SparkSession, tables: str, quarantine: str | None = None) -> DataFrame:
+    """Every feed line classified; lines that are not ok also go to the new table ``quarantine``."""
+    audit = audit_csv_lines(
+        read_table(spark, tables, "hotel_lines"), keep=("line_id", "src_file", "line_no", "line")
+    )
+    if quarantine:
+        audit.where(F.col("status") != "ok").write.parquet(quarantine)
+    return audit.drop("line")
 
 
 def filter_located(spark: SparkSession, tables: str) -> DataFrame:
@@ -253,7 +254,7 @@ def weather_station_sample(
 
 def cell_bounds(spark: SparkSession, tables: str) -> DataFrame:
     """Bounding box and centre of every cell that has daily averages."""
-    return cell_ops.cell_bounds(cell_ops.daily_cell_average(_weather(spark, tables)))
+    return cell_ops.cell_bounds(reports.reading_cells(_weather(spark, tables)))
 
 
 def parquet_partitioned_write(spark: SparkSession, tables: str) -> DataFrame:
@@ -301,7 +302,8 @@ def hotel_cell_counts(spark: SparkSession, tables: str) -> DataFrame:
 
 def hot_cell_skew_report(spark: SparkSession, tables: str) -> DataFrame:
     """The 20 cells producing the most joined rows, with their share of all joined rows."""
-    return reports.skew_report(hotel_cell_counts(spark, tables))
+    # Stored, as the report reads the counts twice: for the total and for the ranking.
+    return reports.skew_report(materialise(hotel_cell_counts(spark, tables)))
 
 
 def hotel_hottest_days(spark: SparkSession, tables: str) -> DataFrame:
@@ -354,3 +356,8 @@ def geocode_answer_conflicts(spark: SparkSession, tables: str) -> DataFrame:
 def cell_weather_coverage(spark: SparkSession, tables: str) -> DataFrame:
     """Per month and cell: the share of the month's days that have readings."""
     return weather_ops.cell_weather_coverage(_weather(spark, tables))
+
+
+def weather_station_bias(spark: SparkSession, tables: str) -> DataFrame:
+    """Each weather station compared with the others in its cell, to find faulty ones."""
+    return reports.station_bias(_weather(spark, tables))

@@ -7,7 +7,8 @@ import pytest
 from geoweave.plans import etl
 from geoweave.schema import RESULT_COLUMNS
 
-# Made-up feed: a located hotel, a repairable one, a dropped one and a header line.
+# Two example hotels with known results (one located, one repairable), then rows made up for the
+# test: a dropped one and one far from any reading; and a header line.
 FEED = [
     "id,name,country,city,address,latitude,longitude",
     "283467841536,Americinn Coralville,US,Coralville,2597 Holiday Rd,41.70064,-91.607",
@@ -104,3 +105,24 @@ def test_job_reads_day_partitioned_weather(spark, scratch, inputs):
     split = etl.enrich(spark, inputs["hotels_csv"], folder, inputs["gazetteer_path"], inputs["countries_path"])
     assert split.schema == flat.schema
     assert Counter(map(tuple, split.collect())) == Counter(map(tuple, flat.collect()))
+
+
+def test_a_rerun_day_without_rows_is_left_empty(spark, scratch, inputs):
+    target = os.path.join(scratch, "results")
+    etl.run(spark, results=target, **inputs)
+    tables = {k: spark.read.parquet(inputs[f"{k}_path"]) for k in ("weather", "gazetteer", "countries")}
+    from geoweave.sources.csv import read_hotels_csv
+
+    files = lambda: {f for d, _, names in os.walk(target) for f in names if "month=2" in d and f.endswith(".parquet")}
+    kept = files()
+    got = etl.rerun_days(
+        spark, read_hotels_csv(spark, inputs["hotels_csv"]), tables["weather"].where("month = 2"),
+        tables["gazetteer"], tables["countries"], target, [dt.date(2016, 3, 5)],
+    )
+    assert got.count() == 0
+    assert etl.read_results(spark, target).count() == 3 and files() == kept
+
+
+def test_a_wrong_path_is_an_error(spark, scratch):
+    with pytest.raises(Exception):
+        etl.read_results(spark, os.path.join(scratch, "absent")).count()

@@ -10,7 +10,7 @@ from geoweave.operators.geocode import with_lookup_key
 from geoweave.plans.enrich import hotels_located, hotels_repaired, hotels_union
 from geoweave.schema import HOTEL_DDL
 
-# Made-up hotels: one with coordinates, one without.
+# Example hotels with known results: one with coordinates, one without.
 CORALVILLE = (283467841536, "Americinn Coralville", "US", "Coralville", "2597 Holiday Rd", 41.70064, -91.607)
 HERNDON = (292057776132, "Hyatt Dulles", "US", "Herndon", "2300 Dulles Corner Blvd", None, None)
 

@@ -8,6 +8,7 @@ from geoweave.functions.geohash import geohash
 from geoweave.operators.cells import adaptive_cells
 from geoweave.operators.weather import approx_cell_quantiles, approx_distinct_cells, sample_rows
 from geoweave.plans import table_jobs
+from geoweave.plans.reports import missing_weather_estimate, output_delta, station_bias
 
 
 def test_repair_summary_laws(spark, sf001):
@@ -151,3 +152,46 @@ def test_sample_size_bound_holds_per_cell(spark, sf001):
     assert rows
     for r in rows:
         assert abs(r.k - 0.01 * r.n) <= 4 * math.sqrt(0.01 * r.n) + 2, (r.g, r.n, r.k)
+
+
+READINGS = "lat double, lng double, avg_tmpr_f double, avg_tmpr_c double, year int, month int, day int"
+
+
+def test_station_bias_weighs_each_station_once(spark):
+    rows = [(48.1, 11.5, 0.0, c, 2016, 8, 1) for c in (10.0, 12.0, float("nan"), None)]
+    rows += [(48.11, 11.5, 0.0, 14.0, 2016, 8, 1), (48.11, 11.5, 0.0, 9.0, 2016, 8, 2), (0.0, 0.0, 0.0, 1.0, 2016, 8, 1)]
+    got = {r.lat: (r.days, r.mean_diff_c, r.max_abs_diff_c) for r in station_bias(spark.createDataFrame(rows, READINGS)).collect()}
+    assert got == {48.1: (1, -3.0, 3.0), 48.11: (1, 3.0, 3.0), 0.0: (0, None, None)}
+
+
+def test_output_delta(spark):
+    nan = float("nan")
+    row = lambda i, day, f: (i, "n", None, "c", "a", nan, 1.0, 2016, 8, day, f, nan)
+    ddl = ("id long, name string, country string, city string, address string, latitude float, longitude float, "
+           "year int, month int, day int, avgTempF double, avgTempC double")
+    before = spark.createDataFrame([row(1, 1, 50.0), row(1, 2, 50.0), row(2, 1, None), row(3, 1, 1.0)], ddl)
+    after = spark.createDataFrame([row(1, 1, 50.0), row(1, 2, 51.0), row(2, 1, None), row(2, 1, None), row(4, 1, 1.0)], ddl)
+    got = {(r.id, r.day): (r.change, r.rows_before, r.rows_after) for r in output_delta(before, after).collect()}
+    assert got == {(1, 2): ("changed", 1, 1), (2, 1): ("changed", 1, 2), (3, 1): ("removed", 1, 0), (4, 1): ("added", 0, 1)}
+    assert output_delta(before, before).count() == 0
+
+
+def test_missing_weather_from_neighbours_regions_and_days(spark):
+    """A made-up hotel at the 180° line, with a reading just across it."""
+    hotels = spark.createDataFrame(
+        [(1, "n", "FJ", "c", "a", 0.05, 179.95)],
+        "id long, name string, country string, city string, address string, latitude float, longitude float",
+    ).withColumn("geohash", geohash("latitude", "longitude", 4))
+    nan = float("nan")
+    rows = [(0.05, 179.5, 50.0, nan, 2016, 8, 1), (0.9, 179.5, 70.0, 20.0, 2016, 8, 1), (-60.0, 0.0, 1.0, 1.0, 2016, 8, 3)]
+    got = {r.day: r for r in missing_weather_estimate(hotels, spark.createDataFrame(rows, READINGS)).collect()}
+    assert (got[1].est_avgTempF, got[1].source_precision_f) == (50.0, 4)
+    assert (got[1].est_avgTempC, got[1].source_precision_c) == (20.0, 3)
+    assert (got[3].est_avgTempF, got[3].est_avgTempC, got[3].source_precision) == (50.0, 20.0, 0)
+
+
+def test_bad_lines_go_to_the_quarantine_table(spark, sf001, scratch):
+    audit = table_jobs.hotel_csv_line_audit(spark, sf001, f"{scratch}/bad")
+    bad = spark.read.parquet(f"{scratch}/bad")
+    assert bad.count() == audit.where("status <> 'ok'").count() > 0
+    assert bad.where("status = 'ok' OR line IS NULL").count() == 0
