@@ -17,6 +17,7 @@ import datetime as dt
 import importlib
 import os
 from collections.abc import Callable, Iterable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -118,10 +119,19 @@ def rerun_days(
     return read_partitioned(spark, target, RESULT_SCHEMA, dates=days)
 
 
-def load_resolver(name: str) -> Callable[[], Resolver]:
-    """The resolver factory ``module:factory``; the module must be importable on the executors too."""
-    module, _, factory = name.partition(":")
-    return getattr(importlib.import_module(module), factory)
+def load_resolver(name: str, key_variable: str | None = None) -> Callable[[], Resolver]:
+    """The resolver factory ``module:factory``; the module must be importable on the executors too.
+
+    With ``key_variable`` the factory is called with the value of that environment
+    variable, read here, so the service's access key appears in no command line.
+    """
+    module, _, attribute = name.partition(":")
+    factory = getattr(importlib.import_module(module), attribute)
+    if key_variable is None:
+        return factory
+    if not os.environ.get(key_variable):
+        raise ValueError(f"no access key for the geocoder: set {key_variable}")
+    return partial(factory, os.environ[key_variable])
 
 
 def main(argv: list[str] | None = None) -> None:
@@ -131,6 +141,9 @@ def main(argv: list[str] | None = None) -> None:
     source = parser.add_mutually_exclusive_group(required=True)
     source.add_argument("--gazetteer", help="geocoder answers Parquet table")
     source.add_argument("--resolver", help="live geocoder, as module:factory")
+    parser.add_argument(
+        "--geocoder-key-variable", help="environment variable with the access key that the factory takes"
+    )
     parser.add_argument("--geocoder-calls", type=int, default=8, help="calls to the live geocoder at once")
     parser.add_argument("--geocoder-timeout", type=float, default=5.0, help="seconds a call may take")
     parser.add_argument("--countries", required=True, help="country code/name Parquet table")
@@ -145,7 +158,7 @@ def main(argv: list[str] | None = None) -> None:
         run(
             spark, args.hotels, args.weather, args.gazetteer, args.countries, args.results,
             overwrite=args.overwrite, header=args.header,
-            resolver_factory=load_resolver(args.resolver) if args.resolver else None,
+            resolver_factory=load_resolver(args.resolver, args.geocoder_key_variable) if args.resolver else None,
             parallelism=args.geocoder_calls, timeout=args.geocoder_timeout,
         )
     finally:

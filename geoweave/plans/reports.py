@@ -20,6 +20,7 @@ from geoweave.operators.cells import daily_cell_average, join_by_cell
 from geoweave.operators.geocode import lookup_coordinates, lookup_key, with_country_name, with_lookup_key
 from geoweave.operators.hotels import repairable
 from geoweave.operators.joins import left_join_by_key
+from geoweave.operators.nearest import nearest_stations
 from geoweave.schema import DATE_COLUMNS, HOTEL_COLUMNS
 from geoweave.sources.parquet import date_condition
 from geoweave.storage import materialise
@@ -439,3 +440,36 @@ def station_bias(weather: DataFrame) -> DataFrame:
             F.max(F.abs("_difference")).alias("max_abs_diff_c"),
         )
     )
+
+
+def nearest_station_weather(union: DataFrame, weather: DataFrame) -> DataFrame:
+    """Each hotel's temperature on each day, at the nearest station that has one.
+
+    Hotels are the distinct ids and positions with a cell. A reading counts if it has a
+    cell and both temperatures are valid, and a day if any reading of it counts.
+    Cells are no borders here, and the nearest station is taken however far it is.
+    """
+    usable = weather.where(_valid("avg_tmpr_f") & _valid("avg_tmpr_c") & geohash_code("lat", "lng", 4).isNotNull())
+    stations = materialise(
+        usable.groupBy("lat", "lng", F.make_date(*DATE_COLUMNS).alias("day")).agg(
+            F.avg("avg_tmpr_f").alias("avgTempF"), F.avg("avg_tmpr_c").alias("avgTempC")
+        )
+    )
+    hotels = materialise(
+        union.where(F.col("geohash").isNotNull()).select("id", "latitude", "longitude").distinct()
+    )
+    nearest = nearest_stations(hotels.select("latitude", "longitude").distinct(), stations)
+    return (
+        hotels.join(nearest.join(stations, ["day", "lat", "lng"]), ["latitude", "longitude"])
+        .select(
+            "id",
+            "latitude",
+            "longitude",
+            *[part("day").alias(c) for part, c in zip((F.year, F.month, F.day), DATE_COLUMNS, strict=True)],
+            F.col("lat").alias("station_lat"),
+            F.col("lng").alias("station_lng"),
+            "distance_km",
+            "avgTempF",
+            "avgTempC",
+        )
+    )

@@ -19,6 +19,7 @@ from geoweave.operators import geocode as geo
 from geoweave.operators import hotels as hotel_ops
 from geoweave.operators import weather as weather_ops
 from geoweave.operators.joins import left_join_by_key
+from geoweave.operators.versions import merge_deliveries
 from geoweave.plans import enrich, reports
 from geoweave.schema import HOTEL_COLUMNS, WEATHER_COLUMNS
 from geoweave.sources.csv import audit_csv_lines, parse_csv_lines
@@ -190,6 +191,15 @@ def hotel_id_conflicts(spark: SparkSession, tables: str) -> DataFrame:
     return reports.id_conflicts(_hotels(spark, tables))
 
 
+def hotel_version_history(spark: SparkSession, tables: str) -> DataFrame:
+    """Every version of each hotel: the typed table first, then the files of the CSV feed merged in."""
+    columns = HOTEL_COLUMNS[1:]
+    first = _hotels(spark, tables).withColumn("src_file", F.lit(None).cast("string"))
+    feed = parse_csv_lines(read_table(spark, tables, "hotel_lines"), keep=("src_file", "line_no", "line_id"))
+    history = merge_deliveries(None, first, columns)
+    return merge_deliveries(history, feed, columns, order=("line_no", "line_id"))
+
+
 def adaptive_cell_split(spark: SparkSession, tables: str, capacity: int = 200) -> DataFrame:
     """Cells split until each holds at most ``capacity`` located hotels, for skew-aware layout."""
     return cell_ops.adaptive_cells(hotel_ops.located(_hotels(spark, tables)), capacity)
@@ -329,6 +339,11 @@ def missing_weather_estimate(spark: SparkSession, tables: str) -> DataFrame:
     return reports.missing_weather_estimate(_union(spark, tables), _weather(spark, tables))
 
 
+def hotel_nearest_station_weather(spark: SparkSession, tables: str) -> DataFrame:
+    """Each hotel's daily temperature at its nearest weather station, across cell edges."""
+    return reports.nearest_station_weather(_union(spark, tables), _weather(spark, tables))
+
+
 def geohash_tag(spark: SparkSession, tables: str) -> DataFrame:
     """Hotel rows tagged with their precision-4 cell (the general tagging operator)."""
     return hotel_ops.with_cell(_hotels(spark, tables))

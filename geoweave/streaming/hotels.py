@@ -59,6 +59,17 @@ def ingest_hotel_csv(
     return writer.start()
 
 
+def undated_rows(hotels: DataFrame, cells: DataFrame) -> DataFrame:
+    """Enriched rows, without date and temperatures, of the hotels that lie in none of ``cells``."""
+    # At most 32^4 cells, so the list is always small enough to broadcast.
+    return hotels.join(F.broadcast(cells), "geohash", "left_anti").select(
+        *HOTEL_COLUMNS,
+        *[F.lit(None).cast("int").alias(c) for c in DATE_COLUMNS],
+        F.lit(None).cast("double").alias("avgTempF"),
+        F.lit(None).cast("double").alias("avgTempC"),
+    )
+
+
 def stream_enriched_hotels(
     spark: SparkSession,
     union: DataFrame,
@@ -93,15 +104,8 @@ def stream_enriched_hotels(
         new = materialise(cells)
         new.write.mode("overwrite").parquet(f"{seen}/batch={batch_id}")
         if batch_id == 0 or not new.isEmpty():
-            # At most 32^4 cells, so the list is always small enough to broadcast.
-            known = F.broadcast(cells_of_batches(F.col("batch") <= batch_id))
-            undated = hotels.join(known, "geohash", "left_anti").select(
-                *HOTEL_COLUMNS,
-                *[F.lit(None).cast("int").alias(c) for c in DATE_COLUMNS],
-                F.lit(None).cast("double").alias("avgTempF"),
-                F.lit(None).cast("double").alias("avgTempC"),
-            )
-            replace_partitions(undated, output, [(None, None, None)])
+            known = cells_of_batches(F.col("batch") <= batch_id)
+            replace_partitions(undated_rows(hotels, known), output, [(None, None, None)])
 
     return start_batches(readings, sink, checkpoint, available_now, "hotel-weather-enrich")
 

@@ -23,6 +23,9 @@ from geoweave.sources.parquet import overwrite_partitions, partition_path, path_
 from geoweave.storage import materialise, temporary_tables
 
 CELL_KEYS = [*DATE_COLUMNS, "geohash"]
+PARTS_SCHEMA = (
+    "_code BIGINT, sum_f DOUBLE, n_f BIGINT, sum_c DOUBLE, n_c BIGINT, year INT, month INT, day INT, batch INT"
+)
 
 
 def read_readings_stream(

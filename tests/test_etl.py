@@ -126,3 +126,11 @@ def test_a_rerun_day_without_rows_is_left_empty(spark, scratch, inputs):
 def test_a_wrong_path_is_an_error(spark, scratch):
     with pytest.raises(Exception):
         etl.read_results(spark, os.path.join(scratch, "absent")).count()
+
+
+def test_the_access_key_comes_from_the_environment(monkeypatch):
+    monkeypatch.setenv("MADE_UP_KEY", "not a real key")
+    assert etl.load_resolver("builtins:str", "MADE_UP_KEY")() == "not a real key"
+    assert etl.load_resolver("builtins:str") is str
+    with pytest.raises(ValueError, match="ABSENT_KEY"):
+        etl.load_resolver("builtins:str", "ABSENT_KEY")
