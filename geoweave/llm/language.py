@@ -39,15 +39,14 @@ _LETTERS = bytes(c if c >= 128 or chr(c).isalpha() else 32 for c in bytes(range(
 
 def _subwords(text: bytes) -> tuple[np.ndarray, np.ndarray]:
     """Bucket of the 3 and of the 4 bytes that start at each byte; BUCKETS where that is no subword."""
-    data = np.frombuffer(text.translate(_LETTERS), np.uint8).astype(np.uint32)
-    if len(data) < 4:
-        data = np.r_[data, np.full(4 - len(data), 32, np.uint32)]
+    # Spaces at the end, so that every byte starts something.
+    data = np.frombuffer(text.translate(_LETTERS) + b"   ", np.uint8).astype(np.uint32)
     inner = data != 32
-    three = data[:-2] | data[1:-1] << np.uint32(8) | data[2:] << np.uint32(16)
-    four = three[:-1] | data[3:] << np.uint32(24)
+    three = data[:-3] | data[1:-2] << np.uint32(8) | data[2:-1] << np.uint32(16)
+    four = three | data[3:] << np.uint32(24)
     shift = np.uint32(32 - BUCKETS.bit_length() + 1)
     found = []
-    for grams, odd, word in ((three, 2654435761, inner[1:-1]), (four, 2246822519, inner[1:-2] & inner[2:-1])):
+    for grams, odd, word in ((three, 2654435761, inner[1:-2]), (four, 2246822519, inner[1:-2] & inner[2:-1])):
         bucket = (grams * np.uint32(odd)) >> shift
         found.append(np.where(word, bucket, np.uint32(BUCKETS)))
     return found[0], found[1]
@@ -56,13 +55,13 @@ def _subwords(text: bytes) -> tuple[np.ndarray, np.ndarray]:
 def _parts(texts: list[bytes], part_bytes: int) -> Iterator[tuple[np.ndarray, bytes]]:
     """Texts put together to parts of about ``part_bytes``: number of each text's bytes in it, part.
 
-    Each text ends with two spaces, so no subword reaches into the next.
+    Each text stands between spaces of its own, so no subword reaches from one into another.
     """
     sizes, parts, size = np.zeros(len(texts), np.int64), [], 0
     for i, text in enumerate(texts):
         for at in range(0, max(1, len(text)), part_bytes):
             piece = text[at : at + part_bytes]
-            parts.append(piece + b"  ")
+            parts.append(b" " + piece + b" ")
             sizes[i] += len(piece) + 2
             size += len(piece) + 2
             if size >= part_bytes:

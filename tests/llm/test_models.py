@@ -52,6 +52,14 @@ def test_language_of_odd_texts(spark):
     assert {r.lang_pred for r in language.with_language(documents(spark, ODD), nothing).collect()} == {"und"}
 
 
+def test_languages_do_not_depend_on_neighbouring_texts():
+    model = language.fit([b"the cat and the dog", b"le chat et le chien"] * 10, ["en", "fr"] * 10)
+    texts = [b"ab", b"the dog", b"", b"a", b"le", b"the", b"ab", b""]
+    alone = np.concatenate([model.probabilities([t]) for t in texts])
+    for order in (np.arange(len(texts)), np.arange(len(texts))[::-1]):
+        assert np.allclose(model.probabilities([texts[i] for i in order]), alone[order])
+
+
 def test_base_score_is_exact_and_counts_rare_words(spark, monkeypatch):
     texts = [None, "", "The cat the END", "the dog\x0bthe cat", "a b c d e f g", "the " * 500]
     docs = documents(spark, texts)
