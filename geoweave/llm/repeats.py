@@ -9,7 +9,8 @@ Whole lines as units would miss a passage that was pasted into the middle of a
 line. So a unit is a block of UNIT_WORDS words, and the words themselves decide
 where blocks begin: at the smallest digest among each STRIDE neighbours. Equal
 passages therefore have equal blocks wherever they stand, and every passage of
-at least UNIT_WORDS + STRIDE - 1 words has one.
+at least UNIT_WORDS + STRIDE - 1 words has one. The first and last block of every
+text and of every line are units too, so copies of these go to the last word.
 """
 
 from __future__ import annotations
@@ -77,6 +78,16 @@ def _chosen(digests: np.ndarray, stride: int) -> np.ndarray:
     return np.flatnonzero(running(lowest, np.maximum) == digests)
 
 
+def _unit_starts(text: bytes, digests: np.ndarray, unit_words: int, stride: int) -> np.ndarray:
+    """The words that units begin with: those chosen by digest, and the ends of the text and its lines."""
+    if not len(digests):
+        return np.zeros(0, np.int64)
+    sizes = np.array([len(line.split()) for line in text.split(b"\n")])
+    ends = np.cumsum(sizes)[sizes >= unit_words]
+    firsts = ends - sizes[sizes >= unit_words]
+    return np.unique(np.concatenate([_chosen(digests, stride), firsts, ends - unit_words, [0, len(digests) - 1]]))
+
+
 def _units(docs: DataFrame, unit_words: int, stride: int) -> DataFrame:
     """(digest, doc_id, word, again): ``again`` marks units that the document has had before."""
 
@@ -85,7 +96,7 @@ def _units(docs: DataFrame, unit_words: int, stride: int) -> DataFrame:
             found = []
             for row, text in enumerate(utf8(batch["text"])):
                 digests = unit_digests(text, unit_words)
-                at = _chosen(digests, stride)
+                at = _unit_starts(text, digests, unit_words, stride)
                 _, first, same = np.unique(digests[at], return_index=True, return_inverse=True)
                 again = at >= at[first][same] + unit_words if len(at) else np.zeros(0, bool)
                 found.append((digests[at].view(np.int64), np.full(len(at), row), at, again))
@@ -137,7 +148,8 @@ def remove_repeats(
 
     Passages of at least ``unit_words + stride - 1`` words are found wherever they
     stand, also when a document repeats itself; up to ``stride - 1`` words at
-    either end may stay. ``spans_column`` lists what was removed, as start and end
+    either end may stay. Repeated lines and texts of at least ``unit_words`` words
+    go as a whole. ``spans_column`` lists what was removed, as start and end
     in characters of the original text; a column of that name is replaced, and
     with None there is none. All other columns and all rows stay, also when
     nothing is left of a text. Rows of one ``doc_id`` count as one document. Those

@@ -101,3 +101,12 @@ def test_repeated_passages(spark):
     assert len(got[1].text.split()) <= 1 + 60 + 14 and passage(3000, 30) in got[1].text and passage(4000, 30) in got[1].text
     assert repeats.remove_repeats(docs.limit(0)).count() == 0
     assert repeats.remove_repeats(documents(spark, texts), None).columns == documents(spark, texts).columns
+
+
+def test_repeated_texts_and_lines_go_as_a_whole(spark):
+    line, other = passage(0, 33), passage(100, 90)
+    texts = [other, f"{passage(300, 5)}\n{line}\n", f"{passage(400, 5)}\n{line} \n{passage(500, 5)}", f" {other.upper()}", other]
+    got = {r.doc_id: r.text for r in repeats.remove_repeats(documents(spark, texts)).collect()}
+    assert (got[0], got[1]) == (texts[0], texts[1])
+    assert got[2].split() == [*passage(400, 5).split(), *passage(500, 5).split()]
+    assert got[3].split() == got[4].split() == []
