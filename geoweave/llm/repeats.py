@@ -10,7 +10,8 @@ line. So a unit is a block of UNIT_WORDS words, and the words themselves decide
 where blocks begin: at the smallest digest among each STRIDE neighbours. Equal
 passages therefore have equal blocks wherever they stand, and every passage of
 at least UNIT_WORDS + STRIDE - 1 words has one. The first and last block of every
-text and of every line are units too, so copies of these go to the last word.
+text and of every line are units too, so copies of these go to the last word. A
+line or text that is shorter than a block is a unit as a whole.
 """
 
 from __future__ import annotations
@@ -44,17 +45,18 @@ def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     return up, down
 
 
-def unit_digests(text: bytes, unit_words: int = UNIT_WORDS) -> np.ndarray:
-    """Digest of the block of words that begins at each word; none for the last, shorter ones."""
+def _running_sums(text: bytes) -> np.ndarray:
+    """Sums over the text's first words, 0 words included, from which ``_digests`` are taken."""
     words = text.lower().split()
-    count = len(words) - unit_words + 1
-    if count <= 0:
-        return np.zeros(0, np.uint64)
     hashes = np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words))
-    # A block's digest is a polynomial of its words, taken from running sums.
-    up, down = _powers(1 << len(words).bit_length())
-    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(hashes * up[: len(words)])])
-    digests = (sums[unit_words:] - sums[:-unit_words]) * down[:count]
+    up, _ = _powers(1 << len(words).bit_length())
+    return np.concatenate([np.zeros(1, np.uint64), np.cumsum(hashes * up[: len(words)], dtype=np.uint64)])
+
+
+def _digests(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Digests of the words from ``starts`` to before ``ends``: polynomials of the words' hashes."""
+    _, down = _powers(1 << (len(sums) - 1).bit_length())
+    digests = (sums[ends] - sums[starts]) * down[starts]
     digests ^= digests >> np.uint64(32)
     return digests * np.uint64(0xD6E8FEB86659FD93)
 
@@ -78,51 +80,61 @@ def _chosen(digests: np.ndarray, stride: int) -> np.ndarray:
     return np.flatnonzero(running(lowest, np.maximum) == digests)
 
 
-def _unit_starts(text: bytes, digests: np.ndarray, unit_words: int, stride: int) -> np.ndarray:
-    """The words that units begin with: those chosen by digest, and the ends of the text and its lines."""
-    if not len(digests):
-        return np.zeros(0, np.int64)
+def _text_units(text: bytes, unit_words: int, stride: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """First word, number of words and digest of each unit; equal units are in the order of the text."""
+    sums = _running_sums(text)
+    count = len(sums) - 1
     sizes = np.array([len(line.split()) for line in text.split(b"\n")])
-    ends = np.cumsum(sizes)[sizes >= unit_words]
-    firsts = ends - sizes[sizes >= unit_words]
-    return np.unique(np.concatenate([_chosen(digests, stride), firsts, ends - unit_words, [0, len(digests) - 1]]))
+    ends = np.cumsum(sizes)
+    short = (sizes > 0) & (sizes < unit_words)
+    starts, lengths = (ends - sizes)[short], sizes[short]
+    if count < unit_words and len(starts) > 1:
+        starts, lengths = np.append(starts, 0), np.append(lengths, count)
+    if count >= unit_words:
+        blocks = np.arange(count - unit_words + 1)
+        long = sizes >= unit_words
+        chosen = _chosen(_digests(sums, blocks, blocks + unit_words), stride)
+        at = np.unique(np.concatenate([chosen, (ends - sizes)[long], ends[long] - unit_words, blocks[[0, -1]]]))
+        starts, lengths = np.concatenate([at, starts]), np.concatenate([np.full(len(at), unit_words), lengths])
+    return starts, lengths, _digests(sums, starts, starts + lengths)
 
 
 def _units(docs: DataFrame, unit_words: int, stride: int) -> DataFrame:
-    """(digest, doc_id, word, again): ``again`` marks units that the document has had before."""
+    """(digest, doc_id, word, size, again): ``again`` marks units that the document has had before."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = []
             for row, text in enumerate(utf8(batch["text"])):
-                digests = unit_digests(text, unit_words)
-                at = _unit_starts(text, digests, unit_words, stride)
-                _, first, same = np.unique(digests[at], return_index=True, return_inverse=True)
-                again = at >= at[first][same] + unit_words if len(at) else np.zeros(0, bool)
-                found.append((digests[at].view(np.int64), np.full(len(at), row), at, again))
+                at, sizes, digests = _text_units(text, unit_words, stride)
+                _, first, same = np.unique(digests, return_index=True, return_inverse=True)
+                again = at >= at[first][same] + sizes
+                found.append((digests.view(np.int64), np.full(len(at), row), at, sizes, again))
             if not found:
                 continue
-            digest, row, word, again = (np.concatenate(c) for c in zip(*found, strict=True))
-            columns = [pa.array(digest), batch["doc_id"].take(pa.array(row)), pa.array(word), pa.array(again)]
-            yield pa.RecordBatch.from_arrays(columns, ["digest", "doc_id", "word", "again"])
+            digest, row, *others = (np.concatenate(c) for c in zip(*found, strict=True))
+            columns = [pa.array(digest), batch["doc_id"].take(pa.array(row)), *map(pa.array, others)]
+            yield pa.RecordBatch.from_arrays(columns, ["digest", "doc_id", "word", "size", "again"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     known = docs.select("doc_id", "text").where(F.col("doc_id").isNotNull())
-    return known.mapInArrow(run, f"digest bigint, doc_id {kind}, word bigint, again boolean")
+    return known.mapInArrow(run, f"digest bigint, doc_id {kind}, word bigint, size bigint, again boolean")
 
 
-def _cut(text: bytes, words: np.ndarray, digests: np.ndarray, unit_words: int) -> tuple[bytes, list[dict]]:
-    """The text without the units that begin at ``words``, and the characters taken out."""
+def _cut(text: bytes, words: np.ndarray, sizes: np.ndarray, digests: np.ndarray) -> tuple[bytes, list[dict]]:
+    """The text without the units of ``sizes`` words that begin at ``words``, and the characters taken out."""
     order = np.argsort(words)
-    words, digests = words[order], digests[order].view(np.uint64)
-    own = unit_digests(text, unit_words)
+    words, ends, digests = words[order], (words + sizes)[order], digests[order].view(np.uint64)
+    sums = _running_sums(text)
     # Rows that share an id may hold different texts; a unit is cut only where it stands.
-    there = words < len(own)
-    there[there] = own[words[there]] == digests[there]
+    there = ends < len(sums)
+    there[there] = _digests(sums, words[there], ends[there]) == digests[there]
     starts = [m.start() for m in _WORD.finditer(text)] + [len(text)]
     kept, spans, at, chars = [], [], 0, 0
-    for word in words[there]:
-        start, end = starts[word], starts[word + unit_words]
+    for word, last in zip(words[there], ends[there], strict=True):
+        start, end = starts[word], starts[last]
+        if end <= at:
+            continue
         if spans and start <= at:
             start = at
         else:
@@ -148,8 +160,7 @@ def remove_repeats(
 
     Passages of at least ``unit_words + stride - 1`` words are found wherever they
     stand, also when a document repeats itself; up to ``stride - 1`` words at
-    either end may stay. Repeated lines and texts of at least ``unit_words`` words
-    go as a whole. ``spans_column`` lists what was removed, as start and end
+    either end may stay. Repeated lines and texts go as a whole, however short. ``spans_column`` lists what was removed, as start and end
     in characters of the original text; a column of that name is replaced, and
     with None there is none. All other columns and all rows stay, also when
     nothing is left of a text. Rows of one ``doc_id`` count as one document. Those
@@ -165,21 +176,21 @@ def remove_repeats(
     firsts = store(several.select("digest", "first"), "repeated-units")
     repeated = units.join(firsts, "digest").where((F.col("doc_id") != F.col("first")) | F.col("again"))
     columns = [c for c in docs.columns if c != spans_column]
-    words, digests = (_free_name(n, docs.columns) for n in ("_words", "_digests"))
+    lists_of = {n: _free_name(f"_{n}", docs.columns) for n in ("word", "size", "digest")}
     # A list is no longer than its document.
-    lists = repeated.groupBy("doc_id").agg(
-        F.collect_list(F.struct("word", "digest")).alias(words)
-    ).select("doc_id", F.col(f"{words}.word").alias(words), F.col(f"{words}.digest").alias(digests))
-    marked = docs.select(*columns).join(lists, "doc_id", "left").select(*columns, words, digests)
+    lists = repeated.groupBy("doc_id").agg(F.collect_list(F.struct(*lists_of)).alias("units")).select(
+        "doc_id", *(F.col(f"units.{n}").alias(name) for n, name in lists_of.items())
+    )
+    marked = docs.select(*columns).join(lists, "doc_id", "left").select(*columns, *lists_of.values())
     out = [*columns, *([spans_column] if spans_column else [])]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts, spans = batch["text"].cast(pa.binary()).to_pylist(), [[] for _ in range(len(batch))]
-            for i in np.flatnonzero(batch[words].is_valid().to_numpy(zero_copy_only=False)):
+            for i in np.flatnonzero(batch[lists_of["word"]].is_valid().to_numpy(zero_copy_only=False)):
                 if texts[i] is not None:
-                    at = [np.array(batch[c][int(i)].as_py(), np.int64) for c in (words, digests)]
-                    texts[i], spans[i] = _cut(texts[i], *at, unit_words)
+                    units = [np.array(batch[c][int(i)].as_py(), np.int64) for c in lists_of.values()]
+                    texts[i], spans[i] = _cut(texts[i], *units)
             changed = {"text": pa.array(texts, pa.binary()).cast(batch["text"].type)}
             if spans_column:
                 changed[spans_column] = pa.array(spans, spans_type)

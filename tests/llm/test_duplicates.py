@@ -110,3 +110,22 @@ def test_repeated_texts_and_lines_go_as_a_whole(spark):
     assert (got[0], got[1]) == (texts[0], texts[1])
     assert got[2].split() == [*passage(400, 5).split(), *passage(500, 5).split()]
     assert got[3].split() == got[4].split() == []
+
+
+def test_short_repeated_lines_and_texts_go_as_a_whole(spark):
+    line, text = passage(0, 9), f"{passage(50, 4)}\n{passage(60, 5)}"
+    texts = [
+        f"{passage(100, 40)}\n{line}\n{passage(200, 3)}",
+        f"{passage(300, 3)}\n {line.upper()} \n{passage(400, 40)}\n{line}",
+        text,
+        text.replace("\n", " "),
+        f"{passage(500, 3)} {line}",
+        "one",
+        "One\n",
+        f"{passage(600, 2)}\ntwo\ntwo",
+    ]
+    got = {r.doc_id: r for r in repeats.remove_repeats(documents(spark, texts)).collect()}
+    for i in (0, 2, 4, 5):
+        assert (got[i].text, got[i].removed) == (texts[i], [])
+    assert got[1].text.split() == [*passage(300, 3).split(), *passage(400, 40).split()]
+    assert (got[3].text, got[6].text, got[7].text) == ("", "", f"{passage(600, 2)}\ntwo\n")
