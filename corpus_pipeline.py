@@ -44,8 +44,8 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables: str) -> D
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Give every document its place in a training sequence."""
-    return packing.pack(docs)
+    """Give every document its place in a training sequence, with the bytes that stand there."""
+    return packing.pack(docs, with_bytes=True)
 
 
 STAGES = [

@@ -22,12 +22,14 @@ from collections.abc import Callable, Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SEQUENCE_TOKENS = (2048, 4096, 8192, 16384)
 #: Pieces packed together.
 BATCH_PIECES = 50_000
+#: Bytes of text held while packing, if the pieces carry theirs.
+BATCH_BYTES = 1 << 25
 
 
 def sequence_cost(tokens: int) -> float:
@@ -78,6 +80,7 @@ def pack(
     sizes: Sequence[int] = SEQUENCE_TOKENS,
     cost: Callable[[int], float] = sequence_cost,
     batch_pieces: int = BATCH_PIECES,
+    with_bytes: bool = False,
 ) -> DataFrame:
     """One row per piece of a document, with its place in a sequence.
 
@@ -87,13 +90,29 @@ def pack(
     ``sequence_tokens``, the length of the sequence. An empty or null text is one
     token, its end. Repeated rows are packed as often as they occur. Only
     ``doc_id`` and ``text`` are read.
+
+    ``with_bytes`` adds ``bytes``, the piece of the UTF-8 text itself, so that
+    sequences can be built from the result alone. A piece may begin or end inside
+    a character. The token that ends a document has no byte.
     """
     longest = max(sizes)
     tokens = F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint") + 1
-    starts = F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("_tokens") - 1, F.lit(longest).cast("bigint")))
-    pieces = docs.select("doc_id", tokens.alias("_tokens")).select("doc_id", "_tokens", starts.alias("text_start"))
-    pieces = pieces.select("doc_id", "text_start", F.least(F.lit(longest), F.col("_tokens") - F.col("text_start")).alias("n_tokens"))
+    starts = F.sequence(F.lit(0).cast("bigint"), F.col("_tokens") - 1, F.lit(longest).cast("bigint"))
     names = ["doc_id", "text_start", "n_tokens", "sequence_id", "sequence_start", "sequence_tokens"]
+    columns = [F.col("_piece.start").alias("text_start"), F.least(F.lit(longest), F.col("_tokens") - F.col("_piece.start")).alias("n_tokens")]
+    if with_bytes:
+        names.append("bytes")
+        columns.append(F.col("_piece.bytes").alias("bytes"))
+
+        # The list of one text keeps it from being converted again for every piece.
+        def cut(text: Column) -> Column:
+            return F.transform(starts, lambda s: F.struct(s.alias("start"), F.substring(text, s.cast("int") + 1, F.lit(longest)).alias("bytes")))
+
+        found = F.flatten(F.transform(F.array(F.coalesce("text", F.lit("")).cast("binary")), cut))
+    else:
+        found = F.transform(starts, lambda s: F.struct(s.alias("start")))
+    pieces = docs.select("doc_id", "text", tokens.alias("_tokens")).select("doc_id", "_tokens", F.explode(found).alias("_piece"))
+    pieces = pieces.select("doc_id", *columns)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Numbers of different tasks are 2^40 apart.
@@ -105,16 +124,17 @@ def pack(
             rows = pa.concat_batches(waiting)
             waiting = []
             sequence, place, size = best_fit(rows["n_tokens"].to_numpy(), sizes, cost)
-            columns = [*rows.columns, *map(pa.array, (sequence + first, place, size))]
+            columns = [*rows.columns[:3], *map(pa.array, (sequence + first, place, size)), *rows.columns[3:]]
             first += int(sequence.max(initial=-1)) + 1
             return pa.RecordBatch.from_arrays(columns, names)
 
         for batch in batches:
             waiting.append(batch)
-            if sum(map(len, waiting)) >= batch_pieces:
+            if sum(map(len, waiting)) >= batch_pieces or with_bytes and sum(b.nbytes for b in waiting) >= BATCH_BYTES:
                 yield packed()
         if waiting:
             yield packed()
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return pieces.mapInArrow(run, f"doc_id {kind}, " + ", ".join(f"{n} bigint" for n in names[1:]))
+    schema = f"doc_id {kind}, " + ", ".join(f"{n} bigint" for n in names[1:6]) + ", bytes binary" * with_bytes
+    return pieces.mapInArrow(run, schema)

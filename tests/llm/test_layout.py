@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 sys.path.insert(0, str(Path(__file__).parent))
 from rows import documents
 
+import corpus_pipeline
 from geoweave.llm import chat, packing, sharding
 
 
@@ -33,6 +34,23 @@ def test_packing_keeps_every_byte_once(spark):
     assert packing.pack(docs.limit(0)).count() == 0
 
 
+def test_sequences_can_be_built_from_the_packed_pieces(spark):
+    texts = [None, "", "é" * 333, "x" * 1000, *("yz" * (n % 40) for n in range(50))]
+    rows = packing.pack(documents(spark, texts), sizes=(33, 64, 129), with_bytes=True).collect()
+    got = {i: b"" for i in range(len(texts))}
+    for r in sorted(rows, key=lambda r: (r.doc_id, r.text_start)):
+        assert len(got[r.doc_id]) == r.text_start
+        got[r.doc_id] += r.bytes
+        ends = r.text_start + r.n_tokens == len((texts[r.doc_id] or "").encode()) + 1
+        assert len(r.bytes) == r.n_tokens - ends
+    assert got == {i: (t or "").encode() for i, t in enumerate(texts)}
+
+
+def test_pipeline_writes_the_text_of_its_sequences(spark):
+    docs = documents(spark, ["some text"])
+    assert [bytes(r.bytes) for r in corpus_pipeline.pack_sequences(spark, docs, "").collect()] == [b"some text"]
+
+
 def test_best_fit_prefers_the_fullest_and_opens_the_cheapest():
     sequence, place, size = packing.best_fit(np.array([60, 50, 14, 4]), (64, 128))
     assert (sequence.tolist(), place.tolist(), size.tolist()) == ([0, 0, 0, 0], [0, 60, 110, 124], [128] * 4)
