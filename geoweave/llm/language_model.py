@@ -9,8 +9,13 @@ a count by a step.
 The filter and the list of common words are broadcast, so their size must not
 grow with the corpus. They hold the words and pairs that make up at least one
 ``SHARES``-th of all tokens, of which there are at most ``SHARES``. The counts of
-all other words stay in a table that is joined to the texts; as these words are
-rare, the join has no hot keys.
+all other words and pairs stay in tables that are joined to the texts; as these
+are rare, the joins have no hot keys. What a word's common pairs leave over is
+shared between its rare pairs and single words.
+
+There are about as many rare pairs as tokens. So they are not joined row by row:
+keys are dealt to parts by hash, and each part of a stretch of text travels as one
+row of packed numbers.
 
 Tokens are words between ASCII white space, with A-Z lower-cased, and one end of
 text. The end also stands before the first word.
@@ -24,6 +29,8 @@ from itertools import compress, repeat
 
 import numpy as np
 import pyarrow as pa
+import xxhash
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -35,6 +42,14 @@ SHARES = 1_000_000
 HELD_COUNTS = 500_000
 #: Tokens scored at a time, to the end of the last text.
 SCORED_TOKENS = 200_000
+#: Pairs counted or looked up before they are passed on.
+HELD_PAIRS = 4_000_000
+#: Training tokens for each part of the table of pairs.
+PART_TOKENS = 500_000
+#: Marks of the keys of pairs whose second word, or only whose first word, is rare.
+RARE_SECOND, RARE_FIRST = np.uint64(1 << 63), np.uint64(1 << 62)
+#: Low bits of a key with a rare second word that tell its first word.
+FIRST_BITS = np.uint64(24)
 #: The end of a text; no word has this form.
 END = b"\n"
 STEP = 2**0.5
@@ -90,7 +105,8 @@ class CountFilter:
 class BackoffModel:
     """Probabilities of common words and pairs; see the module's description."""
 
-    def __init__(self, words: list[bytes], counts: np.ndarray, total: int, distinct: int, pairs: np.ndarray, pair_counts: np.ndarray):
+    def __init__(self, words: list[bytes], counts: np.ndarray, total: int, distinct: int, pairs: np.ndarray, pair_counts: np.ndarray, others: bool = False):
+        """With ``others``, pairs that are not given have counts elsewhere, and ``score`` leaves room for them."""
         self.number = {word: i for i, word in enumerate(words)}
         self.total, size = total, len(words)
         self.scale = total + 0.5 * (distinct + 1)
@@ -111,23 +127,43 @@ class BackoffModel:
         # Quantised pairs may take up all of what follows a word; then all give way alike.
         self.trim = np.minimum(1.0, 0.999 / np.maximum(given, 1e-300))
         rest = 1 - np.bincount(first, self.single[second], size)
-        self.backoff = np.append(np.log10((1 - given * self.trim) / np.maximum(rest, 1e-9)), 0.0)
+        # Single words weigh as much as the other pairs' occurrences, and at least as the lowest count held.
+        left = counts - np.bincount(first, pair_counts, size) if others else np.zeros(size)
+        weight = np.maximum(left, self.filter.least)
+        self.weight = np.append(weight, self.filter.least)
+        self.backoff = np.append(np.log10((1 - given * self.trim) * weight / np.maximum(left + weight * rest, 1e-9 * weight)), 0.0)
 
     def _pair(self, pairs: np.ndarray, first: np.ndarray) -> np.ndarray:
         return np.maximum(self.filter.counts(pairs) - DISCOUNT, 0) / np.maximum(self.count[first], 1)
 
+    def _held(self, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which tokens make a pair of the filter with the one before, and the pairs' probabilities."""
+        before, now = numbers[:-1], numbers[1:]
+        both = np.flatnonzero((now >= 0) & (before >= 0))
+        chance = self._pair(before[both] * len(self.single) + now[both], before[both]) * self.trim[before[both]]
+        return both[chance > 0], chance[chance > 0]
+
     def score(self, numbers: np.ndarray) -> np.ndarray:
         """log10 of each token's probability after the one before it; -1 marks a rare word.
 
-        For rare words this is only the part that depends on the word before.
+        For rare words this is only the part that depends on the word before, and
+        what rare pairs add is left out.
         """
-        before, now = numbers[:-1], numbers[1:]
-        result = self.log_single[now] + self.backoff[before]
-        both = np.flatnonzero((now >= 0) & (before >= 0))
-        chance = self._pair(before[both] * len(self.single) + now[both], before[both]) * self.trim[before[both]]
-        result[both[chance > 0]] = np.log10(chance[chance > 0])
+        result = self.log_single[numbers[1:]] + self.backoff[numbers[:-1]]
+        at, chance = self._held(numbers)
+        result[at] = np.log10(chance)
         return result
 
+    def open_pairs(self, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The tokens whose pair the filter lacks, and the count that would double their probability.
+
+        For rare words that count is still to be multiplied by their own probability.
+        """
+        at = np.ones(len(numbers) - 1, bool)
+        at[self._held(numbers)[0]] = False
+        at = np.flatnonzero(at)
+        return at, self.weight[numbers[at]] * np.append(self.single, 1.0)[numbers[at + 1]]
+
     def summary(self, texts: list[np.ndarray]) -> np.ndarray:
         """Per text of token numbers: tokens, common ones, their base score, score."""
         # Each text's last token, its end, also stands before the next text.
@@ -159,29 +195,175 @@ def word_counts(docs: DataFrame) -> DataFrame:
     return found.groupBy("token").agg(F.sum("n").alias("n"))
 
 
-def _pair_counts(docs: DataFrame, number: dict[bytes, int]) -> DataFrame:
-    """(pair, n): how often two common words follow each other; pair is first * words + second."""
+def _mixed(keys: np.ndarray) -> np.ndarray:
+    keys = keys * np.uint64(0x9E3779B97F4A7C15)
+    keys = (keys ^ keys >> np.uint64(32)) * np.uint64(0xD6E8FEB86659FD93)
+    return keys ^ keys >> np.uint64(32)
+
+
+def _pair_keys(found: list[bytes], numbers: np.ndarray, words: int) -> np.ndarray:
+    """A key for each token but the first, with the one before it.
+
+    That of two common words is first * ``words`` + second. Keys with the same rare
+    second word differ only in their FIRST_BITS.
+    """
+    before, now = numbers[:-1], numbers[1:]
+    keys = (before * words + now).astype(np.uint64)
+    rare = np.flatnonzero(numbers < 0)
+    ids = numbers.astype(np.uint64)
+    ids[rare] = np.fromiter((xxhash.xxh64_intdigest(found[i]) for i in rare), np.uint64, len(rare))
+    at = np.flatnonzero((before < 0) & (now >= 0))
+    keys[at] = RARE_FIRST | _mixed(_mixed(ids[at]) + ids[at + 1]) >> np.uint64(2)
+    at = np.flatnonzero(now < 0)
+    keys[at] = RARE_SECOND | ids[at + 1] >> FIRST_BITS + np.uint64(1) << FIRST_BITS | _mixed(ids[at]) >> np.uint64(64) - FIRST_BITS
+    return keys
+
+
+def _packed(values: np.ndarray) -> bytes:
+    """The first bytes of all values, then the second ones..., which compresses well."""
+    return values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
+
+
+def _unpacked(data: bytes, kind: type) -> np.ndarray:
+    size = np.dtype(kind).itemsize
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(size, -1).T).view(kind).ravel()
+
+
+def _dealt(keys: np.ndarray, others: list[np.ndarray], parts: int) -> list[list]:
+    """Part numbers, and for ``keys`` and each of ``others`` its packed values by part."""
+    part = _mixed(np.where(keys >= RARE_SECOND, keys >> FIRST_BITS, keys)) % np.uint64(parts)
+    part = part.astype(np.uint16 if parts < 1 << 16 else np.int64)
+    order = np.argsort(part, kind="stable")
+    numbers, starts = np.unique(part[order], return_index=True)
+    ends = [*starts, len(order)][1:]
+    columns = [c[order] for c in (keys, *others)]
+    return [numbers.tolist(), *([_packed(c[a:b]) for a, b in zip(starts, ends, strict=True)] for c in columns)]
+
+
+def _stretches(texts: list[bytes], number: dict[bytes, int]) -> Iterator[tuple[list[int], list[bytes], np.ndarray]]:
+    """Texts in a row: their numbers of tokens, an end and all their tokens, and the numbers of these."""
+    found, sizes = [END], []
+    for i, text in enumerate(texts):
+        new = tokens(text)
+        found += new
+        sizes.append(len(new))
+        if len(found) > SCORED_TOKENS or i == len(texts) - 1:
+            yield sizes, found, np.fromiter(map(number.get, found, repeat(-1)), np.int64, len(found))
+            found, sizes = [END], []
+
+
+def _pair_counts(docs: DataFrame, number: dict[bytes, int], parts: int) -> DataFrame:
+    """(part, keys, times): how often each pair of words occurs, packed in one row for each part."""
     shared = docs.sparkSession.sparkContext.broadcast(number)
+    schema = "part bigint, keys binary, times binary"
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def passed_on() -> pa.RecordBatch:
-            pair, n = np.unique(np.concatenate(held), return_counts=True)
-            held[:] = [np.zeros(0, np.int64)]
-            return pa.RecordBatch.from_arrays([pa.array(pair), pa.array(n)], ["pair", "n"])
+            keys, times = np.unique(np.concatenate(held), return_counts=True)
+            held.clear()
+            part, *packed = _dealt(keys, [times], parts)
+            return pa.RecordBatch.from_arrays([pa.array(part, pa.int64()), *(pa.array(c, pa.binary()) for c in packed)], ["part", "keys", "times"])
 
-        held, waiting = [np.zeros(0, np.int64)], 0
+        held: list[np.ndarray] = []
         for batch in batches:
-            for text in utf8(batch["text"]):
-                numbers = _numbers(text, shared.value)[1]
-                both = (numbers[:-1] >= 0) & (numbers[1:] >= 0)
-                held.append((numbers[:-1] * len(shared.value) + numbers[1:])[both])
-                waiting += len(held[-1])
-                if waiting > 8 * HELD_COUNTS:
+            for _, found, numbers in _stretches(utf8(batch["text"]), shared.value):
+                held.append(_pair_keys(found, numbers, len(shared.value)))
+                if sum(map(len, held)) > HELD_PAIRS:
                     yield passed_on()
-                    waiting = 0
-        yield passed_on()
+        if held:
+            yield passed_on()
+
+    def merge(rows: pa.Table) -> pa.Table:
+        keys, times = (np.concatenate([_unpacked(v, k) for v in rows[c].to_pylist()]) for c, k in (("keys", np.uint64), ("times", np.int64)))
+        keys, same = np.unique(keys, return_inverse=True)
+        times = np.bincount(same, times).astype(np.int64)
+        return pa.table({"part": rows["part"][:1], "keys": [_packed(keys)], "times": [_packed(times)]})
 
-    return docs.select("text").mapInArrow(run, "pair bigint, n bigint").groupBy("pair").agg(F.sum("n").alias("n"))
+    return docs.select("text").mapInArrow(run, schema).groupBy("part").applyInArrow(merge, schema)
+
+
+def _common_pairs(pairs: DataFrame, least: float) -> DataFrame:
+    """(pair, n): the pairs of common words that occur at least ``least`` times."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for packed, counted in zip(batch["keys"].to_pylist(), batch["times"].to_pylist(), strict=True):
+                keys, times = _unpacked(packed, np.uint64), _unpacked(counted, np.int64)
+                kept = (times >= least) & (keys < RARE_FIRST)
+                yield pa.RecordBatch.from_arrays([pa.array(keys[kept].view(np.int64)), pa.array(times[kept])], ["pair", "n"])
+
+    return pairs.mapInArrow(run, "pair bigint, n bigint")
+
+
+def _row_ids(batch: pa.RecordBatch, texts: list[bytes]) -> np.ndarray:
+    """Digests of the documents' ids and texts."""
+    ids = (xxhash.xxh64_intdigest(text, seed=xxhash.xxh32_intdigest(str(i))) for i, text in zip(batch["doc_id"].to_pylist(), texts, strict=True))
+    return np.fromiter(ids, np.uint64, len(texts)).view(np.int64)
+
+
+def _rare_pair_scores(docs: DataFrame, shared: Broadcast, pairs: DataFrame, parts: int) -> DataFrame:
+    """(id, gain): what the pairs that the model's filter lacks add to a text's score."""
+    asked = {"part": "bigint", "stretch": "bigint", "ids": "binary", "keys": "binary", "doubling": "binary", "texts": "binary"}
+    scale = shared.value.scale
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def passed_on() -> pa.RecordBatch:
+            nonlocal stretch
+            keys, *others = map(np.concatenate, zip(*held, strict=True))
+            part, *packed = _dealt(keys, others, parts)
+            # The ids travel with one of the parts.
+            numbers = [_packed(np.concatenate(ids)), *[b""] * (len(part) - 1)][: len(part)]
+            columns = [pa.array(part, pa.int64()), pa.array([stretch] * len(part), pa.int64()), *(pa.array(c, pa.binary()) for c in (numbers, *packed))]
+            held.clear()
+            ids.clear()
+            stretch += 1
+            return pa.RecordBatch.from_arrays(columns, list(asked))
+
+        model, stretch = shared.value, TaskContext.get().partitionId() << 40
+        held, ids = [], []
+        for batch in batches:
+            texts = utf8(batch["text"])
+            own, done = _row_ids(batch, texts), 0
+            for sizes, found, numbers in _stretches(texts, model.number):
+                at, doubling = model.open_pairs(numbers)
+                text = np.repeat(np.arange(len(sizes), dtype=np.int32) + sum(map(len, ids)), sizes)[at].astype(np.int32)
+                held.append((_pair_keys(found, numbers, len(model.number))[at], np.log2(doubling).astype(np.float16), text))
+                ids.append(own[done : done + len(sizes)])
+                done += len(sizes)
+                if sum(len(h[0]) for h in held) > HELD_PAIRS:
+                    yield passed_on()
+        if held:
+            yield passed_on()
+
+    def answer(counted: pa.Table, rows: pa.Table) -> pa.Table:
+        keys, times = (_unpacked(b"".join(counted[c].to_pylist()), k) for c, k in (("keys", np.uint64), ("times", np.int64)))
+        before = np.concatenate([[0], np.cumsum(times)])
+        low = (np.uint64(1) << FIRST_BITS) - np.uint64(1)
+        found = []
+        for row in rows.select(["keys", "doubling", "texts"]).to_pylist():
+            wanted = _unpacked(row["keys"], np.uint64)
+            at = np.searchsorted(keys, wanted)
+            hit = np.flatnonzero(np.append(keys, np.uint64(0))[at] == wanted) if len(keys) else np.zeros(0, np.int64)
+            wanted, at = wanted[hit], at[hit]
+            doubling = np.exp2(_unpacked(row["doubling"], np.float16)[hit].astype(np.float64))
+            rare = wanted >= RARE_SECOND
+            # All pairs with a rare second word are in one part, so they tell how often it occurs.
+            n = before[np.searchsorted(keys, wanted[rare] | low, "right")] - before[np.searchsorted(keys, wanted[rare] & ~low)]
+            doubling[rare] *= (n + 0.5) / scale
+            gain = np.log10(1 + times[at] / doubling).astype(np.float16)
+            found.append((_packed(_unpacked(row["texts"], np.int32)[hit]), _packed(gain)))
+        texts, gains = ([f[i] for f in found] for i in (0, 1))
+        return pa.table({"stretch": rows["stretch"], "ids": rows["ids"], "texts": pa.array(texts, pa.binary()), "gains": pa.array(gains, pa.binary())})
+
+    def add_up(rows: pa.Table) -> pa.Table:
+        ids = _unpacked(b"".join(rows["ids"].to_pylist()), np.int64)
+        texts, gains = (np.concatenate([_unpacked(v, k) for v in rows[c].to_pylist()]) for c, k in (("texts", np.int32), ("gains", np.float16)))
+        return pa.table({"id": ids, "gain": np.bincount(texts, gains.astype(np.float64), len(ids)).astype(np.float64)})
+
+    wanted = docs.select("doc_id", "text").mapInArrow(ask, ", ".join(f"{n} {t}" for n, t in asked.items()))
+    answers = pairs.groupBy("part").cogroup(wanted.groupBy("part")).applyInArrow(answer, "stretch bigint, ids binary, texts binary, gains binary")
+    # A row delivered twice has one id.
+    return answers.groupBy("stretch").applyInArrow(add_up, "id bigint, gain double").groupBy("id").agg(F.max("gain").alias("gain"))
 
 
 def _numbers(text: bytes, number: dict[bytes, int]) -> tuple[list[bytes], np.ndarray]:
@@ -191,17 +373,21 @@ def _numbers(text: bytes, number: dict[bytes, int]) -> tuple[list[bytes], np.nda
     return found, np.concatenate([[number.get(END, -1)], numbers])
 
 
-def train(docs: DataFrame, counts: DataFrame) -> BackoffModel:
-    """Learn from all texts of ``docs``, whose ``word_counts`` are ``counts``."""
+def train(docs: DataFrame, counts: DataFrame) -> tuple[BackoffModel, DataFrame, int]:
+    """Learn from all texts of ``docs``, whose ``word_counts`` are ``counts``.
+
+    Returns the model, the stored counts of all pairs, and their number of parts.
+    """
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
     # At most SHARES words, and likewise pairs, can have this part of all tokens.
     common = counts.where(F.col("n") * SHARES >= total).toPandas().sort_values(["n", "token"], ascending=[False, True])
     words = [bytes(w) for w in common["token"]]
     number = {word: i for i, word in enumerate(words)}
-    pairs = _pair_counts(docs, number).where(F.col("n") * SHARES >= total).toPandas().sort_values("pair")
-    return BackoffModel(
-        words, common["n"].to_numpy(np.int64), total, distinct, pairs["pair"].to_numpy(np.int64), pairs["n"].to_numpy(np.int64)
-    )
+    parts = 1 + total // PART_TOKENS
+    stored = store(_pair_counts(docs, number, parts), "word-pairs")
+    pairs = _common_pairs(stored, total / SHARES).toPandas().sort_values("pair")
+    columns = [c.to_numpy(np.int64) for c in (common["n"], pairs["pair"], pairs["n"])]
+    return BackoffModel(words, columns[0], total, distinct, *columns[1:], others=True), stored, parts
 
 
 def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
@@ -214,9 +400,9 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     consist of their end. Rows come out as often as they come in.
     """
     counts = store(word_counts(training), "word-counts")
-    model = train(training, counts)
+    model, pairs, parts = train(training, counts)
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    names = ["doc_id", "n_tokens", "n_known", "base_score", "score", "rare", "times"]
+    names = ["doc_id", "n_tokens", "n_known", "base_score", "score", "rare", "times", "id"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
@@ -243,12 +429,13 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
                     *map(pa.array, columns[2:]),
                     pa.ListArray.from_arrays(offsets, pa.array(rare, pa.binary())),
                     pa.ListArray.from_arrays(offsets, pa.array(times, pa.int64())),
+                    pa.array(_row_ids(batch, texts)),
                 ],
                 names,
             )
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    schema = f"doc_id {kind}, n_tokens bigint, n_known bigint, base_score double, score double, rare array<binary>, times array<bigint>"
+    schema = f"doc_id {kind}, n_tokens bigint, n_known bigint, base_score double, score double, rare array<binary>, times array<bigint>, id bigint"
     scored = docs.select("doc_id", "text").mapInArrow(run, schema)
     # Stored, so that a row keeps its number.
     scored = store(scored.withColumn("row", F.monotonically_increasing_id()), "scored-texts")
@@ -256,17 +443,20 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     words = words.select("row", "at.token", "at.times").join(
         counts.where(F.col("n") * SHARES < model.total), "token", "left"
     )
-    n = F.coalesce("n", F.lit(0))
+    n, least = F.coalesce("n", F.lit(0)), F.lit(float(model.filter.least))
     rest = words.groupBy("row").agg(
         F.sum(F.when(n > 0, F.col("times")).otherwise(0)).alias("_known"),
         F.sum(F.col("times") * F.log10((n + 0.5) / F.lit(float(model.scale)))).alias("_score"),
+        # After a rare word, its pairs take their part from single words.
+        F.sum(F.col("times") * F.log10(least / (n + least))).alias("_after"),
     )
+    gains = _rare_pair_scores(docs, shared, pairs, parts)
     more = F.coalesce("_score", F.lit(0.0))
-    return scored.drop("rare", "times").join(rest, "row", "left").select(
+    return scored.drop("rare", "times").join(rest, "row", "left").join(gains, "id", "left").select(
         "doc_id",
         "n_tokens",
         (F.col("n_known") + F.coalesce("_known", F.lit(0))).alias("n_known"),
         F.lit(int(model.total)).cast("bigint").alias("train_tokens"),
         (F.col("base_score") + more).alias("base_score"),
-        (F.col("score") + more).alias("score"),
+        (F.col("score") + more + F.coalesce("_after", F.lit(0.0)) + F.coalesce("gain", F.lit(0.0))).alias("score"),
     )

@@ -77,6 +77,16 @@ def test_base_score_is_exact_and_counts_rare_words(spark, monkeypatch):
     assert language_model.score_texts(docs, training.limit(0)).count() == len(texts)
 
 
+def test_rare_pairs_count(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "SHARES", 20)
+    common = "a b c d e f " * 20
+    training = documents(spark, [common, "a d", "b e", "a rare", "odd b", "odd rare", "c", "rare", "odd"])
+    # Each known pair is followed by one of like words that never stand together.
+    docs = documents(spark, ["a d", "a e", "a rare", "b rare", "odd b", "odd a", "odd rare", "rare odd"])
+    score = [r.score for r in language_model.score_texts(docs, training).orderBy("doc_id").collect()]
+    assert all(known > unknown + 0.1 for known, unknown in zip(score[::2], score[1::2], strict=True)), score
+
+
 def test_model_is_a_distribution_and_beats_single_words(spark, data_root):
     counts = np.array([50, 30, 20, 10])
     pairs, times = np.array([0 * 4 + 1, 1 * 4 + 0, 2 * 4 + 3]), np.array([25, 20, 10])
