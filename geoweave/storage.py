@@ -48,8 +48,31 @@ def temporary_tables(spark: SparkSession) -> Iterator[None]:
     finally:
         paths, _open.paths = _open.paths, outer
         for path in paths:
-            folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-            folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+            _delete(spark, path)
+
+
+def _delete(spark: SparkSession, path: str) -> None:
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+
+
+class Successor:
+    """A table that is written anew again and again; only its newest version stays.
+
+    For iterations that read the version before while they write the next one.
+    """
+
+    def __init__(self, label: str):
+        self.label, self.path = label, None
+
+    def store(self, df: DataFrame) -> DataFrame:
+        """Write the next version and remove the one before, which ``df`` may read."""
+        spark, before = df.sparkSession, self.path
+        self.path = scratch_path(spark, self.label)
+        df.write.parquet(self.path)
+        if before:
+            _delete(spark, before)
+        return spark.read.schema(df.schema).parquet(self.path)
 
 
 def store(df: DataFrame, label: str) -> DataFrame:
