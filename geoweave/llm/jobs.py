@@ -8,16 +8,32 @@ has not seen.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geoweave.llm import decontaminate, language, language_model, packing, quality, repeats, sharding, simhash, topk
+from geoweave.llm import (
+    clustering,
+    decontaminate,
+    language,
+    language_model,
+    packing,
+    quality,
+    repeats,
+    sharding,
+    simhash,
+    token_counts,
+    topk,
+)
 from geoweave.llm.samples import fold
 from geoweave.sources.tables import read_table
 
 SHARDS = tuple(f"shard-{i:03d}" for i in range(256))
 #: Lowest quality score of a document that is kept.
 GOOD = 0.3
+#: Most tokens that a document may have for a short context.
+SHORT_CONTEXT = 512
 
 
 def train_quality_model(docs: DataFrame, labels: DataFrame) -> quality.AdditiveModel:
@@ -92,3 +108,18 @@ def document_language(spark: SparkSession, tables: str) -> DataFrame:
     return language.with_language(docs, model).select(
         "doc_id", (fold("doc_id", 4) == 2).alias("held_out"), "lang_pred", "score", "rejected"
     )
+
+
+def document_tokens(spark: SparkSession, tables: str, tokenizers: str | None = None) -> DataFrame:
+    """(doc_id, n_bytes, n_tokens, over_limit): size of every document, and whether a short context is too small for it.
+
+    ``tokenizers`` is the folder with the tokenizer files, by default the one that TOKENIZER_DIR names.
+    """
+    file = os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    counts = token_counts.with_token_counts(read_table(spark, tables, "documents"), file)
+    return counts.withColumn("over_limit", F.col("n_tokens") > SHORT_CONTEXT)
+
+
+def vector_clusters(spark: SparkSession, tables: str) -> DataFrame:
+    """Every embedding's cluster of 40, with how far it is from the centre and how tight its cluster is."""
+    return clustering.with_inertia(*clustering.cluster_vectors(read_table(spark, tables, "embeddings")))
