@@ -1,21 +1,19 @@
-"""Score texts with a word language model held in a log-frequency Bloom filter.
+"""Score texts with a word-pair language model held in log-frequency Bloom filters.
 
-The model backs off from word pairs to single words. Counts come from the whole
-training corpus and are quantised to steps of a factor of sqrt(2). A Bloom filter
-holds each word and pair once for every step its count reaches, so probing step
-after step until one is missing gives the count back. A false hit can only raise
-a count by a step.
+A word w after a word v has the probability (n(v, w) + PRIOR * p(w)) / (n(v) + PRIOR).
+n are counts over the whole training corpus, and p is what is expected without
+knowing v. A common word's p is its part of all tokens. What all other words make
+up together, p shares out evenly among them and words never seen.
 
-The filter and the list of common words are broadcast, so their size must not
-grow with the corpus. They hold the words and pairs that make up at least one
-``SHARES``-th of all tokens, of which there are at most ``SHARES``. The counts of
-all other words and pairs stay in tables that are joined to the texts; as these
-are rare, the joins have no hot keys. What a word's common pairs leave over is
-shared between its rare pairs and single words.
+The counts of pairs are quantised. A Bloom filter holds each pair once for every
+level its count reaches, so probing level after level until one is missing gives
+the count back. A false hit can only raise a count by a level.
 
-There are about as many rare pairs as tokens. So they are not joined row by row:
-keys are dealt to parts by hash, and each part of a stretch of text travels as one
-row of packed numbers.
+The model grows with the corpus, so it is dealt to parts by the hash of its keys.
+A part holds the filter of its pairs and the exact counts of its words, and is as
+large in a large corpus as in a small one. Texts are scored in stretches. The keys
+of a stretch visit the parts as rows of packed numbers, and only sums for each text
+come back. The common words are broadcast; there can be no more than COMMON of them.
 
 Tokens are words between ASCII white space, with A-Z lower-cased, and one end of
 text. The end also stands before the first word.
@@ -23,176 +21,48 @@ text. The end also stands before the first word.
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
-from itertools import compress, repeat
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark import Broadcast, TaskContext
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from geoweave.llm.arrow import utf8
 from geoweave.storage import store
 
-SHARES = 1_000_000
-#: Distinct entries counted in a task before they are passed on.
-HELD_COUNTS = 500_000
-#: Tokens scored at a time, to the end of the last text.
-SCORED_TOKENS = 200_000
-#: Pairs counted or looked up before they are passed on.
-HELD_PAIRS = 4_000_000
-#: Training tokens for each part of the table of pairs.
-PART_TOKENS = 500_000
-#: Marks of the keys of pairs whose second word, or only whose first word, is rare.
-RARE_SECOND, RARE_FIRST = np.uint64(1 << 63), np.uint64(1 << 62)
-#: Low bits of a key with a rare second word that tell its first word.
-FIRST_BITS = np.uint64(24)
+#: A word is common if it makes up at least this fraction of all tokens.
+COMMON = 1_000_000
+#: Weight of what is expected of a word anywhere, in occurrences of the word before.
+PRIOR = 20.0
+#: Tokens taken at a time, to the end of the last text.
+STRETCH_TOKENS = 500_000
+#: Bytes of training text for each part of the model.
+PART_BYTES = 1 << 24
 #: The end of a text; no word has this form.
 END = b"\n"
-STEP = 2**0.5
-#: Taken from each pair's count, so that pairs never seen get their part.
-DISCOUNT = 0.75
-HASHES = 6
+#: Counts up to here are exact; above, each level is higher by the factor STEP.
+EXACT, STEP = 8, 1.1
+#: Bits of the filter for each pair and level, and how many of them are set.
+FILTER_BITS, HASHES = 16, 5
+#: Bits of a pair's key within its part.
+KEY_BITS = np.uint64(40)
 
 
 def tokens(text: bytes) -> list[bytes]:
     return [*text.lower().split(), END]
 
 
-class CountFilter:
-    """Quantised counts of whole-number keys in a Bloom filter."""
-
-    def __init__(self, keys: np.ndarray, counts: np.ndarray, least: float):
-        """``least`` is the lowest count held; it and all counts are at least 1."""
-        self.least = least
-        steps = self._steps(counts)
-        size = 16 * max(64, int(steps.sum()))
-        self.bits = np.zeros(1 << (size - 1).bit_length() >> 3, np.uint8)
-        for step in range(1, int(steps.max(initial=0)) + 1):
-            for place in self._places(keys[steps >= step], step):
-                np.bitwise_or.at(self.bits, place >> np.uint64(3), np.uint8(1) << (place & np.uint64(7)).astype(np.uint8))
-
-    def _steps(self, counts: np.ndarray) -> np.ndarray:
-        return 1 + np.rint(np.log(np.maximum(counts, self.least) / self.least) / np.log(STEP)).astype(np.int64)
-
-    def _places(self, keys: np.ndarray, step: int) -> Iterator[np.ndarray]:
-        mixed = keys.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) + np.uint64(step * 0xC2B2AE3D27D4EB4F % 2**64)
-        mixed = (mixed ^ mixed >> np.uint64(32)) * np.uint64(0xD6E8FEB86659FD93)
-        mixed ^= mixed >> np.uint64(32)
-        stride = mixed >> np.uint64(17) | np.uint64(1)
-        for i in range(HASHES):
-            yield mixed + np.uint64(i) * stride & np.uint64(len(self.bits) * 8 - 1)
-
-    def _holds(self, keys: np.ndarray, step: int) -> np.ndarray:
-        held = np.ones(len(keys), bool)
-        for place in self._places(keys, step):
-            held &= self.bits[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8) & 1 > 0
-        return held
+def levels(counts: np.ndarray) -> np.ndarray:
+    above = EXACT + np.rint(np.log(np.maximum(counts, EXACT) / EXACT) / np.log(STEP))
+    return np.where(counts <= EXACT, counts, above).astype(np.int64)
 
-    def counts(self, keys: np.ndarray) -> np.ndarray:
-        """The quantised count of each key, 0 for those not held."""
-        reached, open_, step = np.zeros(len(keys), np.int64), np.arange(len(keys)), 1
-        while len(open_):
-            open_ = open_[self._holds(keys[open_], step)]
-            reached[open_] = step
-            step += 1
-        return np.where(reached > 0, self.least * STEP ** (reached - 1.0), 0.0)
 
-
-class BackoffModel:
-    """Probabilities of common words and pairs; see the module's description."""
-
-    def __init__(self, words: list[bytes], counts: np.ndarray, total: int, distinct: int, pairs: np.ndarray, pair_counts: np.ndarray, others: bool = False):
-        """With ``others``, pairs that are not given have counts elsewhere, and ``score`` leaves room for them."""
-        self.number = {word: i for i, word in enumerate(words)}
-        self.total, size = total, len(words)
-        self.scale = total + 0.5 * (distinct + 1)
-        base = np.log10((counts + 0.5) / self.scale)
-        # Number -1, a rare word, finds the 0 at the end.
-        self.base = np.append(base, 0.0)
-        # Words have the keys below 0, pairs those from 0.
-        keys = np.concatenate([-1 - np.arange(size), pairs])
-        self.filter = CountFilter(keys, np.concatenate([counts, pair_counts]), max(1.0, total / SHARES))
-        self.count = self.filter.counts(-1 - np.arange(size))
-        single = (self.count + 0.5) / self.scale
-        # Quantised counts must leave the rare words the part that they have.
-        self.single = single * (10**base).sum() / max(single.sum(), 1e-300)
-        self.log_single = np.append(np.log10(self.single), 0.0)
-        first, second = pairs // max(1, size), pairs % max(1, size)
-        held = self._pair(pairs, first)
-        given = np.bincount(first, held, size)
-        # Quantised pairs may take up all of what follows a word; then all give way alike.
-        self.trim = np.minimum(1.0, 0.999 / np.maximum(given, 1e-300))
-        rest = 1 - np.bincount(first, self.single[second], size)
-        # Single words weigh as much as the other pairs' occurrences, and at least as the lowest count held.
-        left = counts - np.bincount(first, pair_counts, size) if others else np.zeros(size)
-        weight = np.maximum(left, self.filter.least)
-        self.weight = np.append(weight, self.filter.least)
-        self.backoff = np.append(np.log10((1 - given * self.trim) * weight / np.maximum(left + weight * rest, 1e-9 * weight)), 0.0)
-
-    def _pair(self, pairs: np.ndarray, first: np.ndarray) -> np.ndarray:
-        return np.maximum(self.filter.counts(pairs) - DISCOUNT, 0) / np.maximum(self.count[first], 1)
-
-    def _held(self, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Which tokens make a pair of the filter with the one before, and the pairs' probabilities."""
-        before, now = numbers[:-1], numbers[1:]
-        both = np.flatnonzero((now >= 0) & (before >= 0))
-        chance = self._pair(before[both] * len(self.single) + now[both], before[both]) * self.trim[before[both]]
-        return both[chance > 0], chance[chance > 0]
-
-    def score(self, numbers: np.ndarray) -> np.ndarray:
-        """log10 of each token's probability after the one before it; -1 marks a rare word.
-
-        For rare words this is only the part that depends on the word before, and
-        what rare pairs add is left out.
-        """
-        result = self.log_single[numbers[1:]] + self.backoff[numbers[:-1]]
-        at, chance = self._held(numbers)
-        result[at] = np.log10(chance)
-        return result
-
-    def open_pairs(self, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The tokens whose pair the filter lacks, and the count that would double their probability.
-
-        For rare words that count is still to be multiplied by their own probability.
-        """
-        at = np.ones(len(numbers) - 1, bool)
-        at[self._held(numbers)[0]] = False
-        at = np.flatnonzero(at)
-        return at, self.weight[numbers[at]] * np.append(self.single, 1.0)[numbers[at + 1]]
-
-    def summary(self, texts: list[np.ndarray]) -> np.ndarray:
-        """Per text of token numbers: tokens, common ones, their base score, score."""
-        # Each text's last token, its end, also stands before the next text.
-        numbers = np.concatenate([[self.number.get(END, -1)], *texts])
-        sizes = np.array([len(t) for t in texts])
-        each = [numbers[1:] >= 0, self.base[numbers[1:]], self.score(numbers)]
-        sums = [np.add.reduceat(v.astype(np.float64), np.cumsum(sizes) - sizes) for v in each]
-        return np.array([sizes, *sums])
-
-
-def word_counts(docs: DataFrame) -> DataFrame:
-    """(token, n): how often each token occurs in the texts. Null texts count as empty."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def passed_on() -> pa.RecordBatch:
-            columns = [pa.array(list(tally), pa.binary()), pa.array(list(tally.values()), pa.int64())]
-            tally.clear()
-            return pa.RecordBatch.from_arrays(columns, ["token", "n"])
-
-        tally: Counter[bytes] = Counter()
-        for batch in batches:
-            for text in utf8(batch["text"]):
-                tally.update(tokens(text))
-                if len(tally) > HELD_COUNTS:
-                    yield passed_on()
-        yield passed_on()
-
-    found = docs.select("text").mapInArrow(run, "token binary, n bigint")
-    return found.groupBy("token").agg(F.sum("n").alias("n"))
+def counts_of(levels: np.ndarray) -> np.ndarray:
+    return np.where(levels <= EXACT, levels, EXACT * STEP ** np.maximum(levels - EXACT, 0.0))
 
 
 def _mixed(keys: np.ndarray) -> np.ndarray:
@@ -201,196 +71,184 @@ def _mixed(keys: np.ndarray) -> np.ndarray:
     return keys ^ keys >> np.uint64(32)
 
 
-def _pair_keys(found: list[bytes], numbers: np.ndarray, words: int) -> np.ndarray:
-    """A key for each token but the first, with the one before it.
+class CountFilter:
+    """Quantised counts of keys in a Bloom filter of 64-bit blocks."""
+
+    def __init__(self, blocks: np.ndarray):
+        self.blocks = blocks
+
+    @classmethod
+    def of(cls, keys: np.ndarray, counts: np.ndarray) -> CountFilter:
+        reached = levels(counts)
+        held = cls(np.zeros(1 + int(reached.sum()) * FILTER_BITS // 64, np.uint64))
+        for level in range(1, int(reached.max(initial=0)) + 1):
+            keys, reached = keys[reached >= level], reached[reached >= level]
+            np.bitwise_or.at(held.blocks, *held._places(keys, level))
+        return held
+
+    def _places(self, keys: np.ndarray, level: int) -> tuple[np.ndarray, np.ndarray]:
+        """The block of each key at a level, and its bits there."""
+        mixed = _mixed(keys + np.uint64(level << 48))
+        bits = np.zeros(len(keys), np.uint64)
+        for i in range(HASHES):
+            bits |= np.uint64(1) << (mixed >> np.uint64(6 * i) & np.uint64(63))
+        return (mixed >> np.uint64(32)) * np.uint64(len(self.blocks)) >> np.uint64(32), bits
 
-    That of two common words is first * ``words`` + second. Keys with the same rare
-    second word differ only in their FIRST_BITS.
-    """
-    before, now = numbers[:-1], numbers[1:]
-    keys = (before * words + now).astype(np.uint64)
-    rare = np.flatnonzero(numbers < 0)
-    ids = numbers.astype(np.uint64)
-    ids[rare] = np.fromiter((xxhash.xxh64_intdigest(found[i]) for i in rare), np.uint64, len(rare))
-    at = np.flatnonzero((before < 0) & (now >= 0))
-    keys[at] = RARE_FIRST | _mixed(_mixed(ids[at]) + ids[at + 1]) >> np.uint64(2)
-    at = np.flatnonzero(now < 0)
-    keys[at] = RARE_SECOND | ids[at + 1] >> FIRST_BITS + np.uint64(1) << FIRST_BITS | _mixed(ids[at]) >> np.uint64(64) - FIRST_BITS
-    return keys
-
-
-def _packed(values: np.ndarray) -> bytes:
+    def counts(self, keys: np.ndarray) -> np.ndarray:
+        """The quantised count of each key, 0 for those not held."""
+        reached, open_, level = np.zeros(len(keys), np.int64), np.arange(len(keys)), 1
+        while len(open_):
+            block, bits = self._places(keys[open_], level)
+            open_ = open_[self.blocks[block] & bits == bits]
+            reached[open_] = level
+            level += 1
+        return counts_of(reached)
+
+
+def _packed(values: np.ndarray, size: int | None = None) -> bytes:
     """The first bytes of all values, then the second ones..., which compresses well."""
-    return values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
+    return values.view(np.uint8).reshape(len(values), values.itemsize).T[:size].tobytes()
+
 
+def _unpacked(data: bytes, kind: type, size: int | None = None) -> np.ndarray:
+    size = size or np.dtype(kind).itemsize
+    rows = np.frombuffer(data, np.uint8).reshape(size, -1).T
+    whole = np.zeros((len(rows), np.dtype(kind).itemsize), np.uint8)
+    whole[:, :size] = rows
+    return whole.view(kind).ravel()
 
-def _unpacked(data: bytes, kind: type) -> np.ndarray:
-    size = np.dtype(kind).itemsize
-    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(size, -1).T).view(kind).ravel()
 
+PAIR_BYTES = int(KEY_BITS) // 8
 
-def _dealt(keys: np.ndarray, others: list[np.ndarray], parts: int) -> list[list]:
-    """Part numbers, and for ``keys`` and each of ``others`` its packed values by part."""
-    part = _mixed(np.where(keys >= RARE_SECOND, keys >> FIRST_BITS, keys)) % np.uint64(parts)
-    part = part.astype(np.uint16 if parts < 1 << 16 else np.int64)
-    order = np.argsort(part, kind="stable")
-    numbers, starts = np.unique(part[order], return_index=True)
-    ends = [*starts, len(order)][1:]
-    columns = [c[order] for c in (keys, *others)]
-    return [numbers.tolist(), *([_packed(c[a:b]) for a, b in zip(starts, ends, strict=True)] for c in columns)]
 
+def _part(keys: np.ndarray, parts: int) -> np.ndarray:
+    return (keys >> KEY_BITS) * np.uint64(parts) >> np.uint64(64) - KEY_BITS
 
-def _stretches(texts: list[bytes], number: dict[bytes, int]) -> Iterator[tuple[list[int], list[bytes], np.ndarray]]:
-    """Texts in a row: their numbers of tokens, an end and all their tokens, and the numbers of these."""
+
+def _stretches(texts: list[bytes], most_tokens: int = STRETCH_TOKENS) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Texts in a row: their numbers of tokens; the keys of their words; and which word is where.
+
+    An end stands before the first text.
+    """
     found, sizes = [END], []
     for i, text in enumerate(texts):
         new = tokens(text)
         found += new
         sizes.append(len(new))
-        if len(found) > SCORED_TOKENS or i == len(texts) - 1:
-            yield sizes, found, np.fromiter(map(number.get, found, repeat(-1)), np.int64, len(found))
+        if len(found) > most_tokens or i == len(texts) - 1:
+            number = dict(zip(dict.fromkeys(found), count(), strict=False))
+            keys = np.fromiter(map(xxhash.xxh64_intdigest, number), np.uint64, len(number))
+            yield np.array(sizes), keys, np.fromiter(map(number.__getitem__, found), np.int64, len(found))
             found, sizes = [END], []
 
 
-def _pair_counts(docs: DataFrame, number: dict[bytes, int], parts: int) -> DataFrame:
-    """(part, keys, times): how often each pair of words occurs, packed in one row for each part."""
-    shared = docs.sparkSession.sparkContext.broadcast(number)
-    schema = "part bigint, keys binary, times binary"
+def _pair_keys(words: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """A key for each token but the first, with the one before it."""
+    return _mixed(_mixed(words)[places[:-1]] + words[places[1:]])
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def passed_on() -> pa.RecordBatch:
-            keys, times = np.unique(np.concatenate(held), return_counts=True)
-            held.clear()
-            part, *packed = _dealt(keys, [times], parts)
-            return pa.RecordBatch.from_arrays([pa.array(part, pa.int64()), *(pa.array(c, pa.binary()) for c in packed)], ["part", "keys", "times"])
 
-        held: list[np.ndarray] = []
-        for batch in batches:
-            for _, found, numbers in _stretches(utf8(batch["text"]), shared.value):
-                held.append(_pair_keys(found, numbers, len(shared.value)))
-                if sum(map(len, held)) > HELD_PAIRS:
-                    yield passed_on()
-        if held:
-            yield passed_on()
+def _split(part: np.ndarray, parts: int) -> Iterator[tuple[int, slice]]:
+    """The stretches of equal values in ascending ``part``."""
+    edges = np.searchsorted(part, np.arange(parts + 1))
+    for i in np.flatnonzero(np.diff(edges)):
+        yield int(i), slice(edges[i], edges[i + 1])
+
+
+def _merged(keys: np.ndarray, times: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct keys, ascending, with the sum of their ``times``."""
+    order = np.argsort(keys)
+    keys = keys[order]
+    starts = np.flatnonzero(np.r_[len(keys) > 0, keys[1:] != keys[:-1]])
+    return keys[starts], np.add.reduceat(times[order].astype(np.int64), starts) if len(starts) else np.zeros(0, np.int64)
 
-    def merge(rows: pa.Table) -> pa.Table:
-        keys, times = (np.concatenate([_unpacked(v, k) for v in rows[c].to_pylist()]) for c, k in (("keys", np.uint64), ("times", np.int64)))
-        keys, same = np.unique(keys, return_inverse=True)
-        times = np.bincount(same, times).astype(np.int64)
-        return pa.table({"part": rows["part"][:1], "keys": [_packed(keys)], "times": [_packed(times)]})
 
-    return docs.select("text").mapInArrow(run, schema).groupBy("part").applyInArrow(merge, schema)
+def _batch(rows: list[tuple], schema: dict[str, str], kinds: dict | None = None) -> pa.RecordBatch:
+    kinds = {"bigint": pa.int64(), "binary": pa.binary()} | (kinds or {})
+    columns = zip(*rows, strict=True) if rows else [[]] * len(schema)
+    return pa.RecordBatch.from_arrays([pa.array(c, kinds[k]) for c, k in zip(columns, schema.values(), strict=True)], list(schema))
 
 
-def _common_pairs(pairs: DataFrame, least: float) -> DataFrame:
-    """(pair, n): the pairs of common words that occur at least ``least`` times."""
+def _ddl(schema: dict[str, str]) -> str:
+    return ", ".join(f"{name} {kind}" for name, kind in schema.items())
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+def train(docs: DataFrame, parts: int) -> DataFrame:
+    """The model of all texts of ``docs``, in up to ``parts`` parts.
+
+    Each has its ``part`` number, the keys ``words`` and counts ``times`` of its words,
+    how many of these there are (``n_words``) and occur (``n_tokens``), and the ``filter``
+    of its pairs. Null texts count as empty.
+    """
+    counted = {"part": "bigint", "words": "binary", "times": "binary", "pairs": "binary", "pair_times": "binary"}
+    model = {"part": "bigint", "words": "binary", "times": "binary", "n_words": "bigint", "n_tokens": "bigint", "filter": "binary"}
+
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for packed, counted in zip(batch["keys"].to_pylist(), batch["times"].to_pylist(), strict=True):
-                keys, times = _unpacked(packed, np.uint64), _unpacked(counted, np.int64)
-                kept = (times >= least) & (keys < RARE_FIRST)
-                yield pa.RecordBatch.from_arrays([pa.array(keys[kept].view(np.int64)), pa.array(times[kept])], ["pair", "n"])
+            for _, words, places in _stretches(utf8(batch["text"])):
+                pairs, pair_times = np.unique(_pair_keys(words, places), return_counts=True)
+                words, times = _merged(words, np.bincount(places[1:], minlength=len(words)))
+                rows = {}
+                for i, at in _split(_part(words[times > 0], parts), parts):
+                    rows[i] = [_packed(words[times > 0][at]), _packed(times[times > 0][at].astype(np.uint32)), b"", b""]
+                # Within a part, keys follow in the order of their low bits, at small distances.
+                part = _part(pairs, parts)
+                low = pairs & (np.uint64(1) << KEY_BITS) - np.uint64(1)
+                order = np.argsort(part << KEY_BITS | low)
+                for i, at in _split(part[order], parts):
+                    steps = np.diff(low[order[at]], prepend=np.uint64(0))
+                    rows.setdefault(i, [b""] * 4)[2:] = [_packed(steps, PAIR_BYTES), _packed(pair_times[order[at]].astype(np.uint32))]
+                yield _batch([(i, *row) for i, row in rows.items()], counted)
 
-    return pairs.mapInArrow(run, "pair bigint, n bigint")
+    def merge(rows: pa.Table) -> pa.Table:
+        def all_of(name: str, kind: type) -> np.ndarray:
+            return np.concatenate([_unpacked(v, kind) for v in rows[name].to_pylist()])
 
+        words, times = _merged(all_of("words", np.uint64), all_of("times", np.uint32))
+        keys = np.concatenate([np.cumsum(_unpacked(v, np.uint64, PAIR_BYTES), dtype=np.uint64) for v in rows["pairs"].to_pylist()])
+        pairs = CountFilter.of(*_merged(keys, all_of("pair_times", np.uint32)))
+        row = (rows["part"][0].as_py(), _packed(words), _packed(times), len(words), int(times.sum()), pairs.blocks.tobytes())
+        return pa.Table.from_batches([_batch([row], model)])
 
-def _row_ids(batch: pa.RecordBatch, texts: list[bytes]) -> np.ndarray:
-    """Digests of the documents' ids and texts."""
-    ids = (xxhash.xxh64_intdigest(text, seed=xxhash.xxh32_intdigest(str(i))) for i, text in zip(batch["doc_id"].to_pylist(), texts, strict=True))
-    return np.fromiter(ids, np.uint64, len(texts)).view(np.int64)
+    return docs.select("text").mapInArrow(tally, _ddl(counted)).groupBy("part").applyInArrow(merge, _ddl(model))
 
 
-def _rare_pair_scores(docs: DataFrame, shared: Broadcast, pairs: DataFrame, parts: int) -> DataFrame:
-    """(id, gain): what the pairs that the model's filter lacks add to a text's score."""
-    asked = {"part": "bigint", "stretch": "bigint", "ids": "binary", "keys": "binary", "doubling": "binary", "texts": "binary"}
-    scale = shared.value.scale
+class Expectation:
+    """What is expected of words anywhere: the common ones, and all others alike."""
 
-    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def passed_on() -> pa.RecordBatch:
-            nonlocal stretch
-            keys, *others = map(np.concatenate, zip(*held, strict=True))
-            part, *packed = _dealt(keys, others, parts)
-            # The ids travel with one of the parts.
-            numbers = [_packed(np.concatenate(ids)), *[b""] * (len(part) - 1)][: len(part)]
-            columns = [pa.array(part, pa.int64()), pa.array([stretch] * len(part), pa.int64()), *(pa.array(c, pa.binary()) for c in (numbers, *packed))]
-            held.clear()
-            ids.clear()
-            stretch += 1
-            return pa.RecordBatch.from_arrays(columns, list(asked))
-
-        model, stretch = shared.value, TaskContext.get().partitionId() << 40
-        held, ids = [], []
-        for batch in batches:
-            texts = utf8(batch["text"])
-            own, done = _row_ids(batch, texts), 0
-            for sizes, found, numbers in _stretches(texts, model.number):
-                at, doubling = model.open_pairs(numbers)
-                text = np.repeat(np.arange(len(sizes), dtype=np.int32) + sum(map(len, ids)), sizes)[at].astype(np.int32)
-                held.append((_pair_keys(found, numbers, len(model.number))[at], np.log2(doubling).astype(np.float16), text))
-                ids.append(own[done : done + len(sizes)])
-                done += len(sizes)
-                if sum(len(h[0]) for h in held) > HELD_PAIRS:
-                    yield passed_on()
-        if held:
-            yield passed_on()
-
-    def answer(counted: pa.Table, rows: pa.Table) -> pa.Table:
-        keys, times = (_unpacked(b"".join(counted[c].to_pylist()), k) for c, k in (("keys", np.uint64), ("times", np.int64)))
-        before = np.concatenate([[0], np.cumsum(times)])
-        low = (np.uint64(1) << FIRST_BITS) - np.uint64(1)
-        found = []
-        for row in rows.select(["keys", "doubling", "texts"]).to_pylist():
-            wanted = _unpacked(row["keys"], np.uint64)
-            at = np.searchsorted(keys, wanted)
-            hit = np.flatnonzero(np.append(keys, np.uint64(0))[at] == wanted) if len(keys) else np.zeros(0, np.int64)
-            wanted, at = wanted[hit], at[hit]
-            doubling = np.exp2(_unpacked(row["doubling"], np.float16)[hit].astype(np.float64))
-            rare = wanted >= RARE_SECOND
-            # All pairs with a rare second word are in one part, so they tell how often it occurs.
-            n = before[np.searchsorted(keys, wanted[rare] | low, "right")] - before[np.searchsorted(keys, wanted[rare] & ~low)]
-            doubling[rare] *= (n + 0.5) / scale
-            gain = np.log10(1 + times[at] / doubling).astype(np.float16)
-            found.append((_packed(_unpacked(row["texts"], np.int32)[hit]), _packed(gain)))
-        texts, gains = ([f[i] for f in found] for i in (0, 1))
-        return pa.table({"stretch": rows["stretch"], "ids": rows["ids"], "texts": pa.array(texts, pa.binary()), "gains": pa.array(gains, pa.binary())})
+    def __init__(self, keys: np.ndarray, counts: np.ndarray, total: int, distinct: int):
+        order = np.argsort(keys)
+        self.keys, self.total = keys[order], total
+        #: The scale of single words' probabilities, each with half an occurrence more than it has.
+        self.scale = total + 0.5 * (distinct + 1)
+        others = (total - counts.sum() + 0.5) / (distinct - len(keys) + 1)
+        # Words that are not common find the last place.
+        self.counts = np.append(counts[order], 0)
+        self.parts = np.append(counts[order], others) / (total + 0.5)
 
-    def add_up(rows: pa.Table) -> pa.Table:
-        ids = _unpacked(b"".join(rows["ids"].to_pylist()), np.int64)
-        texts, gains = (np.concatenate([_unpacked(v, k) for v in rows[c].to_pylist()]) for c, k in (("texts", np.int32), ("gains", np.float16)))
-        return pa.table({"id": ids, "gain": np.bincount(texts, gains.astype(np.float64), len(ids)).astype(np.float64)})
+    def find(self, words: np.ndarray) -> np.ndarray:
+        """The place of each word in ``counts`` and ``parts``."""
+        at = np.searchsorted(self.keys, words)
+        return np.where(np.append(self.keys, np.uint64(0))[at] == words, at, len(self.keys)) if len(self.keys) else np.zeros_like(at)
 
-    wanted = docs.select("doc_id", "text").mapInArrow(ask, ", ".join(f"{n} {t}" for n, t in asked.items()))
-    answers = pairs.groupBy("part").cogroup(wanted.groupBy("part")).applyInArrow(answer, "stretch bigint, ids binary, texts binary, gains binary")
-    # A row delivered twice has one id.
-    return answers.groupBy("stretch").applyInArrow(add_up, "id bigint, gain double").groupBy("id").agg(F.max("gain").alias("gain"))
 
+def expectation(model: DataFrame, common: int) -> Expectation:
+    """Find the common words of a stored model, of which there are at most ``common``."""
+    total, distinct = model.agg(F.coalesce(F.sum("n_tokens"), F.lit(0)), F.coalesce(F.sum("n_words"), F.lit(0))).first()
 
-def _numbers(text: bytes, number: dict[bytes, int]) -> tuple[list[bytes], np.ndarray]:
-    """A text's tokens, and the numbers of the end before it and of its tokens; -1 for rare words."""
-    found = tokens(text)
-    numbers = np.fromiter(map(number.get, found, repeat(-1)), np.int64, len(found))
-    return found, np.concatenate([[number.get(END, -1)], numbers])
+    def most_frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for words, times in zip(*(batch[c].to_pylist() for c in ("words", "times")), strict=True):
+                words, times = _unpacked(words, np.int64), _unpacked(times, np.int64)
+                kept = times * common >= total
+                yield pa.RecordBatch.from_arrays([pa.array(words[kept]), pa.array(times[kept])], ["word", "n"])
 
+    found = model.select("words", "times").mapInArrow(most_frequent, "word bigint, n bigint").toPandas()
+    return Expectation(found["word"].to_numpy(np.int64).view(np.uint64), found["n"].to_numpy(np.int64), total, distinct)
 
-def train(docs: DataFrame, counts: DataFrame) -> tuple[BackoffModel, DataFrame, int]:
-    """Learn from all texts of ``docs``, whose ``word_counts`` are ``counts``.
 
-    Returns the model, the stored counts of all pairs, and their number of parts.
-    """
-    total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
-    # At most SHARES words, and likewise pairs, can have this part of all tokens.
-    common = counts.where(F.col("n") * SHARES >= total).toPandas().sort_values(["n", "token"], ascending=[False, True])
-    words = [bytes(w) for w in common["token"]]
-    number = {word: i for i, word in enumerate(words)}
-    parts = 1 + total // PART_TOKENS
-    stored = store(_pair_counts(docs, number, parts), "word-pairs")
-    pairs = _common_pairs(stored, total / SHARES).toPandas().sort_values("pair")
-    columns = [c.to_numpy(np.int64) for c in (common["n"], pairs["pair"], pairs["n"])]
-    return BackoffModel(words, columns[0], total, distinct, *columns[1:], others=True), stored, parts
-
-
-def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
+def score_texts(
+    docs: DataFrame, training: DataFrame, common: int = COMMON, part_bytes: int = PART_BYTES, stretch_tokens: int = STRETCH_TOKENS
+) -> DataFrame:
     """Score every whole text of ``docs`` with a model of all texts of ``training``.
 
     ``doc_id``; ``n_tokens``; ``n_known``, its tokens that occur in the training
@@ -398,65 +256,101 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     probability by single words, each with half an occurrence more than it has;
     ``score``, the log10 probability by the model. Null texts count as empty and
     consist of their end. Rows come out as often as they come in.
+
+    ``part_bytes`` and ``stretch_tokens`` bound memory and don't change results;
+    ``common`` is described with COMMON.
     """
-    counts = store(word_counts(training), "word-counts")
-    model, pairs, parts = train(training, counts)
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-    names = ["doc_id", "n_tokens", "n_known", "base_score", "score", "rare", "times", "id"]
+    size = training.agg(F.sum(F.octet_length("text").cast("bigint"))).first()[0] or 0
+    parts = 1 + size // part_bytes
+    model = store(train(training, parts), "language-model")
+    known = expectation(model, common)
+    shared = docs.sparkSession.sparkContext.broadcast(known)
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    # For each part that a stretch asks: its pairs and rare words, and the texts they are in.
+    asked = {"part": "bigint", "stretch": "bigint", "pairs": "binary", "expected": "binary", "pair_texts": "binary"}
+    asked |= {"words": "binary", "times": "binary", "word_texts": "binary"}
+    # Goes along with one of these rows.
+    own = {"doc_ids": f"array<{kind}>", "sums": "binary"}
+    answered = {"stretch": "bigint", "texts": "binary", "found": "binary", **own}
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = shared.value
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        stretch, known = TaskContext.get().partitionId() << 40, shared.value
         for batch in batches:
-            rows, rare, times, ends, waiting, size = [], [], [], [0], [], 0
-            texts = utf8(batch["text"])
-            for i, text in enumerate(texts):
-                found, numbers = _numbers(text, model.number)
-                tally = Counter(compress(found, numbers[1:] < 0))
-                rare += tally
-                times += tally.values()
-                ends.append(len(rare))
-                waiting.append(numbers[1:])
-                size += len(found)
-                if size > SCORED_TOKENS or i == len(texts) - 1:
-                    rows.append(model.summary(waiting))
-                    waiting, size = [], 0
-            columns = np.concatenate([np.zeros((4, 0)), *rows], axis=1)
-            offsets = pa.array(ends, pa.int32())
-            yield pa.RecordBatch.from_arrays(
-                [
-                    batch["doc_id"],
-                    *(pa.array(c.astype(np.int64)) for c in columns[:2]),
-                    *map(pa.array, columns[2:]),
-                    pa.ListArray.from_arrays(offsets, pa.array(rare, pa.binary())),
-                    pa.ListArray.from_arrays(offsets, pa.array(times, pa.int64())),
-                    pa.array(_row_ids(batch, texts)),
-                ],
-                names,
-            )
+            done = 0
+            ids = {own["doc_ids"]: pa.list_(batch["doc_id"].type)}
+            for sizes, words, places in _stretches(utf8(batch["text"]), stretch_tokens):
+                at = known.find(words)
+                text = np.repeat(np.arange(len(sizes), dtype=np.int32), sizes)
+                token, starts = places[1:], np.cumsum(sizes) - sizes
+                # A word's count also tells how often it was the word before.
+                before = places[:-1]
+                count, rare = known.counts[at], at == len(known.keys)
+                each = [
+                    ~rare[token],
+                    np.where(rare, 0, np.log10((count + 0.5) / known.scale))[token],
+                    np.log10(PRIOR * known.parts[at])[token] - np.where(rare, 0, np.log10(count + PRIOR))[before],
+                ]
+                sums = np.array([sizes, *(np.add.reduceat(v.astype(np.float64), starts) for v in each)])
+
+                pairs = _pair_keys(words, places)
+                part = _part(pairs, parts)
+                order = np.argsort(part.astype(np.uint16) if parts < 1 << 16 else part, kind="stable")
+                expected = np.log2(PRIOR * known.parts[at]).astype(np.float16)[token]
+                rows = {}
+                for i, cut in _split(part[order], parts):
+                    chosen = order[cut]
+                    rows[i] = [_packed(pairs[chosen], PAIR_BYTES), _packed(expected[chosen]), _packed(text[chosen]), b"", b"", b""]
+
+                # Rare words count as such, and as the word before. The end of a text stands in both places.
+                chosen = np.flatnonzero(rare[token])
+                one, times = np.unique(text[chosen].astype(np.int64) * len(words) + token[chosen], return_counts=True)
+                one_text, one_word = (one // len(words)).astype(np.int32), words[one % len(words)]
+                part = _part(one_word, parts)
+                order = np.argsort(part, kind="stable")
+                for i, cut in _split(part[order], parts):
+                    chosen = order[cut]
+                    rows.setdefault(i, [b""] * 6)[3:] = [_packed(one_word[chosen]), _packed(times[chosen].astype(np.uint32)), _packed(one_text[chosen])]
+                carried = [batch["doc_id"][done : done + len(sizes)].to_pylist(), _packed(sums.ravel())]
+                done += len(sizes)
+                yield _batch([(i, stretch, *row, *([None] * 2 if n else carried)) for n, (i, row) in enumerate(rows.items())], asked | own, ids)
+                stretch += 1
 
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    schema = f"doc_id {kind}, n_tokens bigint, n_known bigint, base_score double, score double, rare array<binary>, times array<bigint>, id bigint"
-    scored = docs.select("doc_id", "text").mapInArrow(run, schema)
-    # Stored, so that a row keeps its number.
-    scored = store(scored.withColumn("row", F.monotonically_increasing_id()), "scored-texts")
-    words = scored.select("row", F.explode(F.arrays_zip(F.col("rare").alias("token"), F.col("times").alias("times"))).alias("at"))
-    words = words.select("row", "at.token", "at.times").join(
-        counts.where(F.col("n") * SHARES < model.total), "token", "left"
-    )
-    n, least = F.coalesce("n", F.lit(0)), F.lit(float(model.filter.least))
-    rest = words.groupBy("row").agg(
-        F.sum(F.when(n > 0, F.col("times")).otherwise(0)).alias("_known"),
-        F.sum(F.col("times") * F.log10((n + 0.5) / F.lit(float(model.scale)))).alias("_score"),
-        # After a rare word, its pairs take their part from single words.
-        F.sum(F.col("times") * F.log10(least / (n + least))).alias("_after"),
-    )
-    gains = _rare_pair_scores(docs, shared, pairs, parts)
-    more = F.coalesce("_score", F.lit(0.0))
-    return scored.drop("rare", "times").join(rest, "row", "left").join(gains, "id", "left").select(
-        "doc_id",
-        "n_tokens",
-        (F.col("n_known") + F.coalesce("_known", F.lit(0))).alias("n_known"),
-        F.lit(int(model.total)).cast("bigint").alias("train_tokens"),
-        (F.col("base_score") + more).alias("base_score"),
-        (F.col("score") + more + F.coalesce("_after", F.lit(0.0)) + F.coalesce("gain", F.lit(0.0))).alias("score"),
-    )
+    def answer(part: pa.Table, rows: pa.Table) -> pa.Table:
+        held = part.to_pylist()[0] if len(part) else {"words": b"", "times": b"", "filter": bytes(8)}
+        words, times = _unpacked(held["words"], np.uint64), np.append(_unpacked(held["times"], np.int64), 0)
+        pairs = CountFilter(np.frombuffer(held["filter"], np.uint64))
+        found = []
+        for row in rows.select(list(asked)[2:]).to_pylist():
+            gain = np.log10(1 + pairs.counts(_unpacked(row["pairs"], np.uint64, PAIR_BYTES)) / np.exp2(_unpacked(row["expected"], np.float16).astype(np.float64)))
+            sought = _unpacked(row["words"], np.uint64)
+            at = np.searchsorted(words, sought)
+            n = times[np.where(np.append(words, np.uint64(0))[at] == sought, at, len(words))]
+            weight = _unpacked(row["times"], np.uint32)
+            pair_texts, word_texts = (_unpacked(row[c], np.int32) for c in ("pair_texts", "word_texts"))
+            texts = np.union1d(pair_texts, word_texts)
+            pair_at, word_at = (np.searchsorted(texts, t) for t in (pair_texts, word_texts))
+            sums = [
+                np.bincount(word_at, weight * (n > 0), len(texts)),
+                np.bincount(word_at, weight * np.log10((n + 0.5) / scale), len(texts)),
+                np.bincount(pair_at, gain, len(texts)) - np.bincount(word_at, weight * np.log10(n + PRIOR), len(texts)),
+            ]
+            found.append((_packed(texts.astype(np.int32)), _packed(np.concatenate(sums))))
+        texts, sums = zip(*found, strict=True) if found else ([], [])
+        columns = [rows["stretch"], pa.array(texts, pa.binary()), pa.array(sums, pa.binary()), *(rows[c] for c in own)]
+        return pa.table(dict(zip(answered, columns, strict=True)))
+
+    def add_up(rows: pa.Table) -> pa.Table:
+        (carried,) = (i for i, ids in enumerate(rows["doc_ids"].is_valid().to_pylist()) if ids)
+        ids = rows["doc_ids"][carried].values
+        total = _unpacked(rows["sums"][carried].as_py(), np.float64).reshape(4, len(ids)).copy()
+        for texts, found in zip(rows["texts"].to_pylist(), rows["found"].to_pylist(), strict=True):
+            texts = _unpacked(texts, np.int32)
+            total[1:, texts] += _unpacked(found, np.float64).reshape(3, len(texts))
+        counted = [pa.array(np.rint(c).astype(np.int64)) for c in total[:2]]
+        return pa.table({"doc_id": ids, "n_tokens": counted[0], "n_known": counted[1], "base_score": total[2], "score": total[3]})
+
+    scale = known.scale
+    questions = docs.select("doc_id", "text").mapInArrow(ask, _ddl(asked | own))
+    answers = model.groupBy("part").cogroup(questions.groupBy("part")).applyInArrow(answer, _ddl(answered))
+    scored = answers.groupBy("stretch").applyInArrow(add_up, f"doc_id {kind}, n_tokens bigint, n_known bigint, base_score double, score double")
+    return scored.select("doc_id", "n_tokens", "n_known", F.lit(int(known.total)).cast("bigint").alias("train_tokens"), "base_score", "score")

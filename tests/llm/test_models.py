@@ -60,47 +60,82 @@ def test_languages_do_not_depend_on_neighbouring_texts():
         assert np.allclose(model.probabilities([texts[i] for i in order]), alone[order])
 
 
-def test_base_score_is_exact_and_counts_rare_words(spark, monkeypatch):
-    texts = [None, "", "The cat the END", "the dog\x0bthe cat", "a b c d e f g", "the " * 500]
+def words(text):
+    return [*(text or "").lower().split(), "\n"]
+
+
+class PlainModel:
+    """The language model with plain dictionaries and exact counts."""
+
+    def __init__(self, texts, common):
+        found = [words(t) for t in texts]
+        self.counts = Counter(w for t in found for w in t)
+        self.pairs = Counter(pair for t in found for pair in zip(["\n", *t], t, strict=False))
+        self.total = sum(self.counts.values())
+        self.common = {w for w, n in self.counts.items() if n * common >= self.total}
+        left = self.total - sum(self.counts[w] for w in self.common)
+        self.others = (left + 0.5) / (len(self.counts) - len(self.common) + 1)
+
+    def chance(self, before, word):
+        expected = (self.counts[word] if word in self.common else self.others) / (self.total + 0.5)
+        prior = language_model.PRIOR
+        return (self.pairs[before, word] + prior * expected) / (self.counts[before] + prior)
+
+    def score(self, text):
+        found = words(text)
+        return sum(np.log10(self.chance(*pair)) for pair in zip(["\n", *found], found, strict=False))
+
+
+@pytest.mark.parametrize("common, part_bytes, stretch_tokens", [(1_000_000, 1 << 24, 500_000), (40, 100, 10)])
+def test_scores_equal_a_plain_model(spark, common, part_bytes, stretch_tokens):
+    texts = [None, "", "The cat the END", "the dog\x0bthe cat", "a b c d e f g", "the " * 500, "the cat", "the cat", "É " * 50_000]
     docs = documents(spark, texts)
-    training = docs.where("doc_id != 4")
-    words = lambda t: [*(t or "").lower().split(), "\n"]
-    counts = Counter(w for i, t in enumerate(texts) if i != 4 for w in words(t))
-    total, distinct = sum(counts.values()), len(counts)
-    for shares in (1_000_000, 40):
-        monkeypatch.setattr(language_model, "SHARES", shares)
-        for r in language_model.score_texts(docs, training).collect():
-            found = words(texts[r.doc_id])
-            base = sum(np.log10((counts[w] + 0.5) / (total + 0.5 * (distinct + 1))) for w in found)
-            assert (r.n_tokens, r.n_known, r.train_tokens) == (len(found), sum(w in counts for w in found), total)
-            assert r.base_score == pytest.approx(base) and r.score <= 0
-    assert language_model.score_texts(docs, training.limit(0)).count() == len(texts)
-
-
-def test_rare_pairs_count(spark, monkeypatch):
-    monkeypatch.setattr(language_model, "SHARES", 20)
-    common = "a b c d e f " * 20
-    training = documents(spark, [common, "a d", "b e", "a rare", "odd b", "odd rare", "c", "rare", "odd"])
-    # Each known pair is followed by one of like words that never stand together.
-    docs = documents(spark, ["a d", "a e", "a rare", "b rare", "odd b", "odd a", "odd rare", "rare odd"])
-    score = [r.score for r in language_model.score_texts(docs, training).orderBy("doc_id").collect()]
-    assert all(known > unknown + 0.1 for known, unknown in zip(score[::2], score[1::2], strict=True)), score
-
-
-def test_model_is_a_distribution_and_beats_single_words(spark, data_root):
-    counts = np.array([50, 30, 20, 10])
-    pairs, times = np.array([0 * 4 + 1, 1 * 4 + 0, 2 * 4 + 3]), np.array([25, 20, 10])
-    model = language_model.BackoffModel([b"a", b"b", b"c", b"\n"], counts, 110, 4, pairs, times)
-    for before in range(4):
-        numbers = np.array([[before, now] for now in range(4)])
-        assert sum(10 ** model.score(n)[0] for n in numbers) == pytest.approx(1, abs=0.05)
+    plain = PlainModel([t for i, t in enumerate(texts) if i != 4], common)
+    found = language_model.score_texts(docs, docs.where("doc_id != 4"), common, part_bytes, stretch_tokens).collect()
+    assert sorted(r.doc_id for r in found) == list(range(len(texts)))
+    for r in found:
+        said = words(texts[r.doc_id])
+        base = sum(np.log10((plain.counts[w] + 0.5) / (plain.total + 0.5 * (len(plain.counts) + 1))) for w in said)
+        assert (r.n_tokens, r.n_known, r.train_tokens) == (len(said), sum(w in plain.counts for w in said), plain.total)
+        assert r.base_score == pytest.approx(base)
+        # Counts above 8 are quantised, to less than a twentieth.
+        assert r.score == pytest.approx(plain.score(texts[r.doc_id]), abs=0.03 * len(said))
+
+
+def test_probabilities_add_up_to_one(spark):
+    draw = np.random.default_rng(7)
+    texts = [" ".join(draw.choice(list("abcdefg"), 30, p=np.arange(1, 8) / 28)) for _ in range(40)]
+    training = documents(spark, texts)
+    # "?" stands for every word that was never seen. A text's end comes after its last word.
+    following = [*"abcdefg?", ""]
+    asked = [f"{before} {word}".strip() for before in "abg?" for word in following]
+    score = [r.score for r in language_model.score_texts(documents(spark, asked), training).orderBy("doc_id").collect()]
+    plain = PlainModel(texts, language_model.COMMON)
+    for i, before in enumerate("abg?"):
+        # Without the chances of the first word and of the end after the second.
+        chances = [
+            10 ** s / plain.chance("\n", before) / (plain.chance(word, "\n") if word else 1)
+            for word, s in zip(following, score[i * 9 : i * 9 + 9], strict=True)
+        ]
+        assert sum(chances) == pytest.approx(1, abs=0.05)
+
+
+def test_language_model_without_texts(spark):
+    docs = documents(spark, ["a b", None])
+    assert language_model.score_texts(docs.limit(0), docs).count() == 0
+    unknown = language_model.score_texts(docs, docs.limit(0)).collect()
+    assert len(unknown) == 2 and all(r.n_known == r.train_tokens == 0 and np.isfinite(r.score) for r in unknown)
+
+
+def test_language_model_beats_single_words(spark, data_root):
     held = jobs.document_likelihood(spark, f"{data_root}/sf0.01").where("held_out").selectExpr("sum(score) s", "sum(base_score) b").first()
     assert held.s > held.b
 
 
-def test_filter_returns_counts_within_a_step():
-    keys, counts = np.arange(5000), np.arange(5000) % 700 + 3
-    held = language_model.CountFilter(keys, counts, 3.0)
+def test_filter_returns_counts_within_a_level():
+    keys, counts = np.arange(5000, dtype=np.uint64), np.arange(5000) % 700 + 1
+    held = language_model.CountFilter.of(keys, counts)
     found = held.counts(keys)
-    assert np.mean(np.abs(np.log2(found / counts)) <= 0.26) > 0.99
-    assert np.mean(held.counts(keys + 10_000) > 0) < 0.02
+    assert np.mean(np.abs(found / counts - 1) <= 0.05) > 0.98
+    assert np.mean(found[counts <= 8] == counts[counts <= 8]) > 0.98
+    assert np.mean(held.counts(keys + np.uint64(10_000)) > 0) < 0.02
