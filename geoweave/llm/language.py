@@ -23,12 +23,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from geoweave.llm.arrow import utf8
-from geoweave.llm.samples import bounded_sample
+from geoweave.llm.samples import sample_of_each
 
 BUCKETS = 1 << 15
 DIMENSIONS = 16
-#: Labelled documents to learn from, at most, in equal parts for each language.
+#: Labelled documents to learn from, in equal parts for each language...
 TRAINING_ROWS = 2000
+#: ...but no fewer than this for each, if there are many languages.
+LANGUAGE_ROWS = 25
 #: Values looked up at a time, which bounds memory. A longer text is taken in parts.
 PART_VALUES = 1 << 21
 UNDETERMINED = "und"
@@ -157,10 +159,10 @@ def fit(
 
 
 def train(docs: DataFrame, label: str = "lang", most_rows: int = TRAINING_ROWS) -> LanguageModel:
-    """Learn from the documents that have a text and a label, ``most_rows`` of them at most."""
+    """Learn from the documents that have a text and a label: ``most_rows``, or LANGUAGE_ROWS of each language if that is more."""
     known = docs.where(F.col("text").isNotNull() & F.col(label).isNotNull())
     known = known.select("doc_id", F.col(label).cast("string").alias("_label"), F.col("text").cast("binary").alias("text"))
-    rows = [(r._label, bytes(r.text)) for r in bounded_sample(known, "doc_id", most_rows, "_label").toLocalIterator()]
+    rows = [(r._label, bytes(r.text)) for r in sample_of_each(known, "doc_id", "_label", most_rows, LANGUAGE_ROWS).toLocalIterator()]
     # Rows come in any order; a fixed one makes the model the same each time.
     rows.sort(key=lambda r: (zlib.crc32(r[1]), r))
     return fit([text for _, text in rows], [label for label, _ in rows])
