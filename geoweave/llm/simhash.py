@@ -61,16 +61,19 @@ def fingerprint(text: bytes, shingle_words: int = 3) -> int:
 
 
 def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
-    """(doc_id, bits): each document's fingerprint as a signed long. Null texts have no words."""
+    """(doc_id, version, bits): each document's fingerprint as a signed long. Null texts have no words.
+
+    ``version`` tells different texts apart that were delivered under one ``doc_id``.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [fingerprint(text, shingle_words) for text in utf8(batch["text"])]
             bits = pa.array(np.array(found, np.uint64).view(np.int64))
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], bits], ["doc_id", "bits"])
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["version"], bits], ["doc_id", "version", "bits"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, bits bigint")
+    return docs.select("doc_id", "text", F.xxhash64("text").alias("version")).mapInArrow(run, f"doc_id {kind}, version bigint, bits bigint")
 
 
 def _stretches(low: int, high: int, count: int) -> list[tuple[int, int]]:
@@ -215,6 +218,21 @@ def links(distinct: DataFrame, max_bits: int = 3, shard_limit: int = SHARD_LIMIT
     return shards.mapInArrow(run, "left bigint, right bigint")
 
 
+def _grouped(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3) -> DataFrame:
+    """(doc_id, version, bits, component_id), one row per document."""
+    prints = store(fingerprints(docs, shingle_words), "fingerprints")
+    distinct = store(
+        prints.where(F.col("doc_id").isNotNull()).groupBy("bits").agg(F.min("doc_id").alias("node")),
+        "distinct-fingerprints",
+    )
+    found = links(distinct, max_bits)
+    groups = distinct.join(connected_components(found, "left", "right"), "node", "left").select(
+        "bits", F.coalesce("root", "node").alias("component_id")
+    )
+    component = F.when(F.col("doc_id").isNotNull(), F.col("component_id")).alias("component_id")
+    return prints.join(groups, "bits", "left").select("doc_id", "version", "bits", component)
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3) -> DataFrame:
     """(doc_id, fingerprint, component_id), one row per document.
 
@@ -225,29 +243,17 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3)
     A document without an id gets a fingerprint, links nothing, and has a null
     ``component_id``. No other column of ``docs`` is read.
     """
-    prints = store(fingerprints(docs, shingle_words), "fingerprints")
-    distinct = store(
-        prints.where(F.col("doc_id").isNotNull()).groupBy("bits").agg(F.min("doc_id").alias("node")),
-        "distinct-fingerprints",
-    )
-    found = links(distinct, max_bits)
-    groups = distinct.join(connected_components(found, "left", "right"), "node", "left").select(
-        "bits", F.coalesce("root", "node").alias("component_id")
-    )
-    return prints.join(groups, "bits", "left").select(
-        "doc_id",
-        F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"),
-        F.when(F.col("doc_id").isNotNull(), F.col("component_id")).alias("component_id"),
-    )
+    fingerprint = F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint")
+    return _grouped(docs, shingle_words, max_bits).select("doc_id", fingerprint, "component_id")
 
 
 def keep_one_of_each_group(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3) -> DataFrame:
     """The documents, with only the smallest doc_id of each group of near-duplicates.
 
-    A row delivered twice under the kept id stays once. Documents without an id
-    can't be told apart and all stay.
+    A row delivered twice under the kept id stays once. Different texts under that id
+    all stay. Documents without an id can't be told apart and all stay.
     """
-    grouped = near_duplicates(docs, shingle_words, max_bits)
-    kept = grouped.where(F.col("doc_id") == F.col("component_id")).select("doc_id").distinct()
-    rows = docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    kept = _grouped(docs, shingle_words, max_bits).where(F.col("doc_id") == F.col("component_id"))
+    kept = kept.select("doc_id", F.col("version").alias("_version")).distinct()
+    rows = docs.withColumn("_version", F.xxhash64("text")).join(kept, ["doc_id", "_version"], "left_semi").dropDuplicates(["doc_id", "_version"])
     return rows.select(*docs.columns).unionByName(docs.where(F.col("doc_id").isNull()))

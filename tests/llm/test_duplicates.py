@@ -1,5 +1,6 @@
 import random
 import sys
+from collections import Counter
 from pathlib import Path
 
 import pytest
@@ -58,6 +59,14 @@ def test_groups_equal_brute_force(spark):
     assert sorted(r.doc_id for r in kept.collect()) == sorted(set(want.values()))
 
 
+def test_different_texts_under_one_id_stay(spark):
+    first, second, third = passage(0, 50), passage(100, 50), passage(200, 50)
+    rows = [(1, first), (2, second), (2, third), (2, third), (3, second), (4, first), (None, first)]
+    kept = simhash.keep_one_of_each_group(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert Counter(map(tuple, kept)) == Counter([(1, first), (2, second), (2, third), (None, first)])
+    assert simhash.near_duplicates(documents(spark, [])).count() == 0
+
+
 def test_crowded_shards_lose_no_link(spark):
     draw = random.Random(5)
     centre = draw.getrandbits(64)
