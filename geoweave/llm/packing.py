@@ -5,9 +5,11 @@ A document longer than the longest sequence is cut into pieces; every other one
 stays whole.
 
 Pieces are placed from long to short. Each goes to the open sequence in which it
-leaves the least room. If none has room, a new sequence of the least costly
-length is opened, given what is still to be placed. At the end every sequence
-shrinks to the shortest permitted length that holds its contents.
+leaves the least room. If none has room, a new sequence is opened, of the length
+that costs least for each token it will probably hold. Long sequences cost more for
+each token, as attention does, but leave less room unused; what the pieces still to
+be placed could fill decides. At the end every sequence shrinks to the shortest
+permitted length that holds its contents.
 
 Each task packs what it reads, some ten thousand pieces at a time, so packing
 needs no shuffle and bounded memory. All that is lost against packing everything
@@ -32,9 +34,31 @@ BATCH_PIECES = 50_000
 BATCH_BYTES = 1 << 25
 
 
+#: Pieces looked ahead to see how well a new sequence could be filled.
+LOOKAHEAD = 8
+#: Length at which attention costs as much as the rest of a model of width 4,096.
+ATTENTION_TOKENS = 6 * 4096
+
+
 def sequence_cost(tokens: int) -> float:
-    """Cost of training on a sequence: its tokens, padding included, and a fixed part."""
-    return tokens + 64.0
+    """Cost of training on a sequence, padding included, in units of a token without attention."""
+    return tokens * (1 + tokens / ATTENTION_TOKENS)
+
+
+def _filled(room: int, descending: list[int], at: int, left: int) -> int:
+    """Tokens of ``room`` that the pieces from ``at`` on could fill, always taking the longest that fits.
+
+    ``descending`` has the pieces' lengths as negative numbers, and ``left`` is their sum.
+    """
+    free = room
+    for _ in range(LOOKAHEAD):
+        at = bisect_left(descending, -free, at)
+        if at == len(descending):
+            return room - free
+        free += descending[at]
+        at += 1
+    # Many short pieces fill what is left.
+    return min(room, left)
 
 
 def best_fit(
@@ -50,8 +74,11 @@ def best_fit(
     rooms: list[int] = []  # room that some open sequence has, ascending
     by_room: dict[int, list[int]] = {}
     left = int(lengths.sum())
-    for piece in np.argsort(-lengths, kind="stable"):
+    order = np.argsort(-lengths, kind="stable")
+    descending = (-lengths[order]).tolist()
+    for done, piece in enumerate(order, 1):
         length = int(lengths[piece])
+        left -= length
         at = bisect_left(rooms, length)
         if at < len(rooms):
             room = rooms[at]
@@ -59,13 +86,14 @@ def best_fit(
             if not by_room[room]:
                 del by_room[room], rooms[at]
         else:
-            room = min((s for s in sizes if s >= length), key=lambda s: cost(s) / min(s, left))
+            room = min(
+                (s for s in sizes if s >= length), key=lambda s: cost(s) / (length + _filled(s - length, descending, done, left))
+            )
             number = len(used)
             used.append(0)
             opened.append(room)
         sequence[piece], place[piece] = number, used[number]
         used[number] += length
-        left -= length
         if room := room - length:
             if room not in by_room:
                 insort(rooms, room)

@@ -52,11 +52,47 @@ def test_pipeline_writes_the_text_of_its_sequences(spark):
 
 
 def test_best_fit_prefers_the_fullest_and_opens_the_cheapest():
-    sequence, place, size = packing.best_fit(np.array([60, 50, 14, 4]), (64, 128))
+    lengths = np.array([60, 50, 14, 4])
+    sequence, place, size = packing.best_fit(lengths, (64, 128))
+    assert (sequence.tolist(), place.tolist(), size.tolist()) == ([0, 1, 1, 0], [0, 0, 50, 60], [64] * 4)
+    # With a high cost for each sequence, one long one is cheaper.
+    sequence, place, size = packing.best_fit(lengths, (64, 128), lambda tokens: tokens + 64)
     assert (sequence.tolist(), place.tolist(), size.tolist()) == ([0, 0, 0, 0], [0, 60, 110, 124], [128] * 4)
-    dear = lambda tokens: tokens**2
-    sequence, _, size = packing.best_fit(np.array([60, 50, 14, 4]), (64, 128), dear)
-    assert sequence.tolist() == [0, 1, 1, 0] and size.tolist() == [64] * 4
+
+
+def packing_cost(lengths, sizes):
+    sequence, _, size = packing.best_fit(lengths, sizes)
+    return sum(packing.sequence_cost(s) for _, s in {*zip(sequence.tolist(), size.tolist(), strict=True)})
+
+
+def least_cost(lengths, sizes):
+    """The cost of the best of all packings of a few pieces."""
+
+    def place(left, used):
+        if not left:
+            return sum(packing.sequence_cost(min(s for s in sizes if s >= u)) for u in used)
+        grown = [[*used[:i], u + left[0], *used[i + 1 :]] for i, u in enumerate(used) if u + left[0] <= max(sizes)]
+        return min(place(left[1:], u) for u in [*grown, [*used, left[0]]])
+
+    return place(list(lengths), [])
+
+
+def test_packing_costs_little_more_than_the_best_possible():
+    draw, sizes = np.random.default_rng(2), (2048, 4096, 8192)
+    extra = []
+    for _ in range(40):
+        lengths = draw.integers(100, 5000, 7)
+        extra.append(packing_cost(lengths, sizes) / least_cost(lengths, sizes))
+    assert min(extra) >= 1 and np.mean(extra) < 1.08 and max(extra) < 1.35, extra
+
+
+def test_several_lengths_cost_less_than_any_single_one():
+    draw = np.random.default_rng(3)
+    lengths = np.minimum(draw.lognormal(7.3, 1.1, 5000).astype(int) + 1, 16384)
+    _, _, size = packing.best_fit(lengths, packing.SEQUENCE_TOKENS)
+    assert len(set(size.tolist())) >= 2
+    assert packing_cost(lengths, packing.SEQUENCE_TOKENS) < packing_cost(lengths, (16384,))
+
 
 
 def test_shards_are_even_and_stay_when_one_goes(spark):
