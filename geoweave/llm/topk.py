@@ -8,34 +8,35 @@ slices of the scores. The best vectors are then read off from the most
 significant slice downward, and vectors that tie at the boundary are taken in
 the order of their ids. Nothing is approximated.
 
-Each task keeps only the best of its vectors per query, so what is shuffled is
-``k`` rows for each query and task.
+Queries come in blocks and vectors in shards, and each block meets each shard in a
+task of its own. So memory and the plan stay the same however many there are of
+either. A shard returns only its ``k`` best vectors for each query.
+
+Vectors with enormous components would need slices for every bit of them. They are
+left out of the index and compared directly, in whole numbers of any size.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-#: Queries that are broadcast at a time; more take several passes over the vectors.
-BLOCK_QUERIES = 4096
+#: Queries, and vectors, that meet in a task.
+BLOCK_QUERIES, SHARD_VECTORS = 4096, 8192
 #: Queries whose bitmaps are added together.
 STEP_QUERIES = 16
-#: Largest quantised component; sums over thousands of components then fit a long.
+#: Largest quantised component in the index; sums over thousands of components then fit a long.
 LARGEST = 1 << 24
+LARGEST_LONG = 2**63 - 1
 
 
-def quantise(vectors: pa.ListArray, scale: int) -> np.ndarray:
-    """Rows of floor(scale * component). Shorter vectors are filled with 0."""
-    sizes = np.diff(vectors.offsets.to_numpy())
+def quantise(vectors: pa.ListArray, scale: int, width: int = 0) -> np.ndarray:
+    """Rows of floor(scale * component), as doubles. Shorter vectors are filled with 0."""
+    sizes = vectors.value_lengths().to_numpy()
     values = np.floor(vectors.flatten().to_numpy(zero_copy_only=False).astype(np.float64) * scale)
-    if len(values) and np.abs(values).max() > LARGEST:
-        raise ValueError(f"a component is larger than {LARGEST // scale}; its scores may not fit a long")
-    rows = np.zeros((len(sizes), sizes.max(initial=0)), np.int64)
+    rows = np.zeros((len(sizes), max(width, sizes.max(initial=0))))
     rows[np.arange(rows.shape[1]) < sizes[:, None]] = values
     return rows
 
@@ -141,8 +142,38 @@ def _best(found: list[tuple[np.ndarray, ...]], k: int) -> tuple[np.ndarray, ...]
     return query[kept], vector[kept], score[kept]
 
 
+def _compare(ids: np.ndarray, queries: np.ndarray, vector_ids: np.ndarray, vectors: np.ndarray) -> tuple[np.ndarray, ...]:
+    """(query, vector id, score) of all queries with all of some vectors; scores beyond a long become the nearest one."""
+    query, vector = (np.array([[int(x) for x in row] for row in rows], object).reshape(rows.shape) for rows in (queries, vectors))
+    scores = [min(max(int(score), -LARGEST_LONG), LARGEST_LONG) for row in query for score in (row * vector).sum(axis=1)]
+    asked, found = np.repeat(ids, len(vector_ids)), np.tile(vector_ids, len(ids))
+    other = asked != found
+    return asked[other], found[other], np.array(scores, np.int64)[other]
+
+
+def _search(ids: np.ndarray, queries: np.ndarray, vector_ids: np.ndarray, vectors: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
+    """The best ``k`` vectors of a shard for each query of a block."""
+    large_query, large = (np.abs(rows).max(axis=1, initial=0) > LARGEST for rows in (queries, vectors))
+    found = [(np.zeros(0, np.int64),) * 3]
+    index = BitSlicedIndex(vector_ids[~large], vectors[~large].astype(np.int64))
+    small_ids, small = ids[~large_query], queries[~large_query].astype(np.int64)
+    for at in range(0, len(small_ids) if len(index.ids) else 0, STEP_QUERIES):
+        part = slice(at, at + STEP_QUERIES)
+        found.append(index.search(small_ids[part], small[part], k))
+    for i in np.flatnonzero(large):
+        found = [_best([*found, _compare(ids, queries, vector_ids[i : i + 1], vectors[i : i + 1])], k)]
+    for i in np.flatnonzero(large_query):
+        found.append(_best([_compare(ids[i : i + 1], queries[i : i + 1], vector_ids[~large], vectors[~large])], k))
+    return _best(found, k)
+
+
 def top_inner_products(
-    vectors: DataFrame, queries: DataFrame, k: int = 5, scale: int = 256, block_queries: int = BLOCK_QUERIES
+    vectors: DataFrame,
+    queries: DataFrame,
+    k: int = 5,
+    scale: int = 256,
+    block_queries: int = BLOCK_QUERIES,
+    shard_vectors: int = SHARD_VECTORS,
 ) -> DataFrame:
     """(query_id, rank, vec_id, score): each query's ``k`` highest inner products, exactly.
 
@@ -151,46 +182,29 @@ def top_inner_products(
     smaller ``vec_id``; a query has fewer ranks if there are fewer vectors.
     Vectors that are null, lack an id, or hold a null or non-finite component
     take no part. Components that only the longer of two vectors has count as 0.
-    A query row delivered several times is asked once.
+    A query row delivered several times is asked once. Scores beyond the largest
+    long are given, and ranked, as that.
     """
 
     def usable(table: DataFrame) -> DataFrame:
         finite = F.forall("embedding", lambda x: F.coalesce(F.abs(x.cast("double")) < float("inf"), F.lit(False)))
         return table.select("vec_id", "embedding").where(F.col("vec_id").isNotNull() & finite)
 
-    def search(block: tuple[np.ndarray, np.ndarray]) -> DataFrame:
-        asked = vectors.sparkSession.sparkContext.broadcast(block)
-
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            ids, wanted = asked.value
-            found = []
-            for batch in batches:
-                index = BitSlicedIndex(batch["vec_id"].to_numpy(), quantise(batch["embedding"], scale))
-                for at in range(0, len(ids) if len(batch) else 0, STEP_QUERIES):
-                    part = slice(at, at + STEP_QUERIES)
-                    found.append(index.search(ids[part], wanted[part], k))
-                found = [_best(found, k)] if found else []
-            for columns in found:
-                yield pa.RecordBatch.from_arrays(list(map(pa.array, columns)), ["query_id", "vec_id", "score"])
-
-        return usable(vectors).mapInArrow(run, "query_id bigint, vec_id bigint, score bigint")
-
-    results, rows = [], []
-    for row in usable(queries).dropDuplicates(["vec_id"]).toLocalIterator():
-        rows.append(row)
-        if len(rows) == block_queries:
-            results.append(search(_block(rows, scale)))
-            rows = []
-    results.append(search(_block(rows, scale)))
-    found = results[0]
-    for more in results[1:]:
-        found = found.unionByName(more)
+    def run(key: tuple, held: pa.Table, asked: pa.Table) -> pa.Table:
+        lists = [t["embedding"].combine_chunks() for t in (asked, held)]
+        width = max((max(x.value_lengths().to_pylist(), default=0) for x in lists), default=0)
+        rows = [x for t, v in zip((asked, held), lists, strict=True) for x in (t["vec_id"].to_numpy(), quantise(v, scale, width))]
+        return pa.table(dict(zip(("query_id", "vec_id", "score"), _search(*rows, k), strict=True)))
+
+    vectors, queries = usable(vectors), usable(queries).dropDuplicates(["vec_id"])
+    blocks, shards = 1 + queries.count() // block_queries, 1 + vectors.count() // shard_vectors
+    place = lambda parts: F.pmod(F.xxhash64("vec_id"), F.lit(parts))
+    each = lambda parts: F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(parts - 1).cast("bigint")))
+    held = vectors.select("vec_id", "embedding", place(shards).alias("shard"), each(blocks).alias("block"))
+    asked = queries.select("vec_id", "embedding", place(blocks).alias("block"), each(shards).alias("shard"))
+    meeting = ["shard", "block"]
+    found = held.groupBy(*meeting).cogroup(asked.groupBy(*meeting)).applyInArrow(run, "query_id bigint, vec_id bigint, score bigint")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select(
         "query_id", "rank", "vec_id", "score"
     )
-
-
-def _block(rows: list, scale: int) -> tuple[np.ndarray, np.ndarray]:
-    vectors = pa.array([r.embedding for r in rows], pa.list_(pa.float64()))
-    return np.array([r.vec_id for r in rows], np.int64), quantise(vectors, scale)

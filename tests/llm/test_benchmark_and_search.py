@@ -66,10 +66,22 @@ def test_top_inner_products_are_exact(spark):
         scores = rows @ rows[q]
         order = [i for i in np.lexsort([np.arange(300), -scores]) if i != q][:5]
         want += [(q, k + 1, int(i), int(scores[i])) for k, i in enumerate(order)]
-    for block in (4096, 2):
-        got = topk.top_inner_products(table, table.where("vec_id % 50 = 0"), block_queries=block)
+    for block, shard in ((4096, 8192), (2, 40)):
+        got = topk.top_inner_products(table, table.where("vec_id % 50 = 0"), block_queries=block, shard_vectors=shard)
         assert sorted(map(tuple, got.collect())) == want
     few = topk.top_inner_products(table.where("vec_id < 3"), table.where("vec_id < 3"))
     assert few.count() == 6
     assert topk.top_inner_products(table.limit(0), table).count() == 0
     assert topk.top_inner_products(table, table.limit(0)).count() == 0
+
+
+def test_enormous_components_take_part(spark):
+    rows = [(0, [1.0, 0.5]), (1, [3e5, -1.0]), (2, [-3e38, 1.0]), (3, [0.25]), (4, [1.0, 0.5]), (4, [1.0, 0.5])]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
+    whole = {i: [int(256 * np.float64(np.float32(x))) for x in v] for i, v in rows}
+    want = []
+    for q in (0, 1, 2):
+        scores = [(max(-topk.LARGEST_LONG, min(topk.LARGEST_LONG, sum(a * b for a, b in zip(whole[q], whole[i], strict=False)))), i) for i, _ in rows if i != q]
+        best = sorted(scores, key=lambda s: (-s[0], s[1]))[:3]
+        want += [(q, rank + 1, i, score) for rank, (score, i) in enumerate(best)]
+    assert sorted(map(tuple, topk.top_inner_products(table, table.where("vec_id < 3"), k=3).collect())) == want
