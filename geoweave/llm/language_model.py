@@ -37,9 +37,9 @@ from geoweave.storage import store
 #: A word is common if it makes up at least this fraction of all tokens.
 COMMON = 1_000_000
 #: Weight of what is expected of a word anywhere, in occurrences of the word before.
-PRIOR = 20.0
+PRIOR = 200.0
 #: Tokens taken at a time, to the end of the last text.
-STRETCH_TOKENS = 500_000
+STRETCH_TOKENS = 300_000
 #: Bytes of training text for each part of the model.
 PART_BYTES = 1 << 24
 #: The end of a text; no word has this form.

@@ -9,6 +9,7 @@ sys.path.insert(0, str(Path(__file__).parent))
 from rows import documents
 
 from geoweave.llm import jobs, language, language_model, quality
+from geoweave.llm.samples import sample_of_each
 
 ODD = [None, "", " ", "...", "a", "É " * 50_000]
 
@@ -52,6 +53,14 @@ def test_language_of_odd_texts(spark):
     assert {r.lang_pred for r in language.with_language(documents(spark, ODD), nothing).collect()} == {"und"}
 
 
+def test_every_language_is_learned_however_many_there_are(spark):
+    # Invented languages, each with letters of its own.
+    rows = [(i, chr(0x4E00 + i % 450) * (3 + i % 7), f"l{i % 450}", "x") for i in range(450 * 40)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    sample = sample_of_each(docs, "doc_id", "lang", 2000, 25).groupBy("lang").count().collect()
+    assert len(sample) == 450 and {r["count"] for r in sample} == {25}
+
+
 def test_languages_do_not_depend_on_neighbouring_texts():
     model = language.fit([b"the cat and the dog", b"le chat et le chien"] * 10, ["en", "fr"] * 10)
     texts = [b"ab", b"the dog", b"", b"a", b"le", b"the", b"ab", b""]
