@@ -38,6 +38,7 @@ def sample_of_each(rows: DataFrame, key: str, by: str, most: int, least: int) ->
     share = max(least, most // max(1, sizes.count()))
     # Far more than needed would be chance; the rank then cuts exactly.
     enough = share + 6 * share**0.5
-    drawn = rows.join(sizes, by).where(_draw(key) * F.col("_size") < enough)
+    # One row for each value, and a model of all values has to fit the driver anyway.
+    drawn = rows.join(F.broadcast(sizes), by).where(_draw(key) * F.col("_size") < enough)
     order = Window.partitionBy(by).orderBy(_draw(key), key)
     return drawn.withColumn("_rank", F.row_number().over(order)).where(F.col("_rank") <= share).select(*rows.columns)
