@@ -11,14 +11,13 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Iterable, Iterator
-from concurrent.futures import ThreadPoolExecutor, wait
-from concurrent.futures import TimeoutError as FutureTimeout
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from geoweave.operators.calls import CallFailed, NoAnswer, TimedCalls
 from geoweave.operators.joins import left_join_by_key
 from geoweave.sources.parquet import path_exists
 from geoweave.storage import scratch_path, store
@@ -127,25 +126,32 @@ def _first(candidates: Iterable[Candidate]) -> tuple[float | None, float | None]
     return (None, None) if best is None else (best[1], best[2])
 
 
+class _FirstAnswer:
+    """A resolver that gives only its first candidate."""
+
+    def __init__(self, resolver: Resolver):
+        self.resolver = resolver
+        self.close = getattr(resolver, "close", None)
+
+    def __call__(self, query: str, timeout: float) -> tuple[float | None, float | None]:
+        return _first(self.resolver(query, timeout))
+
+
 def _resolve_partitions(
     resolver_factory: Callable[[], Resolver], timeout: float
 ) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        resolver = resolver_factory()
-        pool = ThreadPoolExecutor(max_workers=1)
+        calls = TimedCalls(lambda: _FirstAnswer(resolver_factory()))
         try:
             for batch in batches:
                 lats, lngs = [], []
                 for query in batch[KEY]:
                     lat = lng = None
-                    future = pool.submit(resolver, query, timeout)
                     try:
-                        lat, lng = _first(future.result(timeout=timeout))
-                    except FutureTimeout:
+                        lat, lng = calls.call(query, timeout, timeout=timeout)
+                    except NoAnswer:
                         log.warning("geocoder gave no answer within %.1fs for %r", timeout, query)
-                        # The next call waits for this one, or more calls would run than allowed.
-                        wait([future])
-                    except Exception as exc:
+                    except CallFailed as exc:
                         log.warning("geocoder failed for %r: %s", query, exc)
                     lats.append(lat)
                     lngs.append(lng)
@@ -157,10 +163,7 @@ def _resolve_partitions(
                     }
                 )
         finally:
-            pool.shutdown()
-            close = getattr(resolver, "close", None)
-            if callable(close):
-                close()
+            calls.close()
 
     return run
 
@@ -174,13 +177,13 @@ def resolve_queries(
 ) -> DataFrame:
     """Resolve distinct keys through an external geocoder; the result is a gazetteer.
 
-    ``resolver_factory`` runs once per task and returns a callable
+    ``resolver_factory`` runs once per task, and again after a late call. It returns a callable
     ``resolver(query, timeout)`` giving ``(result_rank, lat, lng)``
     candidates. Each distinct non-null key is resolved once; a miss, an
     error or no answer within ``timeout`` seconds is logged and gives null.
     ``parallelism`` is the number of tasks and caps the calls that run at once.
-    A late call is waited for before its task makes the next one, so a resolver
-    should end its calls soon after the ``timeout`` it is given.
+    Calls run in a process beside their task; a late one is ended with its process,
+    so a call that never returns costs no more than ``timeout``.
     The answers are written to the shared checkpoint folder before they are
     returned, so later actions never call the geocoder again.
     """

@@ -19,13 +19,14 @@ from geoweave.operators import geocode as geo
 from geoweave.operators import hotels as hotel_ops
 from geoweave.operators import weather as weather_ops
 from geoweave.operators.joins import left_join_by_key
+from geoweave.operators.similar import closest_known, same_places
 from geoweave.operators.versions import merge_deliveries
 from geoweave.plans import enrich, reports
 from geoweave.schema import HOTEL_COLUMNS, WEATHER_COLUMNS
 from geoweave.sources.csv import audit_csv_lines, parse_csv_lines
 from geoweave.sources.parquet import read_partitioned, write_partitioned
 from geoweave.sources.tables import read_table
-from geoweave.storage import materialise, scratch_path
+from geoweave.storage import Successor, materialise, scratch_path
 
 
 def _hotels(spark, tables):
@@ -147,6 +148,15 @@ def geocode_misses(spark: SparkSession, tables: str) -> DataFrame:
     return reports.lookup_misses(_hotels(spark, tables), _gazetteer(spark, tables), _countries(spark, tables))
 
 
+def geocode_closest_known_key(spark: SparkSession, tables: str) -> DataFrame:
+    """Keys without an answer, with the closest key that has one and its position, so that misspelled addresses get a place."""
+    gazetteer = _gazetteer(spark, tables)
+    found = closest_known(geocode_misses(spark, tables), gazetteer)
+    return geo.lookup_coordinates(found, gazetteer.withColumnRenamed(geo.KEY, "known_query"), "known_query").select(
+        "query", "known_query", "edits", "lat", "lng"
+    )
+
+
 def geocode_cache_upsert(spark: SparkSession, tables: str) -> DataFrame:
     """A new lookup cache fed by two batches: the typed hotels, then the CSV feed."""
     countries = _countries(spark, tables)
@@ -192,12 +202,18 @@ def hotel_id_conflicts(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def hotel_version_history(spark: SparkSession, tables: str) -> DataFrame:
-    """Every version of each hotel: the typed table first, then the files of the CSV feed merged in."""
+    """Every version of each hotel: the typed table begins the history, and the feed's files are merged into it."""
     columns = HOTEL_COLUMNS[1:]
     first = _hotels(spark, tables).withColumn("src_file", F.lit(None).cast("string"))
     feed = parse_csv_lines(read_table(spark, tables, "hotel_lines"), keep=("src_file", "line_no", "line_id"))
-    history = merge_deliveries(None, first, columns)
-    return merge_deliveries(history, feed, columns, order=("line_no", "line_id"))
+    table = Successor("hotel-versions")
+    history = table.store(merge_deliveries(None, first, columns))
+    return table.store(merge_deliveries(history, feed, columns, order=("line_no", "line_id")))
+
+
+def hotel_duplicate_groups(spark: SparkSession, tables: str) -> DataFrame:
+    """Current hotels grouped with those of the same name and place, so that each real hotel counts once."""
+    return same_places(hotel_version_history(spark, tables).where(F.col("valid_to").isNull()))
 
 
 def adaptive_cell_split(spark: SparkSession, tables: str, capacity: int = 200) -> DataFrame:

@@ -1,8 +1,11 @@
+import os
 import time
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
+from geoweave.operators.calls import NoAnswer, TimedCalls
 from geoweave.operators.geocode import (
     first_candidates,
     lookup_coordinates,
@@ -78,16 +81,32 @@ def test_first_candidate_and_no_fan_out(spark):
     ]
 
 
-def test_resolver_outcomes_and_one_call_per_key(spark):
-    calls = spark.sparkContext.accumulator(0)
+@pytest.fixture
+def note(scratch):
+    """Leaves a trace of a call, which may run in any process."""
+
+    def leave(name):
+        with open(f"{scratch}/{name}", "a") as file:
+            file.write("x")
+
+    return leave
+
+
+def noted(folder):
+    return {name: len(open(f"{folder}/{name}").read()) for name in os.listdir(folder)}
+
+
+def test_resolver_outcomes_and_one_call_per_key(spark, scratch, note):
 
     def factory():
         def resolve(query, timeout):
-            """Made-up answers: one hit, a miss, an error and a slow call."""
-            calls.add(1)
-            if query == "slow":
-                time.sleep(timeout + 1)
-                return [(1, 1.0, 1.0)]
+            """Made-up answers: a hit, a miss, an error, calls that never end and a crash."""
+            note(query)
+            if query.startswith("stuck"):
+                while True:
+                    time.sleep(60)
+            if query == "crash":
+                os._exit(1)
             if query == "boom":
                 raise RuntimeError("service error")
             if query == "hit":
@@ -97,11 +116,36 @@ def test_resolver_outcomes_and_one_call_per_key(spark):
         return resolve
 
     keys_df = spark.createDataFrame(
-        [("hit",), ("hit",), ("miss",), ("boom",), ("slow",), (None,), ("hit",)], "query string"
+        [("hit",), ("hit",), ("miss",), ("boom",), ("stuck",), ("stuck 2",), ("crash",), (None,), ("hit",)], "query string"
     )
-    got = {r.query: (r.lat, r.lng) for r in resolve_queries(keys_df, factory, parallelism=2, timeout=0.5).collect()}
-    assert got == {"hit": (3.5, 4.5), "miss": (None, None), "boom": (None, None), "slow": (None, None)}
-    assert calls.value == 4
+    for parallelism in (2, 1):
+        begun = time.monotonic()
+        got = {r.query: (r.lat, r.lng) for r in resolve_queries(keys_df, factory, parallelism=parallelism, timeout=0.5).collect()}
+        assert time.monotonic() - begun < 30
+        nothing = dict.fromkeys(["miss", "boom", "stuck", "stuck 2", "crash"], (None, None))
+        assert got == {"hit": (3.5, 4.5), **nothing}
+    assert noted(scratch) == dict.fromkeys(got, 2)
+
+
+def test_a_late_call_ends_before_the_next_begins(scratch, note):
+    def factory():
+        def call(name):
+            note(f"{name} begins")
+            time.sleep({"late": 1.5, "quick": 0}[name])
+            note(f"{name} ends")
+            return name
+
+        return call
+
+    calls = TimedCalls(factory)
+    with pytest.raises(NoAnswer):
+        calls.call("late", timeout=0.3)
+    assert calls.call("quick", timeout=5) == "quick"
+    time.sleep(1.5)
+    calls.close()
+    assert set(noted(scratch)) == {"late begins", "quick begins", "quick ends"}
+    with pytest.raises(RuntimeError, match="no key"):
+        TimedCalls(lambda: {}["no key"]).call(timeout=5)
 
 
 def test_cache_upsert_resolves_each_key_once(spark, scratch):
@@ -126,21 +170,10 @@ def test_hotel_ddl_has_seven_columns():
     assert HOTEL_DDL.count(",") == 6
 
 
-def test_parallelism_caps_the_tasks_calling_the_geocoder(spark):
-    from pyspark import AccumulatorParam, TaskContext
-
-    class SetParam(AccumulatorParam):
-        def zero(self, value):
-            return set()
-
-        def addInPlace(self, a, b):
-            return a | b
-
-    partitions = spark.sparkContext.accumulator(set(), SetParam())
-
+def test_parallelism_caps_the_tasks_calling_the_geocoder(spark, scratch, note):
     def factory():
         def resolve(query, timeout):
-            partitions.add({TaskContext.get().partitionId()})
+            note(TaskContext.get().partitionId())
             return [(1, 1.0, 1.0)]
 
         return resolve
@@ -148,4 +181,4 @@ def test_parallelism_caps_the_tasks_calling_the_geocoder(spark):
     keys_df = spark.range(200).selectExpr("concat('key-', CAST(id AS STRING)) AS query")
     answers = resolve_queries(keys_df, factory, parallelism=3)
     assert answers.count() == 200
-    assert 1 <= len(partitions.value) <= 3
+    assert 1 <= len(noted(scratch)) <= 3 and sum(noted(scratch).values()) == 200
