@@ -18,9 +18,10 @@ from geoweave.functions.geohash import (
 )
 from geoweave.operators.cells import daily_cell_average, join_by_cell
 from geoweave.operators.geocode import lookup_coordinates, lookup_key, with_country_name, with_lookup_key
-from geoweave.operators.hotels import repairable
+from geoweave.operators.hotels import located, repairable
 from geoweave.operators.joins import left_join_by_key
-from geoweave.operators.nearest import nearest_stations
+from geoweave.operators.nearest import distance_km, nearest_stations
+from geoweave.operators.stations import STATION, station_days, with_difference
 from geoweave.schema import DATE_COLUMNS, HOTEL_COLUMNS
 from geoweave.sources.parquet import date_condition
 from geoweave.storage import materialise
@@ -416,32 +417,38 @@ def output_delta(before: DataFrame, after: DataFrame) -> DataFrame:
 def station_bias(weather: DataFrame) -> DataFrame:
     """How far each weather station reads from the others in its cell.
 
-    A station is a (lat, lng) pair with a cell. Its value for a day is the mean of
-    its valid °C readings, and its difference that value minus the mean of the
-    other stations' values, each station weighing once. ``days`` counts the
-    differences; ``mean_diff_c`` and ``max_abs_diff_c`` are null without any.
+    ``days`` counts the differences of ``with_difference``; ``mean_diff_c`` and
+    ``max_abs_diff_c`` are null without any.
     """
-    valid = F.when(~F.isnan("avg_tmpr_c"), F.col("avg_tmpr_c"))
-    values = (
-        weather.groupBy("lat", "lng", *DATE_COLUMNS).agg(F.avg(valid).alias("_value"))
-        .withColumn("geohash", geohash("lat", "lng", 4))
-        .where(F.col("geohash").isNotNull())
-    )
-    cell_day = Window.partitionBy("geohash", *DATE_COLUMNS)
-    others = F.count("_value").over(cell_day) - 1
-    rest = F.sum("_value").over(cell_day) - F.col("_value")
-    difference = F.when(others > 0, F.col("_value") - F.try_divide(rest, others))
     return (
-        values.withColumn("_difference", difference)
-        .groupBy("lat", "lng", "geohash")
+        with_difference(station_days(weather))
+        .groupBy(*STATION)
         .agg(
-            F.count("_difference").alias("days"),
-            F.avg("_difference").alias("mean_diff_c"),
-            F.max(F.abs("_difference")).alias("max_abs_diff_c"),
+            F.count("difference").alias("days"),
+            F.avg("difference").alias("mean_diff_c"),
+            F.max(F.abs("difference")).alias("max_abs_diff_c"),
         )
     )
 
 
+def position_conflicts(hotels: DataFrame, gazetteer: DataFrame, countries: DataFrame, far_km: float = 50.0) -> DataFrame:
+    """Located hotel rows whose position is unusable or far from their address.
+
+    ``reason`` is 'unusable' for a coordinate that is NaN or out of range, and 'far' if
+    the position of the address, its lookup key's first candidate, is more than ``far_km``
+    away. ``distance_km`` is null if either position is missing or unusable.
+    """
+    keyed = with_lookup_key(located(hotels.select(*HOTEL_COLUMNS)), countries)
+    found = lookup_coordinates(keyed, gazetteer).withColumnsRenamed({"lat": "address_lat", "lng": "address_lng"})
+    # NaN is greater than any number, so it lies outside.
+    usable = lambda lat, lng: F.col(lat).between(-90, 90) & F.col(lng).between(-180, 180)
+    apart = distance_km("latitude", "longitude", "address_lat", "address_lng")
+    apart = F.when(usable("latitude", "longitude") & usable("address_lat", "address_lng"), apart)
+    reason = F.when(~usable("latitude", "longitude"), "unusable").when(F.col("distance_km") > far_km, "far")
+    rows = found.withColumn("distance_km", apart).withColumn("reason", reason).where(F.col("reason").isNotNull())
+    return rows.select(*HOTEL_COLUMNS, "reason", "address_lat", "address_lng", "distance_km")
+
+
 def nearest_station_weather(union: DataFrame, weather: DataFrame) -> DataFrame:
     """Each hotel's temperature on each day, at the nearest station that has one.
 

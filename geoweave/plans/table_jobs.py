@@ -10,6 +10,8 @@ under the shared checkpoint folder and return what they wrote, read back.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +19,8 @@ from geoweave.functions.geohash import geohash
 from geoweave.operators import cells as cell_ops
 from geoweave.operators import geocode as geo
 from geoweave.operators import hotels as hotel_ops
+from geoweave.operators import stations as station_ops
+from geoweave.operators import summaries
 from geoweave.operators import weather as weather_ops
 from geoweave.operators.joins import left_join_by_key
 from geoweave.operators.similar import closest_known, same_places
@@ -216,6 +220,11 @@ def hotel_duplicate_groups(spark: SparkSession, tables: str) -> DataFrame:
     return same_places(hotel_version_history(spark, tables).where(F.col("valid_to").isNull()))
 
 
+def hotel_position_conflicts(spark: SparkSession, tables: str) -> DataFrame:
+    """Located hotels whose coordinates are unusable or contradict their address, which the repair leaves as they are."""
+    return reports.position_conflicts(_hotels(spark, tables), _gazetteer(spark, tables), _countries(spark, tables))
+
+
 def adaptive_cell_split(spark: SparkSession, tables: str, capacity: int = 200) -> DataFrame:
     """Cells split until each holds at most ``capacity`` located hotels, for skew-aware layout."""
     return cell_ops.adaptive_cells(hotel_ops.located(_hotels(spark, tables)), capacity)
@@ -389,6 +398,25 @@ def cell_weather_coverage(spark: SparkSession, tables: str) -> DataFrame:
     return weather_ops.cell_weather_coverage(_weather(spark, tables))
 
 
+def weather_station_shift(spark: SparkSession, tables: str) -> DataFrame:
+    """The day on which each weather station began to read differently from its neighbours."""
+    return station_ops.station_shifts(_weather(spark, tables))
+
+
+def daily_cell_average_adjusted(spark: SparkSession, tables: str) -> DataFrame:
+    """Daily temperature of each cell, whichever of its stations reported; the stations' errors are stored too."""
+    return station_ops.adjusted_daily_average(_weather(spark, tables))[0]
+
+
+def weather_period_summary(
+    spark: SparkSession, tables: str, first: dt.date = dt.date(2016, 8, 20), last: dt.date = dt.date(2016, 10, 5)
+) -> DataFrame:
+    """Temperatures of each region in a period, answered from daily summaries that are stored first."""
+    path = scratch_path(spark, "daily-summaries")
+    summaries.add_readings(_weather(spark, tables), path, "all")
+    return summaries.summarise_period(spark, path, first, last)
+
+
 def weather_station_bias(spark: SparkSession, tables: str) -> DataFrame:
     """Each weather station compared with the others in its cell, to find faulty ones."""
     return reports.station_bias(_weather(spark, tables))
