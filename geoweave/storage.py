@@ -19,14 +19,25 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared scratch folder: the checkpoint folder, else one in the session's warehouse."""
+    """The shared scratch folder: the checkpoint folder, else one in the session's warehouse.
+
+    On a cluster, a warehouse on the machine's own disk can't be shared, so it is refused.
+    """
     context = spark.sparkContext
     if not context.getCheckpointDir():
+        configured = context.getConf().get("spark.checkpoint.dir")
         warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
-        context.setCheckpointDir(context.getConf().get("spark.checkpoint.dir") or f"{warehouse}/_scratch")
+        if not configured and only_here(context.master, warehouse):
+            raise ValueError(f"set spark.checkpoint.dir to a folder that all executors reach; {warehouse} is on one machine")
+        context.setCheckpointDir(configured or f"{warehouse}/_scratch")
     return context.getCheckpointDir()
 
 
+def only_here(master: str, folder: str) -> bool:
+    """Whether executors of this master could write to the folder without the others seeing it."""
+    return not master.startswith("local") and folder.startswith("file:")
+
+
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A new, unused folder name under the shared checkpoint folder."""
     return f"{checkpoint_root(spark).rstrip('/')}/{label}-{uuid.uuid4().hex}"
