@@ -21,17 +21,27 @@ from geoweave.storage import store
 
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Drop the documents that the quality model rejects."""
+    """Drop the documents that the quality model rejects.
+
+    Null and empty texts are scored like any others, and repeated rows alike.
+    """
     return quality.keep_good(docs, train_quality_model(docs, read_table(spark, tables, "labels")), GOOD)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Keep one document of each group of near-duplicates."""
+    """Keep one document of each group of near-duplicates.
+
+    All texts without words, null ones too, are one group. A repeated row stays once;
+    documents without an id all stay.
+    """
     return simhash.keep_one_of_each_group(docs)
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Leave every passage only in the first document that has it."""
+    """Leave every passage only in the first document that has it.
+
+    A document may become empty, but none goes. Null texts stay null.
+    """
     kept = repeats.remove_repeats(docs, spans_column=None)
     if "n_chars" in docs.columns:
         kept = kept.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
@@ -39,12 +49,15 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, tables: str) ->
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Drop the documents that hold a passage of the benchmark."""
+    """Drop the documents that hold a passage of the benchmark. Null and empty texts hold none."""
     return decontaminate.remove_contaminated(docs, read_table(spark, tables, "benchmark"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Give every document its place in a training sequence, with the bytes that stand there."""
+    """Give every document its place in a training sequence, with the bytes that stand there.
+
+    A null or empty text takes one token, its end.
+    """
     return packing.pack(docs, with_bytes=True)
 
 
