@@ -1,10 +1,13 @@
 """The nearest weather station of every point on every day.
 
-Stations are dealt to nested cubes around the unit sphere, where neither the poles
-nor the 180 degree line are borders. From the whole sphere down to cubes of about
-200 metres, each point keeps only the cubes that may hold its nearest station of the
-day: those that begin no farther away than the nearest station known so far. Every
-step is a join by day and cube, and a point follows a few cubes whatever the number of
+Stations hardly change from day to day, so each point's closest few are found once,
+whatever the number of days. On most days one of them has a reading. Only for the other
+days is the nearest station searched among those of the day.
+
+Both searches deal the stations to nested cubes around the unit sphere, where neither
+the poles nor the 180 degree line are borders. From the whole sphere down to cubes of
+about 200 metres, each point keeps only the cubes that may hold one of its stations.
+Every step is a join by cube, and a point follows a few cubes whatever the number of
 stations.
 """
 
@@ -13,13 +16,19 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from geoweave.storage import materialise
+
 EARTH_KM = 6371.0
 #: Stations this much farther away than the nearest one count as equally near.
 TIE_KM = 0.001
+#: Where stations of a tie may begin, as a part of the radius, with room for rounding.
+SLACK = 1.1 * TIE_KM / EARTH_KM
 #: Halvings of the cube around the sphere, step by step.
 LEVELS = (2, 4, 6, 8, 10, 12, 14, 16)
 #: Up to here, cubes that meet the sphere are few enough to broadcast those of every day.
 BROADCAST_LEVEL = 4
+#: Stations looked up around each point before days are considered.
+NEIGHBOURS = 8
 _AXES = ("x", "y", "z")
 
 
@@ -46,59 +55,83 @@ def _length(parts: list[Column]) -> Column:
     return F.sqrt(sum((p * p for p in parts[1:]), parts[0] * parts[0]))
 
 
-def nearest_stations(points: DataFrame, stations: DataFrame) -> DataFrame:
-    """(latitude, longitude, day, lat, lng, distance_km): each point's station on each day.
+def _around(points: DataFrame, stations: DataFrame, by: list[str], wanted: int) -> DataFrame:
+    """Each point's stations up to a distance that holds at least ``wanted`` of them.
 
-    ``points`` has distinct positions ``latitude`` and ``longitude``; ``stations`` has a
-    stored row per ``day``, ``lat`` and ``lng``. Of stations at most a metre farther
-    away than the nearest, the one with the smallest ``lat``, then ``lng``, is taken.
-    Days are those of ``stations``; they are bounded by the calendar.
+    ``points`` has ``latitude``, ``longitude`` and the columns ``by``, which a point shares
+    with its stations. Added to both sides' columns are ``distance_km`` and ``complete_km``:
+    no station up to there is missing. It is null where all stations are given.
     """
-    days = sorted(r.day for r in stations.select("day").distinct().collect())
-    placed = stations.select("day", "lat", "lng", *[c.alias(v) for v, c in on_sphere("lat", "lng").items()])
-    here = ["latitude", "longitude", "day"]
+    here = ["latitude", "longitude", *by]
+    placed = stations.withColumns(on_sphere("lat", "lng"))
     found = points.select(
-        "latitude",
-        "longitude",
-        F.explode(F.array(*map(F.lit, days)).cast("array<date>")).alias("day"),
+        *here,
         *[c.alias(f"p{v}") for v, c in on_sphere("latitude", "longitude").items()],
         *[F.lit(0).cast("bigint").alias(f"c{v}") for v in _AXES],
     )
-    # Where stations of a tie may begin, with room for rounding.
-    slack = 1.1 * TIE_KM / EARTH_KM
     above = 0
     for level in LEVELS:
         width = 2.0 / (1 << level)
-        cubes = (
-            placed.withColumns(_cube(level))
-            .groupBy("day", *[F.col(f"c{v}").alias(f"n{v}") for v in _AXES])
-            .agg(F.min(F.struct(*_AXES)).alias("one"))
-        )
+        cubes = placed.withColumns(_cube(level)).groupBy(*by, *[F.col(f"c{v}").alias(f"n{v}") for v in _AXES])
+        cubes = cubes.agg(F.count("*").alias("_held"))
         cubes = cubes.withColumns({f"c{v}": F.shiftright(f"n{v}", level - above) for v in _AXES})
         if level <= BROADCAST_LEVEL:
             cubes = F.broadcast(cubes)
-        start = [F.col(f"n{v}") * width - 1 for v in _AXES]
-        gaps = [
-            F.greatest(low - F.col(f"p{v}"), F.col(f"p{v}") - low - width, F.lit(0.0))
-            for v, low in zip(_AXES, start, strict=True)
-        ]
-        known = _length([F.col(f"one.{v}") - F.col(f"p{v}") for v in _AXES])
-        nearest = F.min(known).over(Window.partitionBy(*here))
+        start = {v: F.col(f"n{v}") * width - 1 - F.col(f"p{v}") for v in _AXES}
+        begin = _length([F.greatest(low, -low - width, F.lit(0.0)) for low in start.values()])
+        end = _length([F.greatest(-low, low + width) for low in start.values()])
+        nearer = Window.partitionBy(*here).orderBy("_end")
+        enough = F.when(F.col("_nearer") >= wanted, F.col("_end"))
         found = (
-            found.join(cubes, ["day", *[f"c{v}" for v in _AXES]])
-            .withColumn("_nearest", nearest)
-            .where(_length(gaps) <= F.col("_nearest") + slack)
-            .select(*here, *[f"p{v}" for v in _AXES], *[F.col(f"n{v}").alias(f"c{v}") for v in _AXES])
+            found.join(cubes, [*by, *[f"c{v}" for v in _AXES]])
+            .withColumns({"_begin": begin, "_end": end})
+            .withColumn("_nearer", F.sum("_held").over(nearer))
+            .withColumn("_reach", F.min(enough).over(Window.partitionBy(*here)))
+            .where(F.col("_reach").isNull() | (F.col("_begin") <= F.col("_reach") + SLACK))
+            .select(*here, "_reach", *[f"p{v}" for v in _AXES], *[F.col(f"n{v}").alias(f"c{v}") for v in _AXES])
         )
         above = level
     last = placed.withColumns(_cube(above)).drop(*_AXES)
-    near = found.join(last, ["day", *[f"c{v}" for v in _AXES]]).select(
-        *here, "lat", "lng", distance_km("latitude", "longitude", "lat", "lng").alias("distance_km")
+    return (
+        found.join(last, [*by, *[f"c{v}" for v in _AXES]])
+        .withColumn("distance_km", distance_km("latitude", "longitude", "lat", "lng"))
+        .withColumn("complete_km", 2 * EARTH_KM * F.asin(F.least(F.col("_reach") / 2, F.lit(1.0))))
+        .select(*here, *[c for c in stations.columns if c not in by], "distance_km", "complete_km")
     )
+
+
+def _nearest(near: DataFrame) -> DataFrame:
+    """The nearest station of every point and day in ``near``, where no nearer one can be missing."""
+    here = ["latitude", "longitude", "day"]
     return (
         near.withColumn("_nearest", F.min("distance_km").over(Window.partitionBy(*here)))
         .where(F.col("distance_km") <= F.col("_nearest") + TIE_KM)
+        .where(F.col("complete_km").isNull() | (F.col("_nearest") <= F.col("complete_km")))
         .groupBy(*here)
         .agg(F.min(F.struct("lat", "lng", "distance_km")).alias("_station"))
         .select(*here, "_station.*")
     )
+
+
+def nearest_stations(points: DataFrame, stations: DataFrame, neighbours: int = NEIGHBOURS) -> DataFrame:
+    """(latitude, longitude, day, lat, lng, distance_km): each point's station on each day.
+
+    ``points`` has distinct positions ``latitude`` and ``longitude``; ``stations`` has a
+    stored row per ``day``, ``lat`` and ``lng``. Of stations at most a metre farther
+    away than the nearest, the one with the smallest ``lat``, then ``lng``, is taken.
+    Days are those of ``stations``; they are bounded by the calendar. ``neighbours``, the
+    stations first looked up around a point, changes the work but not the result.
+    """
+    # A station's days are bounded by the calendar too.
+    reporting = stations.groupBy("lat", "lng").agg(F.collect_set("day").alias("_days"))
+    near = _around(points, materialise(reporting), [], neighbours)
+    known = materialise(_nearest(near.withColumn("day", F.explode("_days"))))
+
+    days = sorted(r.day for r in stations.select("day").distinct().collect())
+    answered = known.groupBy("latitude", "longitude").agg(F.collect_set("day").alias("_answered"))
+    every_day = F.array(*map(F.lit, days)).cast("array<date>")
+    open_days = F.array_except(every_day, F.coalesce("_answered", F.array().cast("array<date>")))
+    rest = points.join(answered, ["latitude", "longitude"], "left").select(
+        "latitude", "longitude", F.explode(open_days).alias("day")
+    )
+    return known.unionByName(_nearest(_around(materialise(rest), stations.select("day", "lat", "lng"), ["day"], 1)))
