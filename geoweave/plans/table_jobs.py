@@ -22,6 +22,7 @@ from geoweave.operators import hotels as hotel_ops
 from geoweave.operators import stations as station_ops
 from geoweave.operators import summaries
 from geoweave.operators import weather as weather_ops
+from geoweave.operators.forecast import forecast
 from geoweave.operators.joins import left_join_by_key
 from geoweave.operators.similar import closest_known, same_places
 from geoweave.operators.versions import merge_deliveries
@@ -420,3 +421,9 @@ def weather_period_summary(
 def weather_station_bias(spark: SparkSession, tables: str) -> DataFrame:
     """Each weather station compared with the others in its cell, to find faulty ones."""
     return reports.station_bias(_weather(spark, tables))
+
+
+def hotel_temperature_forecast(spark: SparkSession, tables: str, first: dt.date = dt.date(2016, 10, 18)) -> DataFrame:
+    """The temperature of every cell with hotels on each day of the two weeks from ``first`` on."""
+    cells = _union(spark, tables).select("geohash").where(F.col("geohash").isNotNull())
+    return forecast(_weather(spark, tables), cells, first)
