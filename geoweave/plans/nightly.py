@@ -4,9 +4,11 @@ New hotels add to the earlier ones, and new readings may belong to any day. Both
 arrive as file streams, joined to a single one, so Spark's checkpoint records which
 files were taken in and a stopped run is repeated with the same files.
 
-The state folder keeps each batch's hotels, already geocoded, and its sums of
-readings, under the batch's number. A batch replaces only what it stored itself and
-rebuilds whole day partitions from all batches, so repeating it changes nothing.
+The state folder keeps each batch's hotels, already geocoded, the totals of every day
+that the batch had readings of, and the cells it was the first to have readings of, all
+under the batch's number. A batch replaces only what it stored itself, so repeating it
+changes nothing. New readings lead only to the days they belong to. New hotels lead to
+every day on which their cells have readings, because each of those gets new rows.
 
     python -m geoweave.plans.nightly --hotels /landing/hotels --readings /landing/weather \\
       --gazetteer /tables/geocode_results --countries /tables/country_codes \\
@@ -29,11 +31,14 @@ from geoweave.sources.parquet import overwrite_partitions, replace_partitions
 from geoweave.storage import materialise
 from geoweave.streaming.hotels import read_hotel_csv_stream, undated_rows
 from geoweave.streaming.weather import (
-    PARTS_SCHEMA,
+    add_cells,
     add_part,
     averages_of_days,
     read_readings_stream,
+    seen_cells,
     start_batches,
+    stored_days,
+    totals_of_days,
 )
 
 
@@ -52,38 +57,38 @@ def bring_up_to_date(
     far, however they were divided into runs. Only new hotels are geocoded, and day
     partitions without changed rows keep their files.
     """
-    hotel_state, parts = f"{state.rstrip('/')}/hotels", f"{state.rstrip('/')}/parts"
+    hotel_state, parts, seen = (f"{state.rstrip('/')}/{x}" for x in ("hotels", "parts", "cells"))
+    made: dict[tuple, list[str]] = {}
+    cell = geohash_from_code("_code", 4).alias("geohash")
+
+    def days_with(cells: DataFrame, totals: DataFrame) -> set[tuple]:
+        """Days that have readings in one of the cells. Days are bounded by the calendar, cells by 32^4."""
+        met = totals.select(*DATE_COLUMNS, cell).join(F.broadcast(cells), "geohash", "left_semi")
+        return {tuple(r) for r in met.select(*DATE_COLUMNS).distinct().collect()}
 
     def sink(batch: DataFrame, number: int) -> None:
         placed = hotels_union(batch.where("_is_hotel").select(*HOTEL_COLUMNS), gazetteer, countries)
         placed.write.mode("overwrite").parquet(f"{hotel_state}/batch={number}")
-        add_part(batch.where("NOT _is_hotel"), parts, number)
+        read_days = add_part(batch.where("NOT _is_hotel"), parts, number, made)
 
         known = spark.read.schema(f"{HOTEL_DDL}, geohash STRING, batch INT").parquet(hotel_state)
-        # At most 32^4 cells and the null cell.
-        hotel_cells = materialise(
-            known.groupBy("geohash").agg(F.min("batch").alias("oldest"), F.max("batch").alias("newest"))
-        )
-        cell_days = materialise(
-            spark.read.schema(PARTS_SCHEMA).parquet(parts)
-            .where(F.col("_code").isNotNull())
-            .groupBy(*DATE_COLUMNS, geohash_from_code("_code", 4).alias("geohash"))
-            .agg(F.min("batch").alias("since"), F.max("batch").alias("latest"))
-        )
-        changed = cell_days.join(F.broadcast(hotel_cells), "geohash").where(
-            (F.col("latest") == number) | (F.col("newest") == number)
-        )
-        # Bounded by the calendar.
-        days = [tuple(r) for r in changed.select(*DATE_COLUMNS).distinct().collect()]
-        if days:
-            daily = averages_of_days(spark, parts, days).where(F.col("geohash").isNotNull())
+        came = materialise(known.where(F.col("batch") == number).select("geohash").distinct())
+        changed, first_read = set(), spark.createDataFrame([], "geohash string")
+        if read_days:
+            own = totals_of_days(spark, parts, read_days).where("is_new AND _code IS NOT NULL")
+            changed |= days_with(known.select("geohash").distinct(), own)
+            first_read = own.select(cell).distinct()
+        if not came.isEmpty():
+            changed |= days_with(came, totals_of_days(spark, parts, stored_days(spark, parts)))
+        if changed:
+            daily = averages_of_days(spark, parts, sorted(changed, key=str)).where(F.col("geohash").isNotNull())
             dated = left_join_by_key(known.drop("batch"), daily, "geohash").where(F.col("year").isNotNull())
             overwrite_partitions(dated.select(*RESULT_COLUMNS), output, balance=True)
 
-        read_cells = materialise(cell_days.groupBy("geohash").agg(F.min("since").alias("since")))
-        came = F.col("since").isNull() & (F.col("newest") == number)
-        went = (F.col("since") == number) & (F.col("oldest") < number)
-        if not hotel_cells.join(F.broadcast(read_cells), "geohash", "left").where(came | went).isEmpty():
+        first_read = add_cells(first_read, seen, number)
+        read_cells = seen_cells(spark, seen).select("geohash")
+        went = known.where(F.col("batch") < number).join(F.broadcast(first_read), "geohash", "left_semi")
+        if not came.join(F.broadcast(read_cells), "geohash", "left_anti").isEmpty() or not went.isEmpty():
             replace_partitions(undated_rows(known, read_cells), output, [(None, None, None)])
 
     both = hotels.select(*HOTEL_COLUMNS, F.lit(True).alias("_is_hotel")).unionByName(

@@ -73,6 +73,17 @@ def partition_path(path: str, by: Sequence[str], values: Sequence) -> str:
     return "/".join([path.rstrip("/"), *(f"{c}={v}" for c, v in zip(by, named, strict=True))])
 
 
+def partition_values(spark: SparkSession, path: str) -> list[str | None]:
+    """The values that the next partition column has below ``path``; none if it does not exist."""
+    if not path_exists(spark, path):
+        return []
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    below = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(folder)
+    names = [entry.getPath().getName() for entry in below if entry.isDirectory()]
+    values = [n.split("=", 1)[1] for n in names if "=" in n and not n.startswith((".", "_"))]
+    return [None if v == "__HIVE_DEFAULT_PARTITION__" else v for v in values]
+
+
 def replace_partitions(
     df: DataFrame, path: str, values: Iterable[Sequence], by: Sequence[str] = tuple(DATE_COLUMNS)
 ) -> None:

@@ -59,10 +59,11 @@ def temporary_tables(spark: SparkSession) -> Iterator[None]:
     finally:
         paths, _open.paths = _open.paths, outer
         for path in paths:
-            _delete(spark, path)
+            delete_folder(spark, path)
 
 
-def _delete(spark: SparkSession, path: str) -> None:
+def delete_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder; callers pass only folders that they made in this run."""
     folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
 
@@ -82,7 +83,7 @@ class Successor:
         self.path = scratch_path(spark, self.label)
         df.write.parquet(self.path)
         if before:
-            _delete(spark, before)
+            delete_folder(spark, before)
         return spark.read.schema(df.schema).parquet(self.path)
 
 

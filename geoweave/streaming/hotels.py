@@ -22,9 +22,9 @@ from pyspark.sql.streaming import StreamingQuery
 from geoweave.operators.joins import left_join_by_key
 from geoweave.plans.enrich import hotels_union
 from geoweave.schema import DATE_COLUMNS, HOTEL_COLUMNS, HOTEL_SCHEMA, RESULT_COLUMNS
-from geoweave.sources.parquet import overwrite_partitions, path_exists, replace_partitions
+from geoweave.sources.parquet import overwrite_partitions, replace_partitions
 from geoweave.storage import materialise
-from geoweave.streaming.weather import add_part, averages_of_days, start_batches
+from geoweave.streaming.weather import add_cells, add_part, averages_of_days, seen_cells, start_batches
 
 
 def read_hotel_csv_stream(
@@ -86,26 +86,19 @@ def stream_enriched_hotels(
     """
     hotels = materialise(union.select(*HOTEL_COLUMNS, "geohash"))
 
-    parts, seen = f"{daily_state}/parts", f"{daily_state}/cells"
-
-    def cells_of_batches(condition: F.Column) -> DataFrame:
-        return spark.read.schema("geohash string, batch bigint").parquet(seen).where(condition).select("geohash")
+    parts, seen, made = f"{daily_state}/parts", f"{daily_state}/cells", {}
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        days = add_part(batch, parts, batch_id)
+        days = add_part(batch, parts, batch_id, made)
         cells = spark.createDataFrame([], "geohash string")
         if days:
             daily = materialise(averages_of_days(spark, parts, days).where(F.col("geohash").isNotNull()))
             dated = left_join_by_key(hotels, daily, "geohash").where(F.col("year").isNotNull())
             overwrite_partitions(dated.select(*RESULT_COLUMNS), output, balance=True)
             cells = daily.select("geohash").distinct()
-        if path_exists(spark, seen):
-            cells = cells.join(cells_of_batches(F.col("batch") < batch_id), "geohash", "left_anti")
-        new = materialise(cells)
-        new.write.mode("overwrite").parquet(f"{seen}/batch={batch_id}")
+        new = add_cells(cells, seen, batch_id)
         if batch_id == 0 or not new.isEmpty():
-            known = cells_of_batches(F.col("batch") <= batch_id)
-            replace_partitions(undated_rows(hotels, known), output, [(None, None, None)])
+            replace_partitions(undated_rows(hotels, seen_cells(spark, seen)), output, [(None, None, None)])
 
     return start_batches(readings, sink, checkpoint, available_now, "hotel-weather-enrich")
 

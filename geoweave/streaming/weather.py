@@ -1,11 +1,11 @@
 """Daily cell averages maintained from a stream of weather readings.
 
-Readings are read as a file stream. Each micro-batch adds its own sums and
-counts per day and cell to a table of parts, in a folder of its day and batch
-number. The days it touches are then rebuilt in full from all their parts. After
-a stop the last batch is replayed: it replaces its own parts and rebuilds the
-same days, so a restart neither loses nor double-counts a reading, wherever the
-stop came.
+Readings are read as a file stream. For each day it touches, a micro-batch adds its
+own sums and counts per cell to the totals that the last batch left there, and stores
+the new totals in a folder of the day and its own number. So a day is always read from
+one folder, however many batches have touched it. After a stop the last batch is
+replayed: it starts from the same earlier totals and replaces its own, so a restart
+neither loses nor double-counts a reading, wherever the stop came.
 """
 
 from __future__ import annotations
@@ -19,12 +19,15 @@ from pyspark.sql.streaming import StreamingQuery
 
 from geoweave.functions.geohash import geohash_code, geohash_from_code
 from geoweave.schema import DATE_COLUMNS
-from geoweave.sources.parquet import overwrite_partitions, partition_path, path_exists
-from geoweave.storage import materialise, temporary_tables
+from geoweave.sources.parquet import overwrite_partitions, partition_path, partition_values, path_exists
+from geoweave.storage import delete_folder, materialise, temporary_tables
 
 CELL_KEYS = [*DATE_COLUMNS, "geohash"]
+TOTALS = ["sum_f", "n_f", "sum_c", "n_c"]
+#: Totals per cell up to a batch; ``is_new`` where that batch itself had readings.
 PARTS_SCHEMA = (
-    "_code BIGINT, sum_f DOUBLE, n_f BIGINT, sum_c DOUBLE, n_c BIGINT, year INT, month INT, day INT, batch INT"
+    "_code BIGINT, sum_f DOUBLE, n_f BIGINT, sum_c DOUBLE, n_c BIGINT, is_new BOOLEAN, "
+    "year INT, month INT, day INT, batch INT"
 )
 
 
@@ -38,34 +41,87 @@ def read_readings_stream(
     return reader.parquet(folder)
 
 
-def add_part(readings: DataFrame, parts: str, batch_id: int, precision: int = 4) -> list[tuple]:
-    """Store a batch's sums and counts per day and cell, and return its days.
+def add_part(
+    readings: DataFrame, parts: str, batch_id: int, made: dict[tuple, list[str]], precision: int = 4
+) -> list[tuple]:
+    """Add a batch's sums and counts to the totals of its days, and return those days.
 
     Storing the same batch again replaces what it stored before. The days of a
     batch are bounded by the calendar, so they are gathered on the Spark driver.
+    ``made`` notes the folders that this run wrote for each day. Those that no replay can
+    need any more are removed; folders of earlier runs stay.
     """
+    spark = readings.sparkSession
     tagged = readings.withColumn("_code", geohash_code("lat", "lng", precision))
-    sums = materialise(
+    own = materialise(
         tagged.groupBy(*DATE_COLUMNS, "_code").agg(
             F.sum("avg_tmpr_f").alias("sum_f"),
             F.count("avg_tmpr_f").alias("n_f"),
             F.sum("avg_tmpr_c").alias("sum_c"),
             F.count("avg_tmpr_c").alias("n_c"),
         )
-    )
-    overwrite_partitions(sums.withColumn("batch", F.lit(batch_id)), parts, [*DATE_COLUMNS, "batch"], balance=True)
-    return sorted(tuple(r) for r in sums.select(*DATE_COLUMNS).distinct().collect())
+    ).withColumn("is_new", F.lit(True))
+    days = [tuple(r) for r in own.select(*DATE_COLUMNS).distinct().collect()]
+    before = totals_of_days(spark, parts, days, before=batch_id).withColumn("is_new", F.lit(False))
+    totals = own.unionByName(before.select(*own.columns)).groupBy(*DATE_COLUMNS, "_code")
+    totals = totals.agg(*[F.sum(c).alias(c) for c in TOTALS], F.max("is_new").alias("is_new"))
+    overwrite_partitions(totals.withColumn("batch", F.lit(batch_id)), parts, [*DATE_COLUMNS, "batch"], balance=True)
+    for day in days:
+        written = made.setdefault(day, [])
+        written.append(partition_path(parts, [*DATE_COLUMNS, "batch"], [*day, batch_id]))
+        # A replay of this batch starts from the folder before its own.
+        while len(written) > 2:
+            delete_folder(spark, written.pop(0))
+    return days
+
+
+def totals_of_days(spark: SparkSession, parts: str, days: list[tuple], before: int | None = None) -> DataFrame:
+    """The newest totals of some days, or the newest that a batch earlier than ``before`` left."""
+    folders = []
+    for day in days:
+        stored = partition_values(spark, partition_path(parts, DATE_COLUMNS, day))
+        batches = [int(b) for b in stored if before is None or int(b) < before]
+        if batches:
+            folders.append(partition_path(parts, [*DATE_COLUMNS, "batch"], [*day, max(batches)]))
+    if not folders:
+        return spark.createDataFrame([], PARTS_SCHEMA)
+    return spark.read.schema(PARTS_SCHEMA).option("basePath", parts).parquet(*folders)
+
+
+def stored_days(spark: SparkSession, parts: str) -> list[tuple]:
+    """All days that have totals, by the names of their folders."""
+    days = [()]
+    for _ in DATE_COLUMNS:
+        days = [(*d, v) for d in days for v in partition_values(spark, partition_path(parts, DATE_COLUMNS[: len(d)], d))]
+    return [tuple(None if v is None else int(v) for v in d) for d in days]
 
 
 def averages_of_days(spark: SparkSession, parts: str, days: list[tuple], precision: int = 4) -> DataFrame:
-    """The daily cell averages of some days, from all their parts; only their folders are read."""
-    folders = [partition_path(parts, DATE_COLUMNS, day) for day in days]
-    sums = spark.read.option("basePath", parts).parquet(*folders).groupBy(*DATE_COLUMNS, "_code").agg(
-        F.try_divide(F.sum("sum_f"), F.sum("n_f")).alias("avgTempF"),
-        F.try_divide(F.sum("sum_c"), F.sum("n_c")).alias("avgTempC"),
+    """The daily cell averages of some days, from their newest totals; only their folders are read."""
+    return totals_of_days(spark, parts, days).select(
+        *DATE_COLUMNS,
+        geohash_from_code("_code", precision).alias("geohash"),
+        F.try_divide("sum_f", "n_f").alias("avgTempF"),
+        F.try_divide("sum_c", "n_c").alias("avgTempC"),
     )
-    cell = geohash_from_code("_code", precision).alias("geohash")
-    return sums.select(*DATE_COLUMNS, cell, "avgTempF", "avgTempC")
+
+
+def add_cells(cells: DataFrame, seen: str, batch_id: int) -> DataFrame:
+    """Note the cells that had no reading before this batch, and return them.
+
+    ``cells`` has distinct cells ``geohash``. Over all batches they are at most 32^4.
+    """
+    spark = cells.sparkSession
+    if path_exists(spark, seen):
+        cells = cells.join(seen_cells(spark, seen).where(F.col("batch") < batch_id), "geohash", "left_anti")
+    new = materialise(cells.select("geohash"))
+    new.write.mode("overwrite").parquet(f"{seen}/batch={batch_id}")
+    return new
+
+
+def seen_cells(spark: SparkSession, seen: str) -> DataFrame:
+    """(geohash, batch): every cell with a reading so far, and the batch that brought the first."""
+    return spark.read.schema("geohash string, batch bigint").parquet(seen)
 
 
 def start_batches(df: DataFrame, sink, checkpoint: str, available_now: bool, name: str) -> StreamingQuery:
@@ -92,10 +148,10 @@ def stream_daily_cell_averages(
     A reading arriving any time later still updates its day.
     ``stream_closed_day_averages`` is the variant that closes days.
     """
-    parts = f"{checkpoint.rstrip('/')}/parts"
+    parts, made = f"{checkpoint.rstrip('/')}/parts", {}
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        if days := add_part(batch, parts, batch_id):
+        if days := add_part(batch, parts, batch_id, made):
             overwrite_partitions(averages_of_days(spark, parts, days), output, balance=True)
 
     return start_batches(readings, sink, f"{checkpoint.rstrip('/')}/progress", available_now, "daily-cell-averages")
@@ -135,7 +191,7 @@ def stream_closed_day_averages(
     the latest ``ingested_at`` and the days still open, so it looks at no other
     day. ``finish`` publishes the open days when the input has ended.
     """
-    close = day_close(lateness)
+    close, made = day_close(lateness), {}
     late = readings.where(F.col("ingested_at") > close)
 
     late_query = (
@@ -150,7 +206,7 @@ def stream_closed_day_averages(
         batch = materialise(batch)
         clock, open_days = _progress(spark, state, batch_id - 1)
         clock = max(clock, batch.agg(F.max(F.unix_micros("ingested_at"))).first()[0] or 0)
-        open_days |= set(add_part(batch.where(F.col("ingested_at") <= close), f"{state}/parts", batch_id))
+        open_days |= set(add_part(batch.where(F.col("ingested_at") <= close), f"{state}/parts", batch_id, made))
         closed = {day for day in open_days if clock > _close_micros(day, lateness)}
         _publish(spark, state, result, closed)
         noted = spark.createDataFrame([(clock, sorted(open_days - closed))], PROGRESS)
