@@ -25,6 +25,11 @@ FOLDER = [*DATE_COLUMNS, "_part"]
 FOLDER_DDL = "year INT, month INT, day INT, _part INT"
 
 
+def _sizes(rows: DataFrame) -> DataFrame:
+    """Rows per data file, which Spark takes from the files' footers."""
+    return materialise(rows.groupBy(*DATE_COLUMNS, "_file").agg(F.count("*").alias("_rows")))
+
+
 class DeliveryTable:
     """Rows with the columns of ``schema``, the day columns included, in the folder ``path``."""
 
@@ -89,10 +94,9 @@ class DeliveryTable:
         added = self._write(rows.withColumn("_part", part), FOLDER)
         self._commit(number, folders | added)
 
-    def _files(self, folders: set[tuple]) -> DataFrame:
-        """Rows per data file, which Spark takes from the files' footers."""
-        files = self._read(folders, F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_at"))
-        return materialise(files.groupBy(*DATE_COLUMNS, "_file").agg(F.count("*").alias("_rows")))
+    def _placed(self, folders: set[tuple]) -> DataFrame:
+        """Rows with their file and their place in it."""
+        return self._read(folders, F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_at"))
 
     def merge(self, most: int = 10_000_000) -> DataFrame:
         """Merge the files of every day into as few as possible with at most ``most`` rows each.
@@ -101,7 +105,8 @@ class DeliveryTable:
         (year, month, day, readings, files_before, files_after) for every day.
         """
         last, folders = self._valid()
-        files = self._files(folders)
+        rows = self._placed(folders)
+        files = _sizes(rows)
         count = [F.sum("_rows").alias("readings"), F.count("*").alias("files")]
         before = files.groupBy(*DATE_COLUMNS).agg(*count)
         scattered = {tuple(r) for r in before.where(F.col("files") > F.ceil(F.col("readings") / most)).select(*DATE_COLUMNS).collect()}
@@ -110,13 +115,14 @@ class DeliveryTable:
             # A row's place among all rows of its day, without sorting them: that of its file, and its own in there.
             until = F.sum("_rows").over(Window.partitionBy(*DATE_COLUMNS).orderBy("_file"))
             starts = files.select("_file", (until - F.col("_rows")).alias("_start"))
-            rows = self._read(old, F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_at"))
+            # Spark lists folders one by one, so they are listed again only to leave some out.
+            rows = rows if old == folders else self._placed(old)
             placed = left_join_by_key(rows, starts, "_file").withColumns(
                 {"_piece": F.floor((F.col("_start") + F.col("_at")) / most), "_part": F.lit(last + 1)}
             )
             folders = (folders - old) | self._write(placed, [*DATE_COLUMNS, "_piece"], most)
             self._commit(last + 1, folders)
-        after = self._files(folders).groupBy(*DATE_COLUMNS).agg(*count) if scattered else before
+        after = _sizes(self._placed(folders)).groupBy(*DATE_COLUMNS).agg(*count) if scattered else before
         both = before.withColumn("_before", F.lit(True)).unionByName(after.withColumn("_before", F.lit(False)))
         return both.groupBy(*DATE_COLUMNS).agg(
             F.max(F.when(~F.col("_before"), F.col("readings"))).alias("readings"),
