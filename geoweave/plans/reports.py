@@ -20,7 +20,7 @@ from geoweave.operators.cells import daily_cell_average, join_by_cell
 from geoweave.operators.geocode import lookup_coordinates, lookup_key, with_country_name, with_lookup_key
 from geoweave.operators.hotels import located, repairable
 from geoweave.operators.joins import left_join_by_key
-from geoweave.operators.nearest import distance_km, nearest_stations
+from geoweave.operators.nearest import day_bits, distance_km, has_day, nearest_by_days, numbered_days
 from geoweave.operators.stations import STATION, station_days, with_difference
 from geoweave.schema import DATE_COLUMNS, HOTEL_COLUMNS
 from geoweave.sources.parquet import date_condition
@@ -457,17 +457,29 @@ def nearest_station_weather(union: DataFrame, weather: DataFrame) -> DataFrame:
     Cells are no borders here, and the nearest station is taken however far it is.
     """
     usable = weather.where(_valid("avg_tmpr_f") & _valid("avg_tmpr_c") & geohash_code("lat", "lng", 4).isNotNull())
-    stations = materialise(
+    values = materialise(
         usable.groupBy("lat", "lng", F.make_date(*DATE_COLUMNS).alias("day")).agg(
             F.avg("avg_tmpr_f").alias("avgTempF"), F.avg("avg_tmpr_c").alias("avgTempC")
         )
     )
+    days = numbered_days(values)
+    # A row per station: its days are bounded by the calendar.
+    stations = materialise(
+        values.join(F.broadcast(days), "day").groupBy("lat", "lng").agg(
+            F.collect_list(F.struct("number", "day", "avgTempF", "avgTempC")).alias("_values"),
+            *day_bits("number", days.count()),
+        )
+    )
     hotels = materialise(
         union.where(F.col("geohash").isNotNull()).select("id", "latitude", "longitude").distinct()
     )
-    nearest = nearest_stations(hotels.select("latitude", "longitude").distinct(), stations)
+    nearest = nearest_by_days(hotels.select("latitude", "longitude").distinct(), stations.drop("_values"))
+    chosen = [c for c in nearest.columns if c.startswith("days_")]
     return (
-        hotels.join(nearest.join(stations, ["day", "lat", "lng"]), ["latitude", "longitude"])
+        hotels.join(nearest, ["latitude", "longitude"])
+        .join(stations.select("lat", "lng", "_values"), ["lat", "lng"])
+        .select("id", "latitude", "longitude", "lat", "lng", "distance_km", *chosen, F.inline("_values"))
+        .where(has_day(chosen, "number"))
         .select(
             "id",
             "latitude",

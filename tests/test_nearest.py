@@ -4,7 +4,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from geoweave.operators.nearest import nearest_stations
+from geoweave.operators.nearest import day_bits, has_day, nearest_by_days, nearest_stations
 from geoweave.plans import table_jobs
 
 
@@ -48,3 +48,15 @@ def test_every_hotel_has_every_day(spark, sf001):
     known = hotels.where("id IS NOT NULL").count()
     assert tuple(got)[1:] == (days, got[0])
     assert rows.where("id IS NOT NULL").count() == known * days and got[0] == hotels.count() * days
+
+
+def test_a_station_takes_one_row_for_all_its_days(spark):
+    # Made-up stations; one of them doesn't report on every day.
+    days = [dt.date(2016, 8, 1) + dt.timedelta(days=d) for d in range(130)]
+    rows = [(n, 48.0, 11.0) for n in range(130) if n != 70] + [(n, 48.1, 11.0) for n in range(130)]
+    stations = spark.createDataFrame(rows, "number int, lat double, lng double").groupBy("lat", "lng")
+    points = spark.createDataFrame([(48.01, 11.0), (48.02, 11.0)], "latitude double, longitude double")
+    found = nearest_by_days(points, stations.agg(*day_bits("number", len(days))))
+    assert sorted((r.latitude, r.lat) for r in found.collect()) == [(p, s) for p in (48.01, 48.02) for s in (48.0, 48.1)]
+    far = found.where("lat = 48.1").select(F.explode(F.sequence(F.lit(0), F.lit(129))).alias("number"), "*")
+    assert {r.number for r in far.where(has_day(["days_0", "days_1", "days_2"], "number")).collect()} == {70}
