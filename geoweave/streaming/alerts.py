@@ -1,13 +1,14 @@
 """Alerts on weather stations that fall silent or repeat one value, from a stream of readings.
 
-Each station has its own state: the lowest and highest temperature of every day it
-reported. That is a row a day, however many readings a station delivers. Late readings
-change the state like any others, so they also correct alerts raised earlier.
+The state holds the lowest and highest temperature of every day that a station reported.
+That is a row a day, however many readings a station delivers. Late readings change the
+state like any others, so they also correct alerts raised earlier.
 
-The stream appends to a log. Whenever a station's state changes, all its alerts are
-written again under the next revision; ``station_alerts`` reads the newest ones. A timer
-per station logs a silence as soon as it has lasted long enough, without waiting for the
-station's next reading.
+The stream appends to a log. Whenever a station's days change, all its alerts are
+written again under the number of the batch; ``station_alerts`` reads the newest ones.
+Each batch also logs the silences that have lasted long enough by then, without waiting
+for the station's next reading. It starts from the days that the batch before it left and
+replaces only what it stored itself, so a batch repeated after a stop changes nothing.
 
     python -m geoweave.streaming.alerts --readings /landing/weather --log /tables/station_alerts \\
       --checkpoint /state/station_alerts
@@ -17,87 +18,76 @@ from __future__ import annotations
 
 import argparse
 import datetime as dt
-from collections.abc import Iterator
-from itertools import groupby
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from geoweave.functions.geohash import geohash_code
 from geoweave.schema import DATE_COLUMNS
-from geoweave.streaming.weather import read_readings_stream
+from geoweave.sources.parquet import partition_values
+from geoweave.storage import delete_folder
+from geoweave.streaming.weather import read_readings_stream, start_batches
 
 #: Calendar days without a report that make a silence.
 SILENT_DAYS = 7
 #: Reporting days with one and the same value that make a stuck station.
 STUCK_DAYS = 3
-DAY_MS = 86_400_000
-
-DAY_VALUES = "lat double, lng double, day int, low double, high double, ingested_at timestamp"
-STATE = "days array<int>, lows array<double>, highs array<double>, revision bigint"
-# Days are counted from 1970-01-01 until they are written.
-LOGGED = (
-    "lat double, lng double, revision bigint, last_report int, "
-    "alert string, first_day int, last_day int, days bigint, value_c double"
-)
-
-
-def alerts_between_reports(days: dict[int, tuple[float, float]]) -> list[tuple]:
-    """(alert, first_day, last_day, days, value) of a station's lowest and highest value per day."""
-    reported = sorted(days)
-    found = [
-        ("silent", before + 1, after - 1, after - before - 1, None)
-        for before, after in zip(reported, reported[1:])
-        if after - before > SILENT_DAYS
-    ]
-    steady = lambda day: days[day][0] if days[day][0] == days[day][1] else None
-    for value, same in groupby(reported, steady):
-        same = list(same)
-        if value is not None and len(same) >= STUCK_DAYS:
-            found.append(("stuck", same[0], same[-1], len(same), value))
-    return found
-
-
-def _lowest_and_highest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """A row per station and day of each Arrow batch, so that busy stations send little to their task."""
-    for rows in batches:
-        yield rows.groupby(["lat", "lng", "day"], as_index=False).agg(
-            low=("low", "min"), high=("high", "max"), ingested_at=("ingested_at", "max")
-        )
-
-
-def _update(station: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Add new readings to a station's state, or note that its timer has run out."""
-    known, lows, highs, revision = state.get if state.exists else ([], [], [], 0)
-    before = dict(zip(known, zip(lows, highs)))
-    days = dict(before)
-    for rows in batches:
-        for day, low, high in zip(rows["day"].tolist(), rows["low"].tolist(), rows["high"].tolist()):
-            old = days.get(day, (low, high))
-            days[day] = min(low, old[0]), max(high, old[1])
-    if days == before and not state.hasTimedOut:
-        _set_timer(state, max(days))
-        return
-    last, revision = max(days), revision + 1
-    state.update((list(days), [low for low, _ in days.values()], [high for _, high in days.values()], revision))
-    alerts = alerts_between_reports(days)
-    if not _set_timer(state, last):
-        alerts.append(("silent", last + 1, None, None, None))
-    logged = [(*station, revision, last, *alert) for alert in alerts or [(None,) * 5]]
-    table = pd.DataFrame(logged, columns=[field.split()[0] for field in LOGGED.split(", ")])
-    yield table.astype({"first_day": "Int32", "last_day": "Int32", "days": "Int64", "value_c": "float64"})
-
-
-def _set_timer(state: GroupState, last: int) -> bool:
-    """Wake the station when its silence is long enough; False if it is already."""
-    due = (last + SILENT_DAYS + 1) * DAY_MS
-    if due <= state.getCurrentWatermarkMs():
-        return False
-    state.setTimeoutTimestamp(due)
-    return True
+DAY_MICROS = 86_400_000_000
+
+# Days are counted from 1970-01-01 until they are logged. ``clock`` is the day up to which silences were looked for.
+ALERT = "alert string, first_day int, last_day int, days bigint, value_c double"
+STATE = f"lat double, lng double, day int, low double, high double, clock bigint, last_report int, alerts array<struct<{ALERT.replace(' ', ':').replace(',:', ',')}>>"
+
+
+def _merged(known: DataFrame, new: DataFrame) -> DataFrame:
+    """(lat, lng, day, low, high, changed): every day of each station, and whether ``new`` changed it."""
+    before = known.select("lat", "lng", "day", "low", "high", F.col("low").alias("_low"), F.col("high").alias("_high"))
+    # All days of a station go to one task, where they are merged and compared.
+    days = before.unionByName(new, allowMissingColumns=True).repartition("lat", "lng").groupBy("lat", "lng", "day")
+    days = days.agg(*[F.min(c).alias(c) for c in ("low", "_low")], *[F.max(c).alias(c) for c in ("high", "_high")])
+    same = F.col("low").eqNullSafe(F.col("_low")) & F.col("high").eqNullSafe(F.col("_high"))
+    return days.withColumn("changed", ~same).drop("_low", "_high")
+
+
+def _with_alerts(days: DataFrame, clock: int, before: int | None) -> DataFrame:
+    """``days`` with the alerts to log, each at the last day that it follows from.
+
+    Those are the alerts of stations that changed or whose silence became long enough after
+    the day ``before``. An empty one shows that the station has no other.
+    """
+    station = Window.partitionBy("lat", "lng")
+    turn = station.orderBy("day")
+    day, steady = F.col("day"), F.col("_steady")
+    days = days.withColumn("_steady", F.when(F.col("low") == F.col("high"), F.col("low"))).withColumns({
+        "changed": F.max("changed").over(station),
+        "last_report": F.max("day").over(station),
+        "_before": F.lag("day").over(turn),
+        "_turn": F.row_number().over(turn),
+        "_begins": ~steady.eqNullSafe(F.lag("_steady").over(turn)),
+        "_ends": ~steady.eqNullSafe(F.lead("_steady").over(turn)),
+    })
+    days = days.withColumn("_first", F.last(F.when(F.col("_begins"), F.struct("day", "_turn")), ignorenulls=True).over(turn))
+
+    def alert(name: str | None, first=None, last=None, length=None, value=None) -> Column:
+        fields = zip((name, first, last, length, value), ALERT.split(", "), strict=True)
+        return F.struct(*[(v if isinstance(v, Column) else F.lit(v)).cast(f.split()[1]).alias(f.split()[0]) for v, f in fields])
+
+    gap, length = day - F.col("_before") - 1, F.col("_turn") - F.col("_first._turn") + 1
+    newest, due = day == F.col("last_report"), F.col("last_report") + SILENT_DAYS + 1
+    found = F.array(
+        F.when(gap >= SILENT_DAYS, alert("silent", F.col("_before") + 1, day - 1, gap)),
+        F.when(
+            steady.isNotNull() & F.col("_ends") & (length >= STUCK_DAYS),
+            alert("stuck", F.col("_first.day"), day, length, steady),
+        ),
+        F.when(newest & (due <= clock), alert("silent", day + 1)),
+        F.when(newest, alert(None)),
+    )
+    fell_silent = (due <= clock) & (F.lit(True) if before is None else due > before)
+    return days.withColumns({
+        "clock": F.lit(clock).cast("bigint"), "alerts": F.when(F.col("changed") | fell_silent, F.array_compact(found))
+    })
 
 
 def watch_stations(
@@ -106,25 +96,43 @@ def watch_stations(
     """Append the alerts of all stations in the stream ``readings`` to the table ``log``.
 
     Readings without a cell, day or valid ``avg_tmpr_c`` don't count. The clock for
-    silences is the latest ``ingested_at``, less ``disorder``. Readings must arrive in that
-    order, give or take ``disorder``: later ones are ignored. Their day may be any.
-    A restart goes on where the last run stopped, and logs nothing twice.
+    silences is the latest ``ingested_at``, less ``disorder``. Readings may arrive in any
+    order and be of any day. A restart goes on where the last run stopped, and logs
+    nothing twice.
     """
+    state, made = f"{checkpoint.rstrip('/')}/days", []
+    columns = [field.split()[0] for field in STATE.split(", ")]
     value = F.col("avg_tmpr_c")
     counting = readings.where(geohash_code("lat", "lng", 4).isNotNull() & value.isNotNull() & ~F.isnan(value))
-    day = F.unix_date(F.make_date(*DATE_COLUMNS))
-    values = counting.select("lat", "lng", day.alias("day"), value.alias("low"), value.alias("high"), "ingested_at")
-    alerts = (
-        values.where(F.col("day").isNotNull())
-        .mapInPandas(_lowest_and_highest, DAY_VALUES)
-        .withWatermark("ingested_at", disorder)
-        .groupBy("lat", "lng")
-        .applyInPandasWithState(_update, LOGGED, STATE, "append", GroupStateTimeout.EventTimeTimeout)
-        .withColumns({c: F.date_from_unix_date(c) for c in ("last_report", "first_day", "last_day")})
+    values = counting.select(
+        "lat", "lng", F.unix_date(F.make_date(*DATE_COLUMNS)).alias("day"), value.alias("value"),
+        F.expr(f"unix_micros(ingested_at - INTERVAL '{disorder}') div {DAY_MICROS}").alias("clock"),
     )
-    writer = alerts.writeStream.format("parquet").outputMode("append").queryName("station-alerts")
-    writer = writer.option("path", log).option("checkpointLocation", checkpoint)
-    return (writer.trigger(availableNow=True) if available_now else writer).start()
+
+    def sink(batch: DataFrame, number: int) -> None:
+        spark = batch.sparkSession
+        clock = batch.agg(F.max("clock")).first()[0]
+        if clock is None:
+            return
+        earlier = [int(n) for n in partition_values(spark, state) if int(n) < number]
+        known, before = spark.createDataFrame([], STATE), None
+        if earlier:
+            known = spark.read.schema(STATE).parquet(f"{state}/batch={max(earlier)}")
+            before = known.agg(F.max("clock")).first()[0]
+            clock = max(clock, before)
+        new = batch.groupBy("lat", "lng", "day").agg(F.min("value").alias("low"), F.max("value").alias("high"))
+        path = f"{state}/batch={number}"
+        _with_alerts(_merged(known, new), clock, before).select(*columns).write.mode("overwrite").parquet(path)
+        logged = spark.read.schema(STATE).parquet(path).select("lat", "lng", "last_report", F.inline("alerts"))
+        dates = {c: F.date_from_unix_date(c) for c in ("last_report", "first_day", "last_day")}
+        logged.withColumns(dates).write.mode("overwrite").parquet(f"{log.rstrip('/')}/revision={number}")
+        made.append(path)
+        # A replay of this batch starts from the days before its own.
+        while len(made) > 2:
+            delete_folder(spark, made.pop(0))
+
+    progress = f"{checkpoint.rstrip('/')}/progress"
+    return start_batches(values.where(F.col("day").isNotNull()), sink, progress, available_now, "station-alerts")
 
 
 def station_alerts(log: DataFrame, today: dt.date | Column) -> DataFrame:

@@ -83,3 +83,13 @@ def test_silence_is_logged_before_the_next_reading_and_ends_with_a_late_one(spar
     assert station_alerts(log, today).count() == 1
     land(watch, [reading(quiet, 6, 2.0, landed=12)], 200)
     assert station_alerts(run(spark, scratch), today).count() == 0
+
+
+def test_a_reading_that_arrives_long_after_later_ones_still_counts(spark, scratch):
+    # Made-up readings: the one of day 6 was ingested in time but landed only with the second run.
+    station, watch = (48.1, 11.5), os.path.join(scratch, "watch")
+    land(watch, [reading(station, 0, 1.0), reading(station, 12, 2.0)], 0)
+    today = START + dt.timedelta(days=12)
+    assert [r.days for r in station_alerts(run(spark, scratch), today).collect()] == [11]
+    land(watch, [reading(station, 6, 3.0)], 100)
+    assert station_alerts(run(spark, scratch), today).count() == 0
