@@ -127,15 +127,22 @@ def sample_rows(df: DataFrame, fraction: float, seed: int) -> DataFrame:
 def station_daily_readings(weather: DataFrame, precision: int = 4) -> DataFrame:
     """Per station (lat, lng, both present) and day: reading counts, means and ingestion span.
 
-    ``distinct_readings`` counts exact repeats once. Partial aggregation
-    keeps a station that delivers many rows a day cheap to summarise.
+    ``distinct_readings`` counts exact repeats once. Equal readings are counted first,
+    so only different ones are shuffled, without any sums, and a station that delivers
+    many rows a day stays cheap to summarise.
     """
+    keys = ["lat", "lng", *DATE_COLUMNS]
     located = weather.where(F.col("lat").isNotNull() & F.col("lng").isNotNull())
-    per_day = located.groupBy("lat", "lng", *DATE_COLUMNS).agg(
-        F.count(F.lit(1)).alias("readings"),
-        F.count_distinct(F.struct(*weather.columns)).alias("distinct_readings"),
-        F.avg("avg_tmpr_f").alias("avgTempF"),
-        F.avg("avg_tmpr_c").alias("avgTempC"),
+    different = located.groupBy(*located.columns).agg(F.count(F.lit(1)).alias("_times"))
+
+    def mean(c: str) -> Column:
+        return F.try_divide(F.sum(F.col(c) * F.col("_times")), F.sum(F.when(F.col(c).isNotNull(), F.col("_times"))))
+
+    per_day = different.groupBy(*keys).agg(
+        F.sum("_times").alias("readings"),
+        F.count(F.lit(1)).alias("distinct_readings"),
+        mean("avg_tmpr_f").alias("avgTempF"),
+        mean("avg_tmpr_c").alias("avgTempC"),
         F.min("ingested_at").alias("first_ingested"),
         F.max("ingested_at").alias("last_ingested"),
     )
