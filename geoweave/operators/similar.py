@@ -86,6 +86,20 @@ def _grams(name: str) -> Column:
     return F.when(F.char_length(name) >= GRAM, long).otherwise(F.array(F.col(name)))
 
 
+def _cubes(metres: float) -> tuple[dict[str, Column], dict[str, Column]]:
+    """Along each axis, the cube around the globe that holds a place, and those within ``metres`` of it.
+
+    Cubes are twice as wide, so these are at most two along an axis, eight in all.
+    """
+    # A little more than the distance, so that rounding parts no neighbours.
+    reach = metres / 1000 / EARTH_KM * (1 + 1e-6)
+    side = 2 * reach * (1 + 1e-6)
+    places = {f"c{axis}": c for axis, c in on_sphere("latitude", "longitude").items()}
+    own = {axis: F.floor(c / side) for axis, c in places.items()}
+    near = {axis: F.array_distinct(F.array(*[F.floor((c + r) / side) for r in (-reach, reach)])) for axis, c in places.items()}
+    return own, near
+
+
 def same_places(places: DataFrame, metres: float = 200.0, alike_percent: int = 70) -> DataFrame:
     """(id, group_id, group_size): groups of places that are the same under several ids.
 
@@ -95,7 +109,7 @@ def same_places(places: DataFrame, metres: float = 200.0, alike_percent: int = 7
     either in both. What a chain of matches joins is a group, named by its smallest id.
     A place without a name or a valid position is a group of its own.
 
-    Only places in neighbouring cubes of that size around the globe are compared, and
+    Only places in neighbouring cubes of about that size around the globe are compared, and
     only if they share one of the rarest pieces of their names. Places with the same
     name and position count as one meanwhile.
     """
@@ -104,20 +118,18 @@ def same_places(places: DataFrame, metres: float = 200.0, alike_percent: int = 7
     one = named.groupBy("_name", "latitude", "longitude").agg(F.min("id").alias("node"))
     same = named.join(one, ["_name", "latitude", "longitude"]).where(F.col("id") != F.col("node")).select("id", "node")
 
-    # A little larger than the distance, so that rounding parts no neighbours.
-    side = metres / 1000 / EARTH_KM * (1 + 1e-6)
-    cubes = [F.floor(c / side).alias(f"c{axis}") for axis, c in on_sphere("latitude", "longitude").items()]
-    grams = one.select("node", "_name", "latitude", "longitude", *cubes, _grams("_name").alias("_grams"))
+    own, around_it = _cubes(metres)
+    grams = one.select("node", "_name", "latitude", "longitude", _grams("_name").alias("_grams"))
     pieces = grams.select(*grams.columns[:-1], F.size("_grams").alias("_size"), F.explode("_grams").alias("piece"))
     # Names that are alike share a piece even among all but the last of those that one may lack.
     enough = F.col("_size") - F.ceil(F.col("_size") * alike_percent / 100) + 1
-    index = _rarest(pieces, "node", ["piece"], enough)
+    index = _rarest(pieces, "node", ["piece"], enough).drop("_size")
 
-    other = index.select("piece", "cx", "cy", "cz", *[F.col(c).alias(f"_{c}2") for c in ("node", "_name", "latitude", "longitude")])
+    other = index.select("piece", *[c.alias(axis) for axis, c in own.items()], *[F.col(c).alias(f"_{c}2") for c in ("node", "_name", "latitude", "longitude")])
     around = index
-    for axis in ("cx", "cy", "cz"):
-        around = around.withColumn(axis, F.explode(F.array(*[F.col(axis) + i for i in (-1, 0, 1)])))
-    pairs = around.join(other, ["piece", "cx", "cy", "cz"]).where(F.col("node") < F.col("_node2"))
+    for axis, cubes in around_it.items():
+        around = around.withColumn(axis, F.explode(cubes))
+    pairs = around.join(other, ["piece", *own]).where(F.col("node") < F.col("_node2"))
     near = distance_km("latitude", "longitude", "_latitude2", "_longitude2") <= metres / 1000
     shared = F.size(F.array_intersect(_grams("_name"), _grams("__name2")))
     either = F.size(F.array_union(_grams("_name"), _grams("__name2")))

@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from geoweave.operators.similar import closest_known, same_places
+from geoweave.operators.similar import _cubes, closest_known, same_places
 from geoweave.plans import table_jobs
 
 
@@ -113,3 +113,15 @@ def test_every_current_hotel_is_in_a_group(spark, data_root):
     found = table_jobs.hotel_duplicate_groups(spark, tables).collect()
     current = table_jobs.hotel_version_history(spark, tables).where("valid_to IS NULL").select("id", "name", "latitude", "longitude")
     assert {tuple(r) for r in found} == slow_groups([tuple(r) for r in current.collect()])
+
+
+def test_a_place_is_looked_for_in_eight_cubes_at_most(spark):
+    draw = random.Random(6)
+    # Made-up places, each with one about 190 metres to the north.
+    rows = [(n, draw.uniform(-89, 89), draw.uniform(-180, 180)) for n in range(500)]
+    places = spark.createDataFrame(rows, "id int, latitude double, longitude double")
+    own, near = _cubes(200.0)
+    around = places.select("id", *[cubes.alias(axis) for axis, cubes in near.items()]).collect()
+    north = places.withColumn("latitude", F.col("latitude") + 0.0017).select("id", *[c.alias(a) for a, c in own.items()])
+    found = {r.id: r for r in north.collect()}
+    assert all(len(r[a]) <= 2 and found[r.id][a] in r[a] for r in around for a in own)
