@@ -15,6 +15,10 @@ from geoweave.functions.geohash import (
 )
 from geoweave.operators.joins import left_join_by_key
 from geoweave.schema import DATE_COLUMNS
+from geoweave.storage import materialise
+
+#: Days for which a hotel is shuffled as one row.
+SPAN = 8
 
 
 def tag_readings(
@@ -77,6 +81,24 @@ def join_by_cell(
     return joined if keep_cell else joined.drop(cell)
 
 
+def join_by_cell_and_day(hotels: DataFrame, daily: DataFrame, cell: str = "geohash", **join_options) -> DataFrame:
+    """The rows of ``join_by_cell``, dealt out by day for a table that is partitioned by day.
+
+    A hotel is shuffled once for every SPAN days with readings in its cell, and gets a
+    row for each day only afterwards.
+    """
+    year, month, day = (F.coalesce(c, F.lit(0)) for c in DATE_COLUMNS)
+    span = (year * 10000 + month * 100 + F.floor(day / SPAN)).cast("string")
+    right = materialise(
+        daily.where(F.col(cell).isNotNull()).select(
+            cell, span.alias("_span"), F.concat(cell, F.lit(" "), span).alias("_at"), *DATE_COLUMNS, "avgTempF", "avgTempC"
+        )
+    )
+    dealt = left_join_by_key(hotels, right.select(cell, "_span", "_at").distinct(), cell, **join_options)
+    dealt = dealt.hint("rebalance", "_span").drop("_span", cell)
+    return left_join_by_key(dealt, right.drop(cell, "_span"), "_at", **join_options).drop("_at")
+
+
 def cell_bounds(cells: DataFrame, cell: str = "geohash", precision: int = 4) -> DataFrame:
     """Bounding box and centre of each distinct non-null cell."""
     distinct = cells.select(cell).where(F.col(cell).isNotNull()).distinct()

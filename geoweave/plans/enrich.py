@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from geoweave.functions.geohash import geohash
-from geoweave.operators.cells import daily_cell_average, join_by_cell
+from geoweave.operators.cells import daily_cell_average, join_by_cell, join_by_cell_and_day
 from geoweave.operators.geocode import (
     Resolver,
     lookup_coordinates,
@@ -139,14 +139,18 @@ def hotel_weather(
     resolver_factory: Callable[[], Resolver] | None = None,
     parallelism: int = 8,
     timeout: float = 5.0,
+    by_day: bool = False,
     **join_options,
 ) -> DataFrame:
     """Hotel rows left-joined to the daily averages of their cell.
 
     Each hotel row yields one row per day with readings in its cell, or one
-    row with null date and temperatures.
+    row with null date and temperatures. With ``by_day`` they are dealt out by day, to
+    be written to a table that is partitioned by day; the cell is dropped then.
     """
     union = hotels_union(
         hotels, gazetteer, countries, resolver_factory, parallelism=parallelism, timeout=timeout, **join_options
     )
+    if by_day:
+        return join_by_cell_and_day(union, daily_cell_average(weather), **join_options)
     return join_by_cell(union, daily_cell_average(weather), keep_cell=keep_cell, **join_options)

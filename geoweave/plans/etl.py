@@ -66,7 +66,7 @@ def enrich(
     return as_result(
         hotel_weather(
             hotels, weather, gazetteer, countries,
-            resolver_factory=resolver_factory, parallelism=parallelism, timeout=timeout,
+            resolver_factory=resolver_factory, parallelism=parallelism, timeout=timeout, by_day=True,
         )
     )
 
@@ -90,7 +90,7 @@ def run(
         spark, hotels_csv, weather_path, gazetteer_path, countries_path, resolver_factory, header,
         parallelism, timeout,
     )
-    write_partitioned(rows, target, mode="overwrite" if overwrite else "errorifexists", balance=True)
+    write_partitioned(rows, target, mode="overwrite" if overwrite else "errorifexists")
     return target
 
 
@@ -115,7 +115,7 @@ def rerun_days(
     """
     days = [as_ymd(day) for day in days]
     rows = as_result(enriched_for_dates(hotels_union(hotels, gazetteer, countries), weather, days))
-    replace_partitions(rows, target, days)
+    replace_partitions(rows, target, days, balance=False)
     return read_partitioned(spark, target, RESULT_SCHEMA, dates=days)
 
 

@@ -16,7 +16,7 @@ from geoweave.functions.geohash import (
     geohash_from_code,
     geohash_neighbours,
 )
-from geoweave.operators.cells import daily_cell_average, join_by_cell
+from geoweave.operators.cells import daily_cell_average, join_by_cell_and_day
 from geoweave.operators.geocode import lookup_coordinates, lookup_key, with_country_name, with_lookup_key
 from geoweave.operators.hotels import located, repairable
 from geoweave.operators.joins import left_join_by_key
@@ -382,7 +382,7 @@ def enriched_for_dates(
     data is read and aggregated.
     """
     daily = daily_cell_average(weather.where(date_condition(dates=dates)))
-    joined = join_by_cell(union, daily.where(F.col("geohash").isNotNull()), **join_options)
+    joined = join_by_cell_and_day(union, daily.where(F.col("geohash").isNotNull()), **join_options)
     return joined.where(F.col("year").isNotNull())
 
 

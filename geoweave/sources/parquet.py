@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from geoweave.schema import DATE_COLUMNS
-from geoweave.storage import materialise
 
 SAVE_MODES = ("errorifexists", "error", "overwrite", "append", "ignore")
 
@@ -43,7 +42,7 @@ def write_partitioned(
         raise ValueError(f"unknown save mode {mode!r}")
     if balance:
         df = df.hint("rebalance", *by)
-    df.write.mode(mode).partitionBy(*by).parquet(path)
+    df.write.mode(mode).option("compression", "zstd").partitionBy(*by).parquet(path)
 
 
 def overwrite_partitions(
@@ -62,6 +61,7 @@ def overwrite_partitions(
     (
         df.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
+        .option("compression", "zstd")
         .partitionBy(*by)
         .parquet(path)
     )
@@ -85,20 +85,24 @@ def partition_values(spark: SparkSession, path: str) -> list[str | None]:
 
 
 def replace_partitions(
-    df: DataFrame, path: str, values: Iterable[Sequence], by: Sequence[str] = tuple(DATE_COLUMNS)
+    df: DataFrame,
+    path: str,
+    values: Iterable[Sequence],
+    by: Sequence[str] = tuple(DATE_COLUMNS),
+    balance: bool = True,
 ) -> None:
     """Make the given partitions of ``path`` hold exactly the rows of ``df``.
 
     A partition that ``df`` has no rows for is overwritten with no rows. Other
-    partitions keep their files.
+    partitions keep their files. ``df`` must not read ``path``. ``balance`` as in
+    ``write_partitioned``.
     """
-    rows = materialise(df)
-    overwrite_partitions(rows, path, by, balance=True)
-    filled = {tuple(r) for r in rows.select(*by).distinct().collect()}
+    overwrite_partitions(df, path, by, balance=balance)
+    filled = {tuple(r) for r in df.select(*by).distinct().collect()}
     for one in {tuple(v) for v in values} - filled:
         folder = partition_path(path, by, one)
         if path_exists(df.sparkSession, folder):
-            rows.drop(*by).limit(0).write.mode("overwrite").parquet(folder)
+            df.drop(*by).limit(0).write.mode("overwrite").parquet(folder)
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:

@@ -2,6 +2,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
+from geoweave.operators.cells import join_by_cell, join_by_cell_and_day
 from geoweave.operators.joins import left_join_by_key, salted_left_join
 
 
@@ -92,3 +93,16 @@ def test_null_keys_of_a_stream_spread_over_tasks(spark, scratch):
         for k, v in before.items():
             spark.conf.set(k, v)
     assert sum(tasks) == 4000 and len(tasks) > 1 and max(tasks) < 2000
+
+
+def test_rows_dealt_out_by_day_are_those_of_the_join_by_cell(spark):
+    # Made-up hotels, one in a cell without readings and one without a cell; one day has no date.
+    hotels = spark.createDataFrame([(1, "a"), (1, "a"), (2, "b"), (3, "none"), (4, None)], "id int, geohash string")
+    days = [(c, 2016, 8, d, float(d), None) for c in ("a", "b") for d in range(1, 32)] + [("a", None, None, None, 1.0, 2.0)]
+    daily = spark.createDataFrame(
+        [*days, (None, 2016, 8, 1, 0.0, 0.0)], "geohash string, year int, month int, day int, avgTempF double, avgTempC double"
+    )
+    for limit in ({}, {"broadcast_rows": 0, "split_rows": 10}):
+        by_day, plain = join_by_cell_and_day(hotels, daily, **limit), join_by_cell(hotels, daily)
+        assert by_day.columns == plain.columns
+        assert sorted(map(str, by_day.collect())) == sorted(map(str, plain.collect()))
