@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from geoweave.operators.joins import left_join_by_key
+from geoweave.operators.cells import join_by_cell_and_day
 from geoweave.plans.enrich import hotels_union
 from geoweave.schema import DATE_COLUMNS, HOTEL_COLUMNS, HOTEL_SCHEMA, RESULT_COLUMNS
 from geoweave.sources.parquet import overwrite_partitions, replace_partitions
@@ -93,8 +93,8 @@ def stream_enriched_hotels(
         cells = spark.createDataFrame([], "geohash string")
         if days:
             daily = materialise(averages_of_days(spark, parts, days).where(F.col("geohash").isNotNull()))
-            dated = left_join_by_key(hotels, daily, "geohash").where(F.col("year").isNotNull())
-            overwrite_partitions(dated.select(*RESULT_COLUMNS), output, balance=True)
+            dated = join_by_cell_and_day(hotels, daily).where(F.col("year").isNotNull())
+            overwrite_partitions(dated.select(*RESULT_COLUMNS), output)
             cells = daily.select("geohash").distinct()
         new = add_cells(cells, seen, batch_id)
         if batch_id == 0 or not new.isEmpty():
