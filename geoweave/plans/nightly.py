@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from geoweave.functions.geohash import geohash_from_code
-from geoweave.operators.joins import left_join_by_key
+from geoweave.operators.cells import join_by_cell_and_day
 from geoweave.plans.enrich import hotels_union
 from geoweave.schema import DATE_COLUMNS, HOTEL_COLUMNS, HOTEL_DDL, RESULT_COLUMNS
 from geoweave.sources.parquet import overwrite_partitions, replace_partitions
@@ -82,8 +82,8 @@ def bring_up_to_date(
             changed |= days_with(came, totals_of_days(spark, parts, stored_days(spark, parts)))
         if changed:
             daily = averages_of_days(spark, parts, sorted(changed, key=str)).where(F.col("geohash").isNotNull())
-            dated = left_join_by_key(known.drop("batch"), daily, "geohash").where(F.col("year").isNotNull())
-            overwrite_partitions(dated.select(*RESULT_COLUMNS), output, balance=True)
+            dated = join_by_cell_and_day(known.drop("batch"), daily).where(F.col("year").isNotNull())
+            overwrite_partitions(dated.select(*RESULT_COLUMNS), output)
 
         first_read = add_cells(first_read, seen, number)
         read_cells = seen_cells(spark, seen).select("geohash")
