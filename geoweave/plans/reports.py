@@ -6,6 +6,9 @@ possible cell and null), so they are broadcast without a size check.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -26,6 +29,8 @@ from geoweave.schema import DATE_COLUMNS, HOTEL_COLUMNS
 from geoweave.sources.parquet import date_condition
 from geoweave.storage import materialise
 
+MEASURES = ["avgTempF", "avgTempC"]
+
 
 def _valid(c: str):
     return F.col(c).isNotNull() & ~F.isnan(F.col(c))
@@ -386,31 +391,97 @@ def enriched_for_dates(
     return joined.where(F.col("year").isNotNull())
 
 
+def _grouped_runs(runs: DataFrame) -> DataFrame:
+    """Rows and lowest temperatures of both runs, per hotel row and day."""
+    sides = ("before", "after")
+    counts = [F.count(F.when(F.col("_run") == s, 1)).alias(f"rows_{s}") for s in sides]
+    values = [F.min(F.when(F.col("_run") == s, F.col(m))).alias(f"{m}_{s}") for m in MEASURES for s in sides]
+    return runs.groupBy(*HOTEL_COLUMNS, *DATE_COLUMNS).agg(*counts, *values)
+
+
+def _cell_days(runs: DataFrame) -> DataFrame:
+    """What each run has on each day in each cell.
+
+    ``_first`` marks the cell's first day in the run. ``_plain`` tells that the day has the
+    same hotel rows as that one, and one pair of temperatures for all of them. Hotel
+    rows are compared by their number and the sums of both halves of their hashes.
+    """
+    # Hashing skips nulls, so their places are hashed too.
+    code = F.xxhash64(*[F.isnull(c) for c in HOTEL_COLUMNS], *HOTEL_COLUMNS)
+    found = runs.withColumn("_hash", code).groupBy("_run", "_cell", *DATE_COLUMNS).agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.sum(F.shiftright("_hash", 32)).alias("_high"),
+        F.sum(F.col("_hash").bitwiseAND(F.lit(0xFFFFFFFF))).alias("_low"),
+        *[f(m).alias(f"_{name}_{m}") for m in MEASURES for name, f in (("min", F.min), ("max", F.max), ("n", F.count))],
+    )
+    in_turn = Window.partitionBy("_run", "_cell").orderBy(*DATE_COLUMNS)
+    hotels = F.struct("_n", "_high", "_low")
+    plain = hotels == F.first(hotels).over(in_turn)
+    for m in MEASURES:
+        plain = plain & F.col(f"_min_{m}").eqNullSafe(F.col(f"_max_{m}")) & F.col(f"_n_{m}").isin(F.lit(0), F.col("_n"))
+    return found.select(
+        "_run", "_cell", *DATE_COLUMNS, *[F.col(f"_min_{m}").alias(m) for m in MEASURES],
+        (F.row_number().over(in_turn) == 1).alias("_first"), plain.alias("_plain"),
+    )
+
+
+def _of_days(runs: DataFrame, days: DataFrame, keys: list[str]) -> DataFrame:
+    """The rows of ``runs`` whose ``keys`` are in ``days``; null equals null."""
+    days = days.select(*[F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)])
+    same = [F.col(k).eqNullSafe(F.col(f"_k{i}")) for i, k in enumerate(keys)]
+    return runs.join(days, reduce(and_, same), "left_semi")
+
+
 def output_delta(before: DataFrame, after: DataFrame) -> DataFrame:
     """What differs between two outputs of the enrichment job.
 
     One row per hotel row and day (the seven hotel columns with year, month and
     day; null equals null and NaN equals NaN) whose number of rows or temperatures
     differ. ``change`` is ``added``, ``removed`` or ``changed``. Temperatures at most
-    1e-9 apart are equal. Both outputs are grouped together, in one shuffle.
+    1e-9 apart are equal.
+
+    The hotels of a cell share its days and temperatures. So each hotel row is compared
+    once, each cell's days are compared once, and only then do hotels get a row a day.
+    Days on which an output has other hotels than on the cell's first day, or several
+    temperatures in a cell, are compared row by row.
     """
     keys = [*HOTEL_COLUMNS, *DATE_COLUMNS]
-    measures = ["avgTempF", "avgTempC"]
-    runs = before.select(*keys, *measures, F.lit("before").alias("_run")).unionByName(
-        after.select(*keys, *measures, F.lit("after").alias("_run"))
-    )
     sides = ("before", "after")
-    counts = [F.count(F.when(F.col("_run") == s, 1)).alias(f"rows_{s}") for s in sides]
-    values = [F.min(F.when(F.col("_run") == s, F.col(m))).alias(f"{m}_{s}") for m in measures for s in sides]
-    both = runs.groupBy(*keys).agg(*counts, *values)
+    # Rows outside any cell count as one more cell.
+    cell = F.coalesce(geohash_code("latitude", "longitude", 4), F.lit(-1)).alias("_cell")
+    runs = before.select(*keys, *MEASURES, cell, F.lit("before").alias("_run")).unionByName(
+        after.select(*keys, *MEASURES, cell, F.lit("after").alias("_run"))
+    )
+    found = materialise(_cell_days(runs))
+    # A day for each cell and run, so always small enough to broadcast.
+    first = F.broadcast(found.where("_first"))
+    hotels = _of_days(runs, first, ["_run", "_cell", *DATE_COLUMNS]).groupBy("_cell", *HOTEL_COLUMNS).agg(
+        *[F.count(F.when(F.col("_run") == s, 1)).alias(f"_hotels_{s}") for s in sides]
+    )
+    days = found.groupBy("_cell", *DATE_COLUMNS).agg(
+        F.bool_and("_plain").alias("_plain"),
+        *[F.bool_or(F.col("_run") == s).alias(f"_in_{s}") for s in sides],
+        *[F.min(F.when(F.col("_run") == s, F.col(m))).alias(f"_{m}_{s}") for m in MEASURES for s in sides],
+    )
+    dated = left_join_by_key(hotels, days.where("_plain").drop("_plain"), "_cell")
+    rows = {s: F.when(F.col(f"_in_{s}"), F.col(f"_hotels_{s}")).otherwise(0) for s in sides}
+    both = dated.select(
+        *keys,
+        *[rows[s].alias(f"rows_{s}") for s in sides],
+        *[F.when(rows[s] > 0, F.col(f"_{m}_{s}")).alias(f"{m}_{s}") for m in MEASURES for s in sides],
+    ).where("rows_before + rows_after > 0")
+    uneven = days.where(~F.col("_plain"))
+    if not uneven.isEmpty():
+        both = both.unionByName(_grouped_runs(_of_days(runs, uneven, ["_cell", *DATE_COLUMNS])))
+
     same = F.col("rows_before") == F.col("rows_after")
-    for m in measures:
+    for m in MEASURES:
         a, b = F.col(f"{m}_before"), F.col(f"{m}_after")
         close = (a.isNull() & b.isNull()) | (F.isnan(a) & F.isnan(b)) | (F.abs(a - b) <= 1e-9)
         same = same & F.coalesce(close, F.lit(False))
     change = F.when(F.col("rows_before") == 0, "added").when(F.col("rows_after") == 0, "removed").otherwise("changed")
     return both.where(~same).select(
-        *keys, change.alias("change"), "rows_before", "rows_after", *[f"{m}_{s}" for m in measures for s in sides]
+        *keys, change.alias("change"), "rows_before", "rows_after", *[f"{m}_{s}" for m in MEASURES for s in sides]
     )
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from geoweave.functions.geohash import geohash
 from geoweave.operators.cells import adaptive_cells
 from geoweave.operators.weather import approx_cell_quantiles, approx_distinct_cells, sample_rows
-from geoweave.plans import table_jobs
+from geoweave.plans import reports, table_jobs
 from geoweave.plans.reports import missing_weather_estimate, output_delta, station_bias
 
 
@@ -176,6 +176,32 @@ def test_output_delta(spark):
     assert output_delta(before, before).count() == 0
 
 
+def test_output_delta_compares_only_uneven_days_row_by_row(spark, monkeypatch):
+    # Made-up hotels: three share a cell, one is repeated, one lies in no cell.
+    ddl = ("id long, name string, country string, city string, address string, latitude float, longitude float, "
+           "year int, month int, day int, avgTempF double, avgTempC double")
+    hotels = [(1, "a", None), (2, None, "a"), (3, "c", "c"), (3, "c", "c")]
+    dated = lambda hotels, days, f: [(i, n, "DE", c, "x", 48.0, 11.5, 2016, 8, d, f + d, None) for i, n, c in hotels for d in days]
+    lost = [(9, "z", "DE", "c", "x", None, None, None, None, None, None, None)]
+    given, grouped = [], reports._grouped_runs
+    monkeypatch.setattr(reports, "_grouped_runs", lambda runs: given.append(runs.count()) or grouped(runs))
+
+    def delta(before, after):
+        rows = output_delta(spark.createDataFrame(before, ddl), spark.createDataFrame(after, ddl)).collect()
+        return sorted((r.id, r.day or 0, r.change, r.rows_before, r.rows_after) for r in rows)
+
+    before = dated(hotels, range(1, 11), 50.0)
+    after = dated(hotels[1:3], range(1, 10), 50.0) + dated(hotels[1:3], [11], 50.0) + lost
+    want = [(1, d, "removed", 1, 0) for d in range(1, 11)] + [(2, 10, "removed", 1, 0), (2, 11, "added", 0, 1)]
+    want += [(3, d, "changed", 2, 1) for d in range(1, 10)] + [(3, 10, "removed", 2, 0), (3, 11, "added", 0, 1)]
+    assert delta(before, after) == sorted([*want, (9, 0, "added", 0, 1)])
+    assert not given
+    # On the 5th one hotel gave way to another, whose name and city are swapped.
+    other = [r for r in before if (r[0], r[9]) != (1, 5)] + dated([(1, None, "a")], [5], 50.0)
+    assert delta(before, other) == [(1, 5, "added", 0, 1), (1, 5, "removed", 1, 0)]
+    assert given == [8]
+
+
 def test_missing_weather_from_neighbours_regions_and_days(spark):
     """A made-up hotel at the 180° line, with a reading just across it."""
     hotels = spark.createDataFrame(
