@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,7 +20,11 @@ from geoweave.schema import DATE_COLUMNS
 from geoweave.storage import materialise
 
 #: Days for which a hotel is shuffled as one row.
-SPAN = 8
+SPAN = 16
+#: Rows that a task makes for a table partitioned by day: few enough to sort them by day in memory.
+TASK_ROWS = 1_000_000
+#: Fewer rows than this aren't worth a task of their own.
+LEAST_ROWS = 100_000
 
 
 def tag_readings(
@@ -85,7 +91,8 @@ def join_by_cell_and_day(hotels: DataFrame, daily: DataFrame, cell: str = "geoha
     """The rows of ``join_by_cell``, dealt out by day for a table that is partitioned by day.
 
     A hotel is shuffled once for every SPAN days with readings in its cell, and gets a
-    row for each day only afterwards.
+    row for each day only afterwards. As these rows are many more than were shuffled, they
+    are counted first, and dealt to so many tasks that each makes about TASK_ROWS.
     """
     year, month, day = (F.coalesce(c, F.lit(0)) for c in DATE_COLUMNS)
     span = (year * 10000 + month * 100 + F.floor(day / SPAN)).cast("string")
@@ -94,8 +101,13 @@ def join_by_cell_and_day(hotels: DataFrame, daily: DataFrame, cell: str = "geoha
             cell, span.alias("_span"), F.concat(cell, F.lit(" "), span).alias("_at"), *DATE_COLUMNS, "avgTempF", "avgTempC"
         )
     )
-    dealt = left_join_by_key(hotels, right.select(cell, "_span", "_at").distinct(), cell, **join_options)
-    dealt = dealt.hint("rebalance", "_span").drop("_span", cell)
+    hotels = materialise(hotels)
+    spans = right.groupBy(cell, "_span", "_at").agg(F.count(F.lit(1)).alias("_days"))
+    dealt = left_join_by_key(hotels, spans, cell, **join_options)
+    rows = dealt.agg(F.sum(F.coalesce("_days", F.lit(1)))).first()[0] or 0
+    cores = hotels.sparkSession.sparkContext.defaultParallelism
+    tasks = max(1, math.ceil(rows / TASK_ROWS), min(cores, rows // LEAST_ROWS))
+    dealt = dealt.repartitionByRange(tasks, "_span", *hotels.columns).drop("_span", "_days", cell)
     return left_join_by_key(dealt, right.drop(cell, "_span"), "_at", **join_options).drop("_at")
 
 

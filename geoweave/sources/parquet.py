@@ -12,7 +12,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -97,8 +97,10 @@ def replace_partitions(
     partitions keep their files. ``df`` must not read ``path``. ``balance`` as in
     ``write_partitioned``.
     """
-    overwrite_partitions(df, path, by, balance=balance)
-    filled = {tuple(r) for r in df.select(*by).distinct().collect()}
+    seen = Observation()
+    # Noted while writing, so that ``df`` is computed once.
+    overwrite_partitions(df.observe(seen, F.collect_set(F.struct(*by)).alias("filled")), path, by, balance=balance)
+    filled = {tuple(r) for r in seen.get["filled"]}
     for one in {tuple(v) for v in values} - filled:
         folder = partition_path(path, by, one)
         if path_exists(df.sparkSession, folder):

@@ -2,6 +2,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
+from geoweave.operators import cells
 from geoweave.operators.cells import join_by_cell, join_by_cell_and_day
 from geoweave.operators.joins import left_join_by_key, salted_left_join
 
@@ -106,3 +107,13 @@ def test_rows_dealt_out_by_day_are_those_of_the_join_by_cell(spark):
         by_day, plain = join_by_cell_and_day(hotels, daily, **limit), join_by_cell(hotels, daily)
         assert by_day.columns == plain.columns
         assert sorted(map(str, by_day.collect())) == sorted(map(str, plain.collect()))
+
+
+def test_no_task_makes_many_more_rows_than_others_for_a_table_by_day(spark, monkeypatch):
+    # Made-up hotels: most lie in one cell, and every day of two months has readings.
+    monkeypatch.setattr(cells, "TASK_ROWS", 100)
+    hotels = spark.createDataFrame([(i, "a" if i % 10 else "b") for i in range(100)], "id int, geohash string")
+    days = [(c, 2016, m, d, 1.0, 2.0) for c in ("a", "b") for m in (7, 8) for d in range(1, 32)]
+    daily = spark.createDataFrame(days, "geohash string, year int, month int, day int, avgTempF double, avgTempC double")
+    tasks = Counter(r[0] for r in join_by_cell_and_day(hotels, daily).select(F.spark_partition_id()).collect())
+    assert sum(tasks.values()) == 6200 and max(tasks.values()) <= 300
